@@ -22,7 +22,10 @@ def first_per_key(df: DataFrame, keys: list[str], order_col: str = ORDER_COL) ->
 
 
 def last_per_key(df: DataFrame, keys: list[str], order_cols: list) -> DataFrame:
-    """Keep, per key, the row last in the given ordering (latest wins)."""
+    """Keep, per key, the row last in the given ordering (latest wins).
+
+    ``order_cols`` holds names (sorted descending) or ready sort expressions.
+    """
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*[F.col(c).desc() if isinstance(c, str) else c for c in order_cols])
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
