@@ -128,14 +128,12 @@ def price_prediction(spark: SparkSession, base: str, model_dir: str | None = Non
 
 def location_clusters(spark: SparkSession, base: str, k: int = 12, seed: int = 7) -> DataFrame:
     """Cluster listing locations (first row per ID with a valid point) into ``k``
-    groups with k-means on longitude, latitude and log price per m²."""
+    spatial groups with k-means on longitude and latitude."""
     listings = read_listings(spark, table_path(base, "listings"))
-    df = D.dedup_by_key(listings.select("ID", "Latitude", "Longitude", "Price", "LivingArea", ORDER_COL))
+    df = D.dedup_by_key(listings.select("ID", "Latitude", "Longitude", ORDER_COL))
     p = point_from_text("Longitude", "Latitude")
-    df = df.select("ID", p["x"].alias("x"), p["y"].alias("y"),
-                   C.ratio_long(F.col("Price"), F.col("LivingArea"), False, "ppsm").alias("ppsm"))
+    df = df.select("ID", p["x"].alias("x"), p["y"].alias("y"))
     df = df.where(F.col("x").isNotNull() & (F.abs("y") <= 90) & (F.abs("x") <= 180))
-    df = df.withColumn("log_ppsm", F.log1p(F.greatest(F.coalesce(F.col("ppsm").cast("double"), F.lit(0.0)), F.lit(0.0))))
     assembler = VectorAssembler(inputCols=["x", "y"], outputCol="features")
     km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")
     model = Pipeline(stages=[assembler, km]).fit(df)

@@ -195,3 +195,41 @@ def outlier_report(spark: SparkSession, base: str) -> DataFrame:
     rows = _screened(spark, base)
     out = iqr_outliers(rows, "PricePerLivingSquareMeter", ["Refnis", "PropertySubType"])
     return out.select("ID", "Refnis", "PropertySubType", "PricePerLivingSquareMeter", "lower", "upper")
+
+
+# Incremental refresh -----------------------------------------------------------
+
+def refresh_model(old_cleaned: DataFrame, old_model: DataFrame, new_cleaned: DataFrame, updated_ids: DataFrame,
+                  keys=("Refnis", "PropertySubType")) -> DataFrame:
+    """Refresh the model table, recomputing fences only for touched groups.
+
+    A group is touched when an updated ID has a cleaned row in it before or
+    after the update. Rows of untouched groups are taken from ``old_model``
+    as they are; touched groups are filtered again from ``new_cleaned``.
+    """
+    keys = list(keys)
+    ids = updated_ids.select("ID").distinct()
+    touched = (
+        new_cleaned.join(ids, "ID", "left_semi").select(*keys)
+        .unionByName(old_cleaned.join(ids, "ID", "left_semi").select(*keys))
+        .where(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull())
+        .distinct()
+    )
+    recomputed = model(new_cleaned.join(touched, keys, "left_semi"), keys)
+    kept = old_model.join(touched, keys, "left_anti").select(*old_model.columns)
+    return kept.unionByName(recomputed.select(*old_model.columns))
+
+
+def incremental_model_refresh(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """Model table after applying the later scrape, recomputing only touched
+    municipality and subtype groups."""
+    from hearth.plans.snapshots import upsert
+    from hearth.sources.tables import read_updates
+
+    listings, munis, density = _inputs(spark, base)
+    updates = read_updates(spark, table_path(base, "listing_updates"))
+    old_cleaned = clean(enrich(listings, munis, density), strict=strict)
+    old_model = model(old_cleaned)
+    merged = upsert(listings, updates).drop("ScrapedAt")
+    new_cleaned = clean(enrich(merged, munis, density), strict=strict)
+    return public(refresh_model(public(old_cleaned), public(old_model), public(new_cleaned), updates))

@@ -114,3 +114,19 @@ def geometry_points(spark: SparkSession, base: str) -> DataFrame:
     wkt = F.when(p.isNotNull(), F.concat(F.lit("POINT ("), p["x"].cast("string"), F.lit(" "), p["y"].cast("string"), F.lit(")")))
     return df.select("ID", wkt.alias("geometry_wkt"))
 
+
+
+def reproject_boundaries(spark: SparkSession, base: str, source=None) -> DataFrame:
+    """Boundary features with every vertex in WGS 84 longitude/latitude.
+
+    ``source`` names the file's coordinate system (WGS 84 when None, as the
+    boundary table declares no other); a ``LambertConic`` is inverted.
+    """
+    from hearth.operators.geo import geometry_polygons
+    from hearth.operators.projection import reproject_polygons
+
+    m = _munis(spark, base)
+    return m.select(
+        "cd_munty_refnis", "tx_munty_descr_nl", "tx_munty_descr_fr", "cd_dstr_refnis",
+        reproject_polygons(geometry_polygons(F.col("geometry")), source).alias("polygons"),
+    )
