@@ -260,3 +260,61 @@ def validate_listings(spark: SparkSession, base: str, quarantine_dir: str | None
         out.write.mode("overwrite").parquet(quarantine_dir)
         return out.sparkSession.read.parquet(quarantine_dir)
     return out
+
+
+# Reference SQL (DuckDB) for the reports above that do not depend on file order.
+
+_PPSM = ("CASE WHEN NOT isnan(LivingArea) AND NOT isnan(Price) AND LivingArea <> 0 "
+         "THEN CAST(round_even(Price / LivingArea, 0) AS BIGINT) END")
+
+POSTAL_SUBTYPE_FENCES_SQL = f"""
+WITH r AS (SELECT PostalCode, PropertySubType, {_PPSM} AS ppsm FROM listings),
+g AS (
+  SELECT PostalCode, PropertySubType, count(*) AS n,
+         quantile_cont(ppsm, 0.25) AS q1, quantile_cont(ppsm, 0.75) AS q3
+  FROM r WHERE ppsm IS NOT NULL AND PostalCode IS NOT NULL AND PropertySubType IS NOT NULL
+  GROUP BY PostalCode, PropertySubType)
+SELECT PostalCode, PropertySubType, n, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper
+FROM g
+"""
+
+WITHIN_POSTAL_FENCES_SQL = f"""
+WITH r AS (SELECT ID, PostalCode, PropertySubType, {_PPSM} AS ppsm FROM listings),
+k AS (SELECT * FROM r WHERE ppsm IS NOT NULL AND PostalCode IS NOT NULL AND PropertySubType IS NOT NULL),
+g AS (SELECT PostalCode, PropertySubType, quantile_cont(ppsm, 0.25) AS q1, quantile_cont(ppsm, 0.75) AS q3
+      FROM k GROUP BY PostalCode, PropertySubType)
+SELECT k.ID, k.PostalCode, k.PropertySubType, k.ppsm AS PricePerLivingSquareMeter
+FROM k JOIN g USING (PostalCode, PropertySubType)
+WHERE k.ppsm BETWEEN g.q1 - 1.5 * (g.q3 - g.q1) AND g.q3 + 1.5 * (g.q3 - g.q1)
+"""
+
+_CODE = (r"CASE WHEN regexp_full_match(regexp_replace(cd_munty_refnis, '^\s+|\s+$', '', 'g'), "
+         r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') "
+         r"THEN CAST(trunc(CAST(regexp_replace(cd_munty_refnis, '^\s+|\s+$', '', 'g') AS DOUBLE)) AS BIGINT) END")
+
+CODE_COVERAGE_SQL = f"""
+WITH b AS (SELECT {_CODE} AS code, count(*) AS nb FROM municipalities WHERE {_CODE} IS NOT NULL GROUP BY 1),
+d AS (SELECT Refnis AS code, count(*) AS nd FROM pop_density GROUP BY 1),
+j AS (SELECT coalesce(b.code, d.code) AS code, nb, nd FROM b FULL JOIN d ON b.code = d.code)
+SELECT code, 'no_density' AS issue, nb AS rows FROM j WHERE nd IS NULL
+UNION ALL SELECT code, 'no_boundary', nd FROM j WHERE nb IS NULL
+UNION ALL SELECT code, 'repeated_density', nd FROM j WHERE nd > 1
+UNION ALL SELECT code, 'repeated_boundary', nb FROM j WHERE nb > 1
+"""
+
+_ISO = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?'"
+
+
+def _bad_date(c: str) -> str:
+    ok = (f"((regexp_full_match({c}, {_ISO}) AND try_strptime(substr({c}, 1, 10), '%Y-%m-%d') IS NOT NULL) OR "
+          f"(regexp_full_match({c}, '[0-9]{{8}}') AND try_strptime({c}, '%Y%m%d') IS NOT NULL))")
+    return f"SELECT ID, '{c}' AS \"column\", {c} AS value FROM listings WHERE {c} IS NOT NULL AND NOT {ok}"
+
+
+STRICT_FAILURES_SQL = (
+    "SELECT ID, 'PostalCode' AS \"column\", PostalCode AS value FROM listings WHERE PostalCode IS NOT NULL AND NOT "
+    r"regexp_full_match(regexp_replace(PostalCode, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')"
+    "\nUNION ALL SELECT ID, 'LivingArea', CAST(LivingArea AS VARCHAR) FROM listings "
+    "WHERE Price IS NOT NULL AND NOT isnan(Price) AND LivingArea = 0\n"
+    + "\n".join("UNION ALL " + _bad_date(c) for c in DATE_COLUMNS)
+)

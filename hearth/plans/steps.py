@@ -17,7 +17,7 @@ from hearth.operators.geo import add_point, within_join
 from hearth.operators.lookup import cast_join_keys as add_code
 from hearth.operators.lookup import fill_sentinel as sentinel_code
 from hearth.operators.lookup import lookup_join as density_join
-from hearth.schema import DATE_COLUMNS, DOUBLE_COLUMNS, LISTING_COLUMNS, ORDER_COL, ROUNDED_LONG_COLUMNS, TEXT_COLUMNS, ZERO_FILL_COLUMNS
+from hearth.schema import DATE_COLUMNS, DOUBLE_COLUMNS, LISTING_COLUMNS, LISTING_TYPES, ORDER_COL, ROUNDED_LONG_COLUMNS, TEXT_COLUMNS, ZERO_FILL_COLUMNS
 from hearth.sources.tables import read_listings, read_municipalities, read_pop_density, table_path
 
 
@@ -167,3 +167,156 @@ def fill_sentinel(spark: SparkSession, base: str) -> DataFrame:
     m = read_municipalities(spark, table_path(base, "municipalities"))
     placed = within_join(pts, m, keep=["cd_munty_refnis"])
     return placed.select("ID", sentinel_code(F.col("cd_munty_refnis")).alias("cd_munty_refnis"))
+
+
+# Reference SQL (DuckDB) for the steps above, over tables named as the inputs.
+# Text is trimmed with a regex; a decimal is matched before it is cast, so
+# 'NaN', 'inf' and words give NULL as in the Spark jobs.
+
+_TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+_DEC = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _parse_sql(c: str) -> str:
+    t = _TRIM.format(c=c)
+    return f"CASE WHEN regexp_full_match({t}, {_DEC}) THEN CAST({t} AS DOUBLE) END"
+
+
+POINTS_SQL = f"""
+WITH p AS (SELECT ID, {_parse_sql('Longitude')} AS x, {_parse_sql('Latitude')} AS y FROM listings)
+SELECT ID,
+       CASE WHEN isfinite(x) AND isfinite(y) THEN x END AS x,
+       CASE WHEN isfinite(x) AND isfinite(y) THEN y END AS y
+FROM p
+"""
+
+MEASURES_AS_DOUBLE_SQL = """
+SELECT ID,
+       CASE WHEN NOT isnan(Price) THEN Price END AS Price,
+       CASE WHEN NOT isnan(LivingArea) THEN LivingArea END AS LivingArea,
+       CASE WHEN NOT isnan(TerraceArea) THEN TerraceArea END AS TerraceArea,
+       CASE WHEN NOT isnan(GardenArea) THEN GardenArea END AS GardenArea,
+       CASE WHEN NOT isnan(EnergyConsumptionPerSqm) THEN EnergyConsumptionPerSqm END AS EnergyConsumptionPerSqm
+FROM listings
+"""
+
+
+def _round_sql(c: str) -> str:
+    return f"CAST(round_even(CASE WHEN NOT isnan({c}) THEN {c} END, 0) AS BIGINT)"
+
+
+ROUNDED_LONGS_SQL = f"""
+SELECT ID,
+       CAST(round_even({_parse_sql('PostalCode')}, 0) AS BIGINT) AS PostalCode,
+       {_round_sql('ConstructionYear')} AS ConstructionYear, {_round_sql('BedroomCount')} AS BedroomCount,
+       {_round_sql('Furnished')} AS Furnished, {_round_sql('Fireplace')} AS Fireplace, {_round_sql('Terrace')} AS Terrace,
+       {_round_sql('Garden')} AS Garden, {_round_sql('Facades')} AS Facades, {_round_sql('SwimmingPool')} AS SwimmingPool,
+       {_round_sql('bookmarkCount')} AS bookmarkCount, {_round_sql('ViewCount')} AS ViewCount
+FROM listings
+"""
+
+FUTURE_YEAR_BLANKED_SQL = f"""
+SELECT ID, CASE WHEN {_round_sql('ConstructionYear')} <= 2034 THEN {_round_sql('ConstructionYear')} END AS ConstructionYear
+FROM listings
+"""
+
+NEGATIVE_ENERGY_CLAMPED_SQL = """
+SELECT ID, CASE WHEN isnan(EnergyConsumptionPerSqm) THEN NULL
+                WHEN EnergyConsumptionPerSqm < 0 THEN 0.0 ELSE EnergyConsumptionPerSqm END AS EnergyConsumptionPerSqm
+FROM listings
+"""
+
+ENERGY_NAN_AS_NULL_SQL = """
+SELECT ID, CASE WHEN NOT isnan(EnergyConsumptionPerSqm) THEN EnergyConsumptionPerSqm END AS EnergyConsumptionPerSqm
+FROM listings
+"""
+
+
+def _zero_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END AS {c}"
+
+
+ZERO_FILLED_SQL = "SELECT ID, " + ", ".join(_zero_sql(c) for c in ZERO_FILL_COLUMNS) + " FROM listings"
+
+EPC_PREFIX_SQL = "SELECT ID, split_part(EPCScore, '_', 1) AS EPCScore FROM listings"
+
+_NUM = "CASE WHEN NOT isnan({c}) THEN {c} END"
+
+TOTAL_AREA_SQL = f"""
+SELECT ID, {_NUM.format(c='LivingArea')} + coalesce({_NUM.format(c='GardenArea')}, 0) + coalesce({_NUM.format(c='TerraceArea')}, 0) AS TotalArea
+FROM listings
+"""
+
+PRICE_PER_LIVING_SQM_SQL = f"""
+SELECT ID, CASE WHEN {_NUM.format(c='LivingArea')} <> 0
+                THEN CAST(round_even({_NUM.format(c='Price')} / {_NUM.format(c='LivingArea')}, 0) AS BIGINT) END
+           AS PricePerLivingSquareMeter
+FROM listings
+"""
+
+_TOTAL = f"({_NUM.format(c='LivingArea')} + coalesce({_NUM.format(c='GardenArea')}, 0) + coalesce({_NUM.format(c='TerraceArea')}, 0))"
+PRICE_PER_TOTAL_SQM_SQL = f"""
+SELECT ID, CASE WHEN {_TOTAL} <> 0 THEN CAST(round_even({_NUM.format(c='Price')} / {_TOTAL}, 0) AS BIGINT) END
+           AS PricePerTotalSquareMeter
+FROM listings
+"""
+
+_BLANK = "CASE WHEN length(" + _TRIM + ") > 0 THEN {c} END"
+MERGED_URL_SQL = f"""
+SELECT ID,
+       coalesce({_BLANK.format(c='PropertyUrl')}, {_BLANK.format(c='PropertyUrlOld')}) AS url,
+       CASE WHEN {_BLANK.format(c='PropertyUrl')} IS NOT NULL THEN 'PropertyUrl'
+            WHEN {_BLANK.format(c='PropertyUrlOld')} IS NOT NULL THEN 'PropertyUrlOld' END AS source
+FROM listings
+"""
+
+COMPLETE_LISTINGS_SQL = """
+SELECT * FROM listings
+WHERE Price IS NOT NULL AND NOT isnan(Price) AND LivingArea IS NOT NULL AND NOT isnan(LivingArea)
+"""
+
+RESIDENTIAL_SALES_SQL = """
+SELECT * FROM listings
+WHERE SaleType = 'residential_sale' AND (BidStylePricing IS NULL OR isnan(BidStylePricing) OR BidStylePricing = 0)
+"""
+
+UNUSED_COLUMNS_DROPPED_SQL = """
+SELECT * EXCLUDE (PropertyUrl, Street, HouseNumber, Box, Floor, SaleType, BidStylePricing, PropertyUrlOld) FROM listings
+"""
+
+BOUNDARY_CODES_SQL = f"""
+SELECT cd_munty_refnis, CASE WHEN isfinite({_parse_sql('cd_munty_refnis')}) THEN CAST(trunc({_parse_sql('cd_munty_refnis')}) AS BIGINT) END AS code
+FROM municipalities
+"""
+
+CODE_DENSITY_SQL = f"""
+WITH m AS (
+  SELECT coalesce(CASE WHEN isfinite({_parse_sql('cd_munty_refnis')}) THEN CAST(trunc({_parse_sql('cd_munty_refnis')}) AS BIGINT) END, -1) AS cd_munty_refnis
+  FROM municipalities)
+SELECT m.cd_munty_refnis, d.Refnis, d.Municipality, d.Population, d.AreaKm2, d.PopDensity
+FROM m LEFT JOIN pop_density d ON d.Refnis = m.cd_munty_refnis
+"""
+
+_TEXT = ["City", "Region", "District", "Province", "PropertyType", "PropertySubType", "KitchenType", "Condition", "EPCScore"]
+
+TRIMMED_TEXT_SQL = "SELECT ID, " + ", ".join(
+    f"regexp_replace({c}, '^[\\s\\x{{0b}}\\x{{a0}}\\x{{2000}}-\\x{{200a}}\\x{{3000}}\\x{{85}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{1680}}]+|[\\s\\x{{0b}}\\x{{a0}}\\x{{2000}}-\\x{{200a}}\\x{{3000}}\\x{{85}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{1680}}]+$', '', 'g') AS {c}"
+    for c in _TEXT) + " FROM listings"
+
+TITLE_CASED_TEXT_SQL = "SELECT ID, " + ", ".join(
+    f"CASE WHEN {c} IS NOT NULL THEN array_to_string(list_transform(regexp_extract_all({c}, '(\\p{{L}}+|\\P{{L}}+)'), "
+    f"lambda p: upper(p[1]) || lower(p[2:])), '') END AS {c}"
+    for c in _TEXT) + " FROM listings"
+
+REPAIRED_TEXT_SQL = "SELECT " + ", ".join(
+    f"replace({c}, '�', 'e') AS {c}" if k == "string" else c for c, k in
+    LISTING_TYPES) + " FROM listings"
+
+
+def _date_sql(c: str) -> str:
+    iso = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?'"
+    return (f"CASE WHEN regexp_full_match({c}, {iso}) THEN try_strptime(substr({c}, 1, 10), '%Y-%m-%d')::DATE "
+            f"WHEN regexp_full_match({c}, '[0-9]{{8}}') THEN try_strptime({c}, '%Y%m%d')::DATE END AS {c}")
+
+
+ISO_DATES_SQL = "SELECT ID, " + ", ".join(_date_sql(c) for c in DATE_COLUMNS) + " FROM listings"
