@@ -61,11 +61,17 @@ def approx_group_quartiles(spark: SparkSession, base: str, accuracy: int = 10000
     )
 
 
-def approx_distinct_listings(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Rows and estimated distinct listing IDs per postal code (HyperLogLog++)."""
+def approx_distinct_listings(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
+    """Rows and estimated distinct listing IDs per postal code.
+
+    Uses the DataSketches HLL sketch: it keeps exact coupon lists for small
+    groups and 2**lg_k registers beyond (relative standard error about
+    1.04 / sqrt(2**lg_k), 0.8% at lg_k = 14), merged from per-task partials.
+    """
     df = _listings(spark, base).select("PostalCode", "ID")
     return df.groupBy("PostalCode").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("ID", rsd).cast("double").alias("distinct_ids")
+        F.count(F.lit(1)).alias("rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("ID", lg_k)).cast("double").alias("distinct_ids"),
     )
 
 
