@@ -94,7 +94,7 @@ def model(cleaned: DataFrame, keys=("Refnis", "PropertySubType"), value: str = "
     Rows with a missing key (no municipality, no density row, no subtype) or a
     missing ratio are dropped, as the grouping leaves them out.
     """
-    out = iqr_filter(cleaned, value, list(keys))
+    out = iqr_filter(cleaned, value, list(keys), materialize=True)
     return out.select(*cleaned.columns)
 
 
