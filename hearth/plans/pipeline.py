@@ -129,14 +129,14 @@ def _inputs(spark: SparkSession, base: str):
 
 
 def enrich_listings(spark: SparkSession, base: str, export_dir: str | None = None) -> DataFrame:
-    """Enriched listings; when ``export_dir`` is given the table is also written
-    there as CSV with the point as WKT text."""
+    """Enriched listings. The table is also written as CSV with the point as
+    WKT text, to ``export_dir`` or a fresh folder in the shared work folder."""
+    from hearth.runtime import job_dir
+    from hearth.sources.csv import write_csv
+
     listings, munis, density = _inputs(spark, base)
     out = public(enrich(listings, munis, density)).select(*LISTING_COLUMNS, *ENRICHED_EXTRA)
-    if export_dir:
-        from hearth.sources.csv import write_csv
-
-        write_csv(with_wkt(out, "point", "geometry"), export_dir)
+    write_csv(with_wkt(out, "point", "geometry"), export_dir or job_dir(spark, "enriched_csv"))
     return out
 
 

@@ -78,28 +78,31 @@ def approx_distinct_listings(spark: SparkSession, base: str, lg_k: int = 14) ->
 # Deduplication accounting -----------------------------------------------------
 
 def duplicate_summary(spark: SparkSession, base: str) -> DataFrame:
-    """How many rows the completeness filter and the two deduplications remove."""
+    """How many rows the completeness filter and the two deduplications remove.
+
+    The key deduplication runs once; the content deduplication is a flag over
+    its output, so both counts come from one aggregate over one window.
+    """
     df = _listings(spark, base, ordered=True).select(*LISTING_COLUMNS, ORDER_COL)
-    complete = C.drop_missing(df)
-    by_key = D.dedup_by_key(complete)
-    by_content = D.dedup_by_content(by_key)
+    by_key = D.dedup_by_key(C.drop_missing(df))
+    content = Window.partitionBy(*[F.col(c) for c in D.content_columns(by_key)]).orderBy(ORDER_COL)
+    flagged = by_key.withColumn("_first", F.row_number().over(content) == 1)
     zero = F.lit(0).cast("long")
+    names = ["rows", "complete_rows", "key_unique_rows", "content_unique_rows", "distinct_ids"]
 
     def part(frame: DataFrame, **measures: Column) -> DataFrame:
-        names = ["rows", "complete_rows", "key_unique_rows", "content_unique_rows", "distinct_ids"]
         return frame.agg(*[measures.get(n, zero).alias(n) for n in names])
 
     pieces = [
         part(df.select("Price", "LivingArea"), rows=F.count(F.lit(1)),
              complete_rows=F.count_if(C.present("Price") & C.present("LivingArea"))),
-        part(by_key.select("ID"), key_unique_rows=F.count(F.lit(1))),
-        part(by_content.select("ID"), content_unique_rows=F.count(F.lit(1))),
+        part(flagged, key_unique_rows=F.count(F.lit(1)), content_unique_rows=F.count_if("_first")),
         part(df.select("ID").distinct(), distinct_ids=F.count(F.lit(1))),
     ]
     u = pieces[0]
     for p in pieces[1:]:
         u = u.unionByName(p)
-    return u.agg(*[F.sum(c).cast("long").alias(c) for c in u.columns])
+    return u.agg(*[F.sum(c).cast("long").alias(c) for c in names])
 
 
 # Distributions ----------------------------------------------------------------
@@ -259,13 +262,14 @@ def listing_failures(df: DataFrame) -> DataFrame:
 
 
 def validate_listings(spark: SparkSession, base: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Listing values a strict cleaning run would fail on; written to
-    ``quarantine_dir`` (parquet) when given."""
-    out = listing_failures(_listings(spark, base))
-    if quarantine_dir:
-        out.write.mode("overwrite").parquet(quarantine_dir)
-        return out.sparkSession.read.parquet(quarantine_dir)
-    return out
+    """Listing values a strict cleaning run would fail on, written as a
+    quarantine table (parquet, in a fresh shared work folder unless
+    ``quarantine_dir`` is given) and returned from it."""
+    from hearth.runtime import job_dir
+
+    target = quarantine_dir or job_dir(spark, "quarantine")
+    listing_failures(_listings(spark, base)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 # Reference SQL (DuckDB) for the reports above that do not depend on file order.
