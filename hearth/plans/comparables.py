@@ -90,9 +90,12 @@ def nearest_neighbours(cands: DataFrame, k: int = 5, sizes=None) -> DataFrame:
     settled: list[DataFrame] = []
 
     # Clusters of more than k listings at the same coordinates.
-    spot = Window.partitionBy("sub", "x", "y")
-    clustered = cands.withColumn("_n", F.count(F.lit(1)).over(spot)).where(F.col("_n") > k).drop("_n")
-    smallest = clustered.withColumn("_r", F.row_number().over(spot.orderBy("ID"))).where(F.col("_r") <= k + 1)
+    # Counting per spot aggregates partially on the map side; ranking keeps
+    # k + 1 rows per spot and task before the shuffle.
+    spots = cands.groupBy("sub", "x", "y").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > k).drop("_n")
+    clustered = cands.join(spots, ["sub", "x", "y"], "left_semi")
+    spot = Window.partitionBy("sub", "x", "y").orderBy("ID")
+    smallest = clustered.withColumn("_r", F.row_number().over(spot)).where(F.col("_r") <= k + 1)
     near = clustered.alias("q").join(smallest.alias("c"), ["sub", "x", "y"]).where(F.col("q.ID") != F.col("c.ID")).select(
         F.col("q.ID").alias("ID"), F.col("c.ID").alias("neighbour_id"), F.lit(0.0).alias("distance_km"))
     settled.append(_top_k(near, k).select(*out_cols).checkpoint())

@@ -205,3 +205,16 @@ def test_workbook_first_sheet_by_header(spark, scratch):
     kinds = {f.name: f.dataType.simpleString() for f in got.schema.fields}
     assert kinds == {"Refnis": "bigint", "Municipality": "string", "Population": "bigint", "AreaKm2": "double"}
     assert sorted(rows(got)) == [(11001, "Aa", 100, 1.5), (11002, None, 200, 2.0), (11003, "Cc", 5, 0.25)]
+
+
+def test_lambert_inverse_recovers_coordinates(spark):
+    from hearth.operators.projection import BELGIAN_LAMBERT_72, lambert_forward, reproject_polygons
+
+    # Made-up vertices across the projection's area.
+    lonlat = [(2.6, 49.5), (4.35, 50.85), (6.4, 51.5), (5.0, 50.0)]
+    xy = [list(lambert_forward(lon, lat, BELGIAN_LAMBERT_72)) for lon, lat in lonlat]
+    df = spark.createDataFrame([([[xy + [xy[0]]]],)], "p array<array<array<array<double>>>>")
+    got = df.select(reproject_polygons(F.col("p"), BELGIAN_LAMBERT_72)).first()[0][0][0]
+    for (lon, lat), v in zip(lonlat + [lonlat[0]], got):
+        assert v[0] == pytest.approx(lon, abs=1e-8)
+        assert v[1] == pytest.approx(lat, abs=1e-8)
