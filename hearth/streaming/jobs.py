@@ -22,10 +22,11 @@ from hearth.operators.cleaning import present
 from hearth.operators.dedup import dedup_by_key
 from hearth.plans.pipeline import enrich
 from hearth.plans.snapshots import upsert
-from hearth.schema import LISTING_COLUMNS, ORDER_COL
+from hearth.schema import LISTING_COLUMNS, LISTING_TYPES, ORDER_COL
 from hearth.sources.tables import with_row_order
 
 UPDATE_COLUMNS = LISTING_COLUMNS + ["ScrapedAt"]
+_UPDATE_TYPES = LISTING_TYPES + [("ScrapedAt", "timestamp")]
 DEFAULT_LATENESS = "3 days"
 
 
@@ -66,62 +67,109 @@ def enrich_updates_to_table(stream: DataFrame, municipalities: DataFrame, densit
     _run(out.writeStream.format("parquet").option("path", table_dir).outputMode("append"), checkpoint)
 
 
-# Versioned snapshot table ------------------------------------------------------
+# Versioned, bucketed snapshot table ---------------------------------------------
+#
+# Layout: <table>/v=<version>/bucket=<b>/part-*.parquet. Rows are placed in
+# bucket pmod(xxhash64(ID), buckets). Version 0 holds every bucket; the
+# micro-batch with id n writes version n + 1 holding only the buckets its IDs
+# touch. The current table takes, per bucket, the newest committed version
+# that has it, so a batch reads and rewrites a small share of the table.
+
+DEFAULT_BUCKETS = 64
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith(prefix)]
+
 
 def _version_dir(table_dir: str, version: int) -> str:
     return f"{table_dir}/v={version:09d}"
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("ID"), F.lit(buckets)).cast("int")
 
 
-def _latest_version(spark: SparkSession, table_dir: str, below: int) -> int:
-    for v in range(below, -1, -1):
-        if _committed(spark, _version_dir(table_dir, v)):
-            return v
-    raise RuntimeError(f"no committed snapshot version under {table_dir}")
+def _current_paths(spark: SparkSession, table_dir: str) -> list[str]:
+    """Per bucket, the folder of the newest committed version holding it."""
+    newest: dict[str, int] = {}
+    for name in _children(spark, table_dir, "v="):
+        v = int(name[2:])
+        folder = _version_dir(table_dir, v)
+        if not _exists(spark, f"{folder}/_SUCCESS"):
+            continue
+        for b in _children(spark, folder, "bucket="):
+            newest[b] = max(newest.get(b, -1), v)
+    return [f"{_version_dir(table_dir, v)}/{b}" for b, v in sorted(newest.items())]
 
 
-def start_snapshot_table(snapshot: DataFrame, table_dir: str) -> None:
+def _read_buckets(spark: SparkSession, table_dir: str, buckets: list[int] | None = None) -> DataFrame:
+    paths = _current_paths(spark, table_dir)
+    if buckets is not None:
+        wanted = {f"bucket={b}" for b in buckets}
+        paths = [p for p in paths if p.rsplit("/", 1)[1] in wanted]
+    schema = f"{', '.join(f'`{c}` {k}' for c, k in _UPDATE_TYPES)}, {ORDER_COL} struct<file: string, row: bigint>"
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def start_snapshot_table(snapshot: DataFrame, table_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Write version 0 of the merged table: the snapshot's first row per ID."""
     spark = snapshot.sparkSession
-    if _committed(spark, _version_dir(table_dir, 0)):
+    if _exists(spark, f"{_version_dir(table_dir, 0)}/_SUCCESS"):
         return
     first = dedup_by_key(snapshot.select(*LISTING_COLUMNS, ORDER_COL)).withColumn("ScrapedAt", F.lit(None).cast("timestamp"))
-    first.select(*UPDATE_COLUMNS, ORDER_COL).write.mode("overwrite").parquet(_version_dir(table_dir, 0))
+    (first.select(*UPDATE_COLUMNS, ORDER_COL).withColumn("bucket", _bucket(buckets))
+     .write.mode("overwrite").partitionBy("bucket").parquet(_version_dir(table_dir, 0)))
 
 
-def upsert_stream_to_table(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
-    """Apply each micro-batch as an upsert by ID, writing version ``batch_id + 1``.
+def upsert_stream_to_table(stream: DataFrame, table_dir: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Apply each micro-batch as an upsert by ID into the bucketed table.
 
-    A batch replayed after a restart finds its version already committed and
-    is skipped, so no update applies twice. Ordering by (ScrapedAt, file order)
-    makes late rows apply without overwriting newer versions.
+    Only the buckets holding the batch's IDs are read and rewritten. A batch
+    replayed after a restart finds its version committed and is skipped, so no
+    update applies twice; ordering by (ScrapedAt, file order) lets late rows
+    apply without overwriting newer versions.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         target = _version_dir(table_dir, batch_id + 1)
-        if _committed(spark, target):
+        if _exists(spark, f"{target}/_SUCCESS"):
             return
-        current = spark.read.parquet(_version_dir(table_dir, _latest_version(spark, table_dir, batch_id)))
-        upsert(current, batch).write.mode("overwrite").parquet(target)
+        batch = batch.withColumn("bucket", _bucket(buckets)).persist()
+        try:
+            # The touched buckets are at most ``buckets`` small integers.
+            touched = [r[0] for r in batch.select("bucket").distinct().collect()]
+            if not touched:
+                return
+            current = _read_buckets(spark, table_dir, touched)
+            merged = upsert(current, batch.drop("bucket"))
+            merged.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(target)
+        finally:
+            batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
 
 
 def read_snapshot_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest committed version of the merged table (40 columns)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = sorted(int(s.getPath().getName()[2:]) for s in fs.listStatus(root) if s.getPath().getName().startswith("v="))
-    latest = _latest_version(spark, table_dir, versions[-1])
-    return spark.read.parquet(_version_dir(table_dir, latest)).select(*UPDATE_COLUMNS)
+    """The current merged table (40 columns): newest committed version per bucket."""
+    return _read_buckets(spark, table_dir).select(*UPDATE_COLUMNS)
 
 
 # Derived results over the deduplicated feed --------------------------------------
