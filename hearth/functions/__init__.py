@@ -2,6 +2,7 @@
 
 from hearth.functions.columns import (
     blank_to_null,
+    crs_point,
     day_written,
     decimal_text,
     finite,
@@ -23,6 +24,7 @@ from hearth.functions.columns import (
 
 __all__ = [
     "blank_to_null",
+    "crs_point",
     "day_written",
     "decimal_text",
     "finite",

@@ -87,6 +87,9 @@ def truncate_long(c) -> Column:
     return F.when(finite(d), d.cast("long"))
 
 
+POINT_METADATA = {"crs": "EPSG:4326", "axis_order": "x=longitude,y=latitude"}
+
+
 def point_from_text(lon, lat) -> Column:
     """WGS 84 point struct(x=longitude, y=latitude) from coordinate text.
 
@@ -97,6 +100,11 @@ def point_from_text(lon, lat) -> Column:
     return F.when(finite(x) & finite(y), F.struct(x.alias("x"), y.alias("y")))
 
 
+def crs_point(point: Column, name: str = "point") -> Column:
+    """Alias a point column, recording its coordinate reference system in the field metadata."""
+    return point.alias(name, metadata=POINT_METADATA)
+
+
 def price_per_sqm(price, area) -> Column:
     """Price / area rounded half to even as bigint; NULL when either is missing or area is 0."""
     p = missing_to_null(price)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearth.functions.columns import point_from_text
+from hearth.functions.columns import crs_point, point_from_text
 
 POLYGONS_TYPE = T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))
 
@@ -35,8 +35,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def add_point(df: DataFrame, lon: str = "Longitude", lat: str = "Latitude", name: str = "point") -> DataFrame:
-    """Add a WGS 84 point struct(x=longitude, y=latitude), NULL when unparsable."""
-    return df.withColumn(name, point_from_text(lon, lat))
+    """Add a WGS 84 point struct(x=longitude, y=latitude), NULL when unparsable;
+    the field metadata records the coordinate reference system."""
+    return df.withColumn(name, crs_point(point_from_text(lon, lat), name))
 
 
 def geometry_polygons(geometry: Column) -> Column:

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.functions.columns import point_from_text
+from hearth.functions.columns import crs_point, point_from_text
 from hearth.operators import cleaning as C
 from hearth.operators import dedup as D
 from hearth.operators.geo import within_join
@@ -37,7 +37,7 @@ def enrich(listings: DataFrame, municipalities: DataFrame, density: DataFrame) -
     one row. All listing columns, including ``_row_order`` when present, pass
     through unchanged.
     """
-    pts = listings.withColumn("point", point_from_text("Longitude", "Latitude"))
+    pts = listings.withColumn("point", crs_point(point_from_text("Longitude", "Latitude")))
     keep = [c for c in MUNICIPALITY_COLUMNS if c in municipalities.columns]
     placed = within_join(pts, municipalities, point="point", keep=keep)
     placed = placed.withColumn("cd_munty_refnis", fill_sentinel(F.col("cd_munty_refnis"))).drop("_matched")

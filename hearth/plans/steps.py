@@ -17,7 +17,7 @@ from hearth.operators.geo import add_point, within_join
 from hearth.operators.lookup import cast_join_keys as add_code
 from hearth.operators.lookup import fill_sentinel as sentinel_code
 from hearth.operators.lookup import lookup_join as density_join
-from hearth.schema import DATE_COLUMNS, DOUBLE_COLUMNS, LISTING_COLUMNS, LISTING_TYPES, ORDER_COL, ROUNDED_LONG_COLUMNS, TEXT_COLUMNS, ZERO_FILL_COLUMNS
+from hearth.schema import CONDITION_CODES, KITCHEN_CODES, DATE_COLUMNS, DOUBLE_COLUMNS, LISTING_COLUMNS, LISTING_TYPES, ORDER_COL, ROUNDED_LONG_COLUMNS, TEXT_COLUMNS, ZERO_FILL_COLUMNS
 from hearth.sources.tables import read_listings, read_municipalities, read_pop_density, table_path
 
 
@@ -109,6 +109,18 @@ def price_per_total_sqm(spark: SparkSession, base: str, strict: bool = False) ->
     return C.add_price_per_total_sqm(_listings(spark, base), strict).select("ID", "PricePerTotalSquareMeter")
 
 
+def encode_condition(spark: SparkSession, base: str) -> DataFrame:
+    """Title-cased building condition with its ordinal code (NULL when unknown)."""
+    df = _listings(spark, base).select("ID", title_case("Condition").alias("Condition"))
+    return df.withColumn("Condition#", C.code_lookup("Condition", CONDITION_CODES))
+
+
+def encode_kitchen(spark: SparkSession, base: str) -> DataFrame:
+    """Title-cased kitchen label with 1 when installed, 0 when not (NULL when unknown)."""
+    df = _listings(spark, base).select("ID", title_case("KitchenType").alias("KitchenType"))
+    return df.withColumn("KitchenType#", C.code_lookup("KitchenType", KITCHEN_CODES))
+
+
 def merge_url_columns(spark: SparkSession, base: str) -> DataFrame:
     """One listing URL from the current or the older scraper's column, naming the source."""
     df = _listings(spark, base)
@@ -320,3 +332,17 @@ def _date_sql(c: str) -> str:
 
 
 ISO_DATES_SQL = "SELECT ID, " + ", ".join(_date_sql(c) for c in DATE_COLUMNS) + " FROM listings"
+
+
+def _title_sql(c: str) -> str:
+    return (f"CASE WHEN {c} IS NOT NULL THEN array_to_string(list_transform(regexp_extract_all({c}, '(\\p{{L}}+|\\P{{L}}+)'), "
+            f"lambda p: upper(p[1]) || lower(p[2:])), '') END")
+
+
+def _codes_sql(column: str, codes: dict) -> str:
+    cases = " ".join(f"WHEN '{k}' THEN {v}" for k, v in codes.items())
+    return f"SELECT ID, t AS {column}, CAST(CASE t {cases} END AS BIGINT) AS \"{column}#\" FROM (SELECT ID, {_title_sql(column)} AS t FROM listings)"
+
+
+CONDITION_CODES_SQL = _codes_sql("Condition", CONDITION_CODES)
+KITCHEN_CODES_SQL = _codes_sql("KitchenType", KITCHEN_CODES)

@@ -21,6 +21,8 @@ CASES = [
     (steps.price_per_living_sqm, steps.PRICE_PER_LIVING_SQM_SQL),
     (steps.price_per_total_sqm, steps.PRICE_PER_TOTAL_SQM_SQL),
     (steps.merge_url_columns, steps.MERGED_URL_SQL),
+    (steps.encode_condition, steps.CONDITION_CODES_SQL),
+    (steps.encode_kitchen, steps.KITCHEN_CODES_SQL),
     (steps.drop_missing, steps.COMPLETE_LISTINGS_SQL),
     (steps.filter_residential, steps.RESIDENTIAL_SALES_SQL),
     (steps.drop_columns, steps.UNUSED_COLUMNS_DROPPED_SQL),
