@@ -104,13 +104,18 @@ def _crosses(e: Column, x: Column, y: Column) -> Column:
 
 def point_within(x: Column, y: Column, edges: Column, parts: Column) -> Column:
     """True when (x, y) is strictly inside one polygon part, outside its holes,
-    and on no edge or vertex of any ring."""
+    and on no edge or vertex of any ring.
+
+    Single-part features (the common case) count crossings over all their
+    edges at once; multipolygons count them part by part.
+    """
     on_boundary = F.exists(edges, lambda e: _on_edge(e, x, y))
+    single = F.size(F.filter(edges, lambda e: _crosses(e, x, y))) % 2 == 1
     odd_part = F.exists(
         F.sequence(F.lit(0), F.greatest(parts - 1, F.lit(0))),
         lambda p: F.size(F.filter(edges, lambda e: (e["part"] == p) & _crosses(e, x, y))) % 2 == 1,
     )
-    return ~on_boundary & odd_part
+    return ~on_boundary & F.when(parts == 1, single).otherwise(odd_part)
 
 
 def boundary_cells(
