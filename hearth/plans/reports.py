@@ -184,7 +184,7 @@ def price_rollup(spark: SparkSession, base: str) -> DataFrame:
     return g.select("province", "property_type", level.alias("level"), "listings", "median_price", "max_price")
 
 
-# Reference-table quality --------------------------------------------------------
+# Boundary and density table quality --------------------------------------------------------
 
 def lookup_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Codes that the boundaries and the density sheet do not share one to one."""
@@ -272,7 +272,7 @@ def validate_listings(spark: SparkSession, base: str, quarantine_dir: str | None
     return spark.read.parquet(target)
 
 
-# Reference SQL (DuckDB) for the reports above that do not depend on file order.
+# The same rules as DuckDB SQL for the reports above that do not depend on file order.
 
 _PPSM = ("CASE WHEN NOT isnan(LivingArea) AND NOT isnan(Price) AND LivingArea <> 0 "
          "THEN CAST(round_even(Price / LivingArea, 0) AS BIGINT) END")

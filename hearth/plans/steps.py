@@ -181,7 +181,7 @@ def fill_sentinel(spark: SparkSession, base: str) -> DataFrame:
     return placed.select("ID", sentinel_code(F.col("cd_munty_refnis")).alias("cd_munty_refnis"))
 
 
-# Reference SQL (DuckDB) for the steps above, over tables named as the inputs.
+# The same rules as DuckDB SQL over tables named as the inputs, used to test the steps above.
 # Text is trimmed with a regex; a decimal is matched before it is cast, so
 # 'NaN', 'inf' and words give NULL as in the Spark jobs.
 

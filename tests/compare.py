@@ -1,4 +1,4 @@
-"""Multiset comparison of Spark results with DuckDB reference SQL."""
+"""Multiset comparison of Spark results with the same rule written as DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -42,6 +42,6 @@ def canon(rows) -> list[tuple]:
 
 def assert_same(spark_rows, duck_rows, label: str = "") -> None:
     a, b = canon(spark_rows), canon(duck_rows)
-    assert len(a) == len(b), f"{label}: {len(a)} rows from Spark, {len(b)} from the reference SQL"
+    assert len(a) == len(b), f"{label}: {len(a)} rows from Spark, {len(b)} from the expected rows"
     for x, y in zip(a, b):
         assert x == y, f"{label}: first difference\n spark: {x}\n sql:   {y}"

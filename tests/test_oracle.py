@@ -41,7 +41,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_matches_expected_sql(spark, data_dir, folder, job, sql):
     base = f"{data_dir}/{folder}"
     got = [tuple(r) for r in job(spark, base).collect()]
     assert_same(got, duck(base, sql), f"{job.__name__} on {folder}")
