@@ -163,6 +163,28 @@ def boundary_cells(
     ).where(F.size("_edges") > 0)
 
 
+_INDEX_CACHE: dict = {}
+
+
+def cell_index(boundaries: DataFrame, cell_size: float, geometry: str, keep: list[str]) -> tuple[DataFrame, int]:
+    """The cell table of ``boundaries`` with its estimated size in bytes.
+
+    Built once per session and boundary plan: the table is cached on the
+    executors and its size measured by one small job, then reused by every
+    join over the same boundaries.
+    """
+    spark = boundaries.sparkSession
+    key = (spark.sparkContext.applicationId, boundaries.semanticHash(), float(cell_size), geometry, tuple(keep))
+    hit = _INDEX_CACHE.get(key)
+    if hit is None:
+        cells = boundary_cells(boundaries, cell_size, geometry, keep).withColumn("_hit", F.lit(True))
+        if not boundaries.isStreaming:
+            cells = cells.cache()
+        hit = (cells, _estimated_bytes(cells))
+        _INDEX_CACHE[key] = hit
+    return hit
+
+
 def _estimated_bytes(cells: DataFrame) -> int:
     row = cells.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("_edges")).alias("e")).first()
     n, e = (row["n"] or 0), (row["e"] or 0)
@@ -190,8 +212,8 @@ def within_join(
     if clash:
         raise ValueError(f"boundary columns clash with point columns: {clash}")
     s = float(cell_size)
-    cells = boundary_cells(boundaries, s, geometry, keep).withColumn("_hit", F.lit(True))
-    if _estimated_bytes(cells) <= broadcast_bytes:
+    cells, size = cell_index(boundaries, s, geometry, keep)
+    if size <= broadcast_bytes:
         cells = F.broadcast(cells)
     px = F.col(point)["x"]
     py = F.col(point)["y"]

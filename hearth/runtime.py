@@ -35,12 +35,17 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/hearth/{job}/{uuid.uuid4().hex}"
 
 
+_ROW_COUNTS: dict = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Broadcast ``df`` when it has at most ``max_rows`` rows.
 
     Meant for dimension tables (boundaries, lookup sheets): the count is one
-    cheap job over the small side. Larger tables are returned unhinted so the
-    join shuffles both sides instead.
+    cheap job over the small side, remembered per session and plan. Larger
+    tables are returned unhinted so the join shuffles both sides instead.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    if key not in _ROW_COUNTS:
+        _ROW_COUNTS[key] = df.count()
+    return F.broadcast(df) if _ROW_COUNTS[key] <= max_rows else df
