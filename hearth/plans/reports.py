@@ -328,3 +328,41 @@ STRICT_FAILURES_SQL = (
     "WHERE Price IS NOT NULL AND NOT isnan(Price) AND LivingArea = 0\n"
     + "\n".join("UNION ALL " + _bad_date(c) for c in DATE_COLUMNS)
 )
+
+
+# Column profile ------------------------------------------------------------------
+
+def listing_quality_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per listing column: rows, NULLs, NaNs, blank texts, texts that are not
+    numbers (for the numeric-as-text columns) and negative values.
+
+    One pass: every row is unpivoted into (column, flags) records with ``inline``
+    and summed per column, with partial aggregation before the shuffle.
+    """
+    from hearth.schema import LISTING_TYPE_OF
+
+    df = _listings(spark, base)
+    numeric_text = {"Latitude", "Longitude", "PostalCode"}
+    parts = []
+    for c in LISTING_COLUMNS:
+        kind = LISTING_TYPE_OF[c]
+        col = F.col(c)
+        nan = F.isnan(col) if kind == "double" else F.lit(False)
+        blank = (F.length(trim_ws(col)) == 0) if kind == "string" else F.lit(False)
+        bad = (col.isNotNull() & (F.length(trim_ws(col)) > 0) & ~decimal_text(col)) if c in numeric_text else F.lit(False)
+        negative = (col < 0) if kind in ("double", "bigint") else F.lit(False)
+        parts.append(F.struct(
+            F.lit(c).alias("column"),
+            col.isNull().cast("long").alias("nulls"),
+            F.coalesce(nan, F.lit(False)).cast("long").alias("nans"),
+            F.coalesce(blank, F.lit(False)).cast("long").alias("blanks"),
+            F.coalesce(bad, F.lit(False)).cast("long").alias("not_numbers"),
+            F.coalesce(negative, F.lit(False)).cast("long").alias("negatives"),
+        ))
+    flags = df.select(F.inline(F.array(*parts)))
+    return flags.groupBy("column").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.sum(m).alias(m) for m in ("nulls", "nans", "blanks", "not_numbers", "negatives")],
+    )
+
+

@@ -218,3 +218,19 @@ def test_lambert_inverse_recovers_coordinates(spark):
     for (lon, lat), v in zip(lonlat + [lonlat[0]], got):
         assert v[0] == pytest.approx(lon, abs=1e-8)
         assert v[1] == pytest.approx(lat, abs=1e-8)
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_quality_profile_counts(spark, data_dir, folder):
+    base = f"{data_dir}/{folder}"
+    data = brute.exact_rows(base, "listings")
+    got = {r["column"]: r for r in reports.listing_quality_profile(spark, base).collect()}
+    assert got["ID"]["rows"] == len(data)
+    assert got["Price"]["nulls"] == sum(r["Price"] is None for r in data)
+    assert got["Price"]["nans"] == sum(isinstance(r["Price"], float) and math.isnan(r["Price"]) for r in data)
+    assert got["EnergyConsumptionPerSqm"]["negatives"] == sum(
+        brute.present(r["EnergyConsumptionPerSqm"]) and r["EnergyConsumptionPerSqm"] < 0 for r in data)
+    assert got["Latitude"]["not_numbers"] == sum(
+        r["Latitude"] is not None and r["Latitude"].strip() != "" and brute.parse_decimal(r["Latitude"]) is None
+        and not brute.DECIMAL.fullmatch(r["Latitude"].strip()) for r in data)
+    assert got["City"]["blanks"] == sum(r["City"] is not None and r["City"].strip() == "" for r in data)
