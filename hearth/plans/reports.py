@@ -80,13 +80,17 @@ def approx_distinct_listings(spark: SparkSession, base: str, lg_k: int = 14) ->
 def duplicate_summary(spark: SparkSession, base: str) -> DataFrame:
     """How many rows the completeness filter and the two deduplications remove.
 
-    The key deduplication runs once; the content deduplication is a flag over
-    its output, so both counts come from one aggregate over one window.
+    Both deduplications keep one row per group in each task before their
+    shuffle, so a group of copies holding a large share of the rows never
+    lands whole in one task. The key-deduplicated rows are checkpointed once
+    and counted before and after the content deduplication.
     """
+    from hearth.runtime import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
     df = _listings(spark, base, ordered=True).select(*LISTING_COLUMNS, ORDER_COL)
-    by_key = D.dedup_by_key(C.drop_missing(df))
-    content = Window.partitionBy(*[F.col(c) for c in D.content_columns(by_key)]).orderBy(ORDER_COL)
-    flagged = by_key.withColumn("_first", F.row_number().over(content) == 1)
+    by_key = D.dedup_by_key(C.drop_missing(df)).checkpoint(eager=True)
+    by_content = D.dedup_by_content(by_key)
     zero = F.lit(0).cast("long")
     names = ["rows", "complete_rows", "key_unique_rows", "content_unique_rows", "distinct_ids"]
 
@@ -96,7 +100,8 @@ def duplicate_summary(spark: SparkSession, base: str) -> DataFrame:
     pieces = [
         part(df.select("Price", "LivingArea"), rows=F.count(F.lit(1)),
              complete_rows=F.count_if(C.present("Price") & C.present("LivingArea"))),
-        part(flagged, key_unique_rows=F.count(F.lit(1)), content_unique_rows=F.count_if("_first")),
+        part(by_key, key_unique_rows=F.count(F.lit(1))),
+        part(by_content, content_unique_rows=F.count(F.lit(1))),
         part(df.select("ID").distinct(), distinct_ids=F.count(F.lit(1))),
     ]
     u = pieces[0]

@@ -15,11 +15,12 @@ redeliveries are still recognised and state does not grow without bound.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators.cleaning import present
 from hearth.operators.dedup import dedup_by_key
+from hearth.operators.sequence import previous_in_order
 from hearth.plans.pipeline import enrich
 from hearth.plans.snapshots import upsert
 from hearth.schema import LISTING_COLUMNS, LISTING_TYPES, ORDER_COL
@@ -195,10 +196,13 @@ def price_drops(distinct_rows: DataFrame, listings: DataFrame) -> DataFrame:
     per_time = rows.groupBy("ID", "ScrapedAt").agg(F.max("Price").alias("p"))
     first = dedup_by_key(listings.select("ID", "Price", ORDER_COL)).select(
         "ID", F.when(present("Price"), F.col("Price")).alias("first_price"))
-    w = Window.partitionBy("ID").orderBy("ScrapedAt")
-    prev = per_time.withColumn("_prev", F.lag("p").over(w)).withColumn("_pos", F.row_number().over(w))
+    # The previous scrape time's price; the first scrape of an ID (no earlier
+    # time, marked by a NULL previous time) compares with the listings row.
+    versions = per_time.withColumn("_v", F.struct("ScrapedAt", "p"))
+    prev = previous_in_order(versions, "ID", ["ScrapedAt"], "_v", "_prev")
     prev = prev.join(first, "ID", "left").select(
-        "ID", "ScrapedAt", F.when(F.col("_pos") == 1, F.col("first_price")).otherwise(F.col("_prev")).alias("old_price"))
+        "ID", "ScrapedAt",
+        F.when(F.col("_prev").isNull(), F.col("first_price")).otherwise(F.col("_prev.p")).alias("old_price"))
     events = rows.join(prev, ["ID", "ScrapedAt"], "inner")
     return events.where(F.col("old_price").isNotNull() & F.col("Price").isNotNull() & (F.col("Price") < F.col("old_price"))).select(
         "ID", "ScrapedAt", "old_price", F.col("Price").alias("new_price"))

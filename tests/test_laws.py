@@ -234,3 +234,17 @@ def test_quality_profile_counts(spark, data_dir, folder):
         r["Latitude"] is not None and r["Latitude"].strip() != "" and brute.parse_decimal(r["Latitude"]) is None
         and not brute.DECIMAL.fullmatch(r["Latitude"].strip()) for r in data)
     assert got["City"]["blanks"] == sum(r["City"] is not None and r["City"].strip() == "" for r in data)
+
+
+def test_previous_in_order_splits_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from hearth.operators.sequence import previous_in_order
+
+    # Made-up sequence: key 1 holds most rows, so it spans several chunks.
+    data = [(1, i, float(i % 7)) for i in range(2000)] + [(k, i, float(k * i)) for k in range(2, 30) for i in range(5)]
+    df = spark.createDataFrame(data, "k long, t long, v double")
+    got = previous_in_order(df, "k", ["t"], "v", "prev", chunks=8)
+    assert got.rdd.getNumPartitions() >= 1
+    want = df.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy("t")))
+    assert sorted(rows(got.select("k", "t", "v", "prev"))) == sorted(rows(want))
