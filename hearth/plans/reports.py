@@ -228,14 +228,15 @@ def boundary_validation(spark: SparkSession, base: str) -> DataFrame:
     vertex_ok = F.forall(F.flatten(rings), lambda v: (F.size(v) >= 2) & F.forall(v, lambda c: c.isNotNull()))
     parsed = polys.isNotNull() & (F.size(polys) > 0) & vertex_ok
     code = F.col("cd_munty_refnis")
-    repeats = F.count(F.lit(1)).over(Window.partitionBy(code))
+    repeated = m.where(code.isNotNull()).groupBy("cd_munty_refnis").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     flagged = m.select(
         code,
         parsed.alias("parsed"),
         polys.alias("_p"),
         rings.alias("_r"),
         ring_ok.alias("_closed"),
-    ).withColumn("code_repeated", code.isNotNull() & (repeats > 1))
+    ).join(repeated.withColumn("code_repeated", F.lit(True)).drop("_n"), "cd_munty_refnis", "left").withColumn(
+        "code_repeated", F.coalesce("code_repeated", F.lit(False)))
     return flagged.select(
         "cd_munty_refnis",
         F.coalesce(F.col("parsed"), F.lit(False)).alias("parsed"),
