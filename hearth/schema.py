@@ -82,7 +82,9 @@ ROUNDED_LONG_COLUMNS = [
 
 DATE_COLUMNS = ["ListingCreateDate", "ListingExpirationDate", "ListingCloseDate"]
 
-# Building condition labels (after title-casing) and their ordinal code.
+# Building condition labels (after title-casing) and their ordinal code. A
+# literal 'nan' label would be title-cased to 'Nan' first and never match, so
+# it has no entry; any unknown or missing label gives NULL.
 CONDITION_CODES = {
     "To_Be_Done_Up": 2,
     "To_Renovate": 1,
