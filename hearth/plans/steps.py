@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.functions.columns import blank_to_null, point_from_text, prefix_before, repair_text, title_case, trim_ws
+from hearth.functions.columns import blank_to_null, point_from_text, prefix_before, title_case, trim_ws
 from hearth.operators import cleaning as C
 from hearth.operators import dedup as D
 from hearth.operators.geo import add_point, within_join

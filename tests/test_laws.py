@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import io
-import json
 import math
 import zipfile
 from collections import defaultdict
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from hearth.functions.columns import iso_date, title_case
 from hearth.operators import cleaning as C
 from hearth.operators.lookup import code_as_long
-from hearth.plans import models, pipeline, reports, snapshots, steps
+from hearth.plans import models, pipeline, reports, snapshots
 from hearth.sources.workbook import read_workbooks
 from tests import brute
 from tests.compare import assert_same
