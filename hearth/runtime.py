@@ -35,6 +35,31 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/hearth/{job}/{uuid.uuid4().hex}"
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def list_children(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names of the entries directly under ``path`` that start with ``prefix``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith(prefix)]
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` finished (its job wrote ``_SUCCESS``)."""
+    return path_exists(spark, f"{folder}/_SUCCESS")
+
+
 _ROW_COUNTS: dict = {}
 
 

@@ -23,6 +23,7 @@ from hearth.operators.dedup import dedup_by_key
 from hearth.operators.sequence import previous_in_order
 from hearth.plans.pipeline import enrich
 from hearth.plans.snapshots import upsert
+from hearth.runtime import list_children, path_exists
 from hearth.schema import LISTING_COLUMNS, LISTING_TYPES, ORDER_COL
 from hearth.sources.tables import with_row_order
 
@@ -79,22 +80,12 @@ def enrich_updates_to_table(stream: DataFrame, municipalities: DataFrame, densit
 DEFAULT_BUCKETS = 64
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
+    return path_exists(spark, path)
 
 
 def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith(prefix)]
+    return list_children(spark, path, prefix)
 
 
 def _version_dir(table_dir: str, version: int) -> str:

@@ -247,3 +247,16 @@ def test_previous_in_order_splits_a_hot_key(spark):
     assert got.rdd.getNumPartitions() >= 1
     want = df.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy("t")))
     assert sorted(rows(got.select("k", "t", "v", "prev"))) == sorted(rows(want))
+
+
+def test_stopped_refresh_is_ignored(spark, data_dir, scratch):
+    import os
+
+    base = f"{data_dir}/odd"
+    snap = f"{scratch}/snap"
+    n = snapshots.import_snapshot(spark, f"{base}/listings.parquet", snap, refresh=True).count()
+    # A later refresh that stopped before its commit: a version without _SUCCESS.
+    os.makedirs(f"{snap}/v=9999999999999-stopped")
+    with open(f"{snap}/v=9999999999999-stopped/part-00000.parquet", "wb") as f:
+        f.write(b"made-up partial output")
+    assert snapshots.import_snapshot(spark, f"{base}/listings.parquet", snap, refresh=False).count() == n
