@@ -52,3 +52,40 @@ def test_filters_reach_the_scan(spark, data_dir):
     df = steps.filter_residential(spark, f"{data_dir}/sf0.001")
     text = plan(df)
     assert "PushedFilters: [IsNotNull(SaleType), EqualTo(SaleType,residential_sale)" in text
+
+
+def test_fallback_shuffle_joins_give_the_same_rows(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tests.compare import canon
+
+    from hearth.operators.geo import add_point, within_join
+    from hearth.operators.lookup import lookup_join
+    from hearth.sources.tables import read_listings, read_municipalities, read_pop_density
+
+    base = f"{data_dir}/odd"
+    pts = add_point(read_listings(spark, f"{base}/listings.parquet", ordered=False).select("ID", "Latitude", "Longitude"))
+    munis = read_municipalities(spark, f"{base}/municipalities.parquet")
+    keep = ["cd_munty_refnis"]
+    cols = ["ID", "cd_munty_refnis", "_matched"]
+    small = within_join(pts, munis, keep=keep)
+    expected = canon(small.select(*cols).collect())
+    dens = read_pop_density(spark, f"{base}/pop_density.parquet")
+    left = small.select("ID", F.coalesce(F.col("cd_munty_refnis").try_cast("long"), F.lit(-1)).alias("code"))
+    expected_density = canon(lookup_join(left, dens, "code", "Refnis").collect())
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        large = within_join(pts, munis, keep=keep, broadcast_bytes=-1, cell_size=0.07)
+        assert "BroadcastHashJoin" not in plan(large)
+        assert canon(large.select(*cols).collect()) == expected
+        b = lookup_join(left, dens, "code", "Refnis", max_broadcast_rows=-1)
+        assert canon(b.collect()) == expected_density
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
