@@ -37,8 +37,11 @@ from hearth.schema import ORDER_COL, RESIDENTIAL_SALE
 from hearth.sources.tables import read_listings, table_path
 
 EARTH_RADIUS_KM = 6371.0088
-# Grid sizes in degrees, finest first: 0.005 * 4**j for j = -6 .. 4.
-DEFAULT_SIZES = [0.005 * 4.0 ** j for j in range(-6, 5)]
+# Grid sizes in degrees, finest first: steps of 4 up to 0.005 degrees (about
+# 500 m; finer levels only matter for very dense spots), then steps of 2 up to
+# 1.28 degrees, so a listing that just misses one level does not jump to a
+# block sixteen times larger.
+DEFAULT_SIZES = [0.005 * 4.0 ** j for j in range(-6, 0)] + [0.005 * 2.0 ** j for j in range(0, 9)]
 
 
 def great_circle_km(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
@@ -48,12 +51,22 @@ def great_circle_km(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
 
 
-def _outside_bound_km(y: Column, s: float) -> Column:
-    """Lower bound on the distance from a point at latitude ``y`` to any point
-    outside the 3 x 3 block of ``s``-degree cells around its cell."""
-    phi_max = F.radians(F.least(F.abs(y) + 2 * s, F.lit(90.0)))
-    across_meridian = F.asin(F.cos(phi_max) * math.sin(math.radians(s)))
-    return F.lit(EARTH_RADIUS_KM) * F.least(F.lit(math.radians(s)), across_meridian)
+def _outside_bound_km(x: Column, y: Column, s: float) -> Column:
+    """Lower bound on the distance from (x, y) to any point outside the 3 x 3
+    block of ``s``-degree cells around its cell.
+
+    A point beyond the block's lower or upper edge differs in latitude by at
+    least the margin to that edge, and a meridian arc is the shortest way to
+    change latitude. A point beyond a side edge lies across the meridian
+    bounding the block, whose great-circle distance from (x, y) is
+    asin(cos(lat) * sin(longitude margin)). A tiny slack covers rounding in
+    the cell assignment.
+    """
+    cx, cy = F.floor(x / s), F.floor(y / s)
+    lat_margin = F.least(y - (cy - 1) * s, (cy + 2) * s - y) - F.lit(1e-9)
+    lon_margin = F.least(x - (cx - 1) * s, (cx + 2) * s - x, F.lit(90.0)) - F.lit(1e-9)
+    across_meridian = F.asin(F.cos(F.radians(y)) * F.sin(F.radians(lon_margin)))
+    return F.lit(EARTH_RADIUS_KM) * F.least(F.radians(lat_margin), across_meridian)
 
 
 def comparable_candidates(listings: DataFrame) -> DataFrame:
@@ -75,6 +88,17 @@ def _cell(s: float):
     return F.floor(F.col("x") / s).cast("long"), F.floor(F.col("y") / s).cast("long")
 
 
+def _useful_sizes(cands: DataFrame, sizes: list[float], k: int) -> list[float]:
+    """Grid sizes at which some cell holds more than ``k`` candidates of one
+    subtype, found with one aggregate over all sizes (a list of sizes returns)."""
+    levels = F.explode(F.array(*[F.lit(float(s)) for s in sizes])).alias("s")
+    cells = cands.select("sub", "x", "y", levels).select(
+        "s", "sub", F.floor(F.col("x") / F.col("s")).alias("cx"), F.floor(F.col("y") / F.col("s")).alias("cy"))
+    busy = cells.groupBy("s", "sub", "cx", "cy").count().where(F.col("count") > k).select("s").distinct()
+    found = {r["s"] for r in busy.collect()}
+    return [s for s in sizes if float(s) in found]
+
+
 def nearest_neighbours(cands: DataFrame, k: int = 5, sizes=None) -> DataFrame:
     """Exact k nearest same-subtype neighbours of every candidate.
 
@@ -101,12 +125,10 @@ def nearest_neighbours(cands: DataFrame, k: int = 5, sizes=None) -> DataFrame:
     settled.append(_top_k(near, k).select(*out_cols).checkpoint())
     pending = cands.join(clustered.select("ID"), "ID", "left_anti").checkpoint()
 
-    for s in sizes:
+    for s in _useful_sizes(cands, sizes, k):
         cx, cy = _cell(s)
         counts = cands.groupBy("sub", cx.alias("cx"), cy.alias("cy")).agg(F.count(F.lit(1)).alias("_n"))
         q = pending.withColumn("cx", cx).withColumn("cy", cy).join(counts, ["sub", "cx", "cy"]).where(F.col("_n") > k)
-        if q.isEmpty():
-            continue
         offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
         block = q.select("ID", "sub", "x", "y", F.explode(offsets).alias("o")).select(
             "ID", "sub", "x", "y", (F.floor(F.col("x") / s).cast("long") + F.col("o.dx")).alias("cx"),
@@ -114,9 +136,10 @@ def nearest_neighbours(cands: DataFrame, k: int = 5, sizes=None) -> DataFrame:
         others = cands.select(F.col("ID").alias("neighbour_id"), "sub", F.col("x").alias("nx"), F.col("y").alias("ny"),
                               cx.alias("cx"), cy.alias("cy"))
         pairs = block.join(others, ["sub", "cx", "cy"]).where(F.col("ID") != F.col("neighbour_id")).select(
-            "ID", "y", "neighbour_id", great_circle_km(F.col("x"), F.col("y"), F.col("nx"), F.col("ny")).alias("distance_km"))
+            "ID", "x", "y", "neighbour_id", great_circle_km(F.col("x"), F.col("y"), F.col("nx"), F.col("ny")).alias("distance_km"))
         top = _top_k(pairs, k)
-        kth = top.where(F.col("rank") == k).select("ID", (F.col("distance_km") < _outside_bound_km(F.col("y"), s)).alias("_ok"))
+        kth = top.where(F.col("rank") == k).select(
+            "ID", (F.col("distance_km") < _outside_bound_km(F.col("x"), F.col("y"), s)).alias("_ok"))
         done = top.join(kth.where("_ok").select("ID"), "ID", "left_semi").select(*out_cols).checkpoint()
         settled.append(done)
         pending = pending.join(done.select("ID"), "ID", "left_anti").checkpoint()
