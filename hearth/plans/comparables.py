@@ -39,9 +39,10 @@ from hearth.sources.tables import read_listings, table_path
 EARTH_RADIUS_KM = 6371.0088
 # Grid sizes in degrees, finest first: steps of 4 up to 0.005 degrees (about
 # 500 m; finer levels only matter for very dense spots), then steps of 2 up to
-# 1.28 degrees, so a listing that just misses one level does not jump to a
-# block sixteen times larger.
-DEFAULT_SIZES = [0.005 * 4.0 ** j for j in range(-6, 0)] + [0.005 * 2.0 ** j for j in range(0, 9)]
+# about 164 degrees, so a listing that just misses one level does not jump to
+# a block sixteen times larger. Levels where no cell holds more than k
+# listings are skipped.
+DEFAULT_SIZES = [0.005 * 4.0 ** j for j in range(-6, 0)] + [0.005 * 2.0 ** j for j in range(0, 16)]
 
 
 def great_circle_km(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
@@ -58,13 +59,17 @@ def _outside_bound_km(x: Column, y: Column, s: float) -> Column:
     A point beyond the block's lower or upper edge differs in latitude by at
     least the margin to that edge, and a meridian arc is the shortest way to
     change latitude. A point beyond a side edge lies across the meridian
-    bounding the block, whose great-circle distance from (x, y) is
-    asin(cos(lat) * sin(longitude margin)). A tiny slack covers rounding in
-    the cell assignment.
+    bounding the block (or across the antimeridian), whose great-circle
+    distance from (x, y) is asin(cos(lat) * sin(longitude margin)). A tiny
+    slack covers rounding in the cell assignment.
     """
     cx, cy = F.floor(x / s), F.floor(y / s)
     lat_margin = F.least(y - (cy - 1) * s, (cy + 2) * s - y) - F.lit(1e-9)
-    lon_margin = F.least(x - (cx - 1) * s, (cx + 2) * s - x, F.lit(90.0)) - F.lit(1e-9)
+    # The antimeridian counts as an edge: just across it lie cells of the
+    # other end of the grid, outside the block.
+    west = F.greatest((cx - 1) * s, F.lit(-180.0))
+    east = F.least((cx + 2) * s, F.lit(180.0))
+    lon_margin = F.least(x - west, east - x, F.lit(90.0)) - F.lit(1e-9)
     across_meridian = F.asin(F.cos(F.radians(y)) * F.sin(F.radians(lon_margin)))
     return F.lit(EARTH_RADIUS_KM) * F.least(F.radians(lat_margin), across_meridian)
 
@@ -117,13 +122,15 @@ def nearest_neighbours(cands: DataFrame, k: int = 5, sizes=None) -> DataFrame:
     # Counting per spot aggregates partially on the map side; ranking keeps
     # k + 1 rows per spot and task before the shuffle.
     spots = cands.groupBy("sub", "x", "y").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > k).drop("_n")
-    clustered = cands.join(spots, ["sub", "x", "y"], "left_semi")
-    spot = Window.partitionBy("sub", "x", "y").orderBy("ID")
-    smallest = clustered.withColumn("_r", F.row_number().over(spot)).where(F.col("_r") <= k + 1)
-    near = clustered.alias("q").join(smallest.alias("c"), ["sub", "x", "y"]).where(F.col("q.ID") != F.col("c.ID")).select(
-        F.col("q.ID").alias("ID"), F.col("c.ID").alias("neighbour_id"), F.lit(0.0).alias("distance_km"))
-    settled.append(_top_k(near, k).select(*out_cols).checkpoint())
-    pending = cands.join(clustered.select("ID"), "ID", "left_anti").checkpoint()
+    pending = cands
+    if not spots.isEmpty():
+        clustered = cands.join(spots, ["sub", "x", "y"], "left_semi")
+        spot = Window.partitionBy("sub", "x", "y").orderBy("ID")
+        smallest = clustered.withColumn("_r", F.row_number().over(spot)).where(F.col("_r") <= k + 1)
+        near = clustered.alias("q").join(smallest.alias("c"), ["sub", "x", "y"]).where(F.col("q.ID") != F.col("c.ID")).select(
+            F.col("q.ID").alias("ID"), F.col("c.ID").alias("neighbour_id"), F.lit(0.0).alias("distance_km"))
+        settled.append(_top_k(near, k).select(*out_cols).checkpoint())
+        pending = cands.join(clustered.select("ID"), "ID", "left_anti").checkpoint()
 
     for s in _useful_sizes(cands, sizes, k):
         cx, cy = _cell(s)
@@ -150,8 +157,8 @@ def nearest_neighbours(cands: DataFrame, k: int = 5, sizes=None) -> DataFrame:
         "ID", "neighbour_id", great_circle_km(F.col("x"), F.col("y"), F.col("nx"), F.col("ny")).alias("distance_km"))
     settled.append(_top_k(rest, k).select(*out_cols))
 
-    result = settled[0]
-    for part in settled[1:]:
+    result = settled[-1]
+    for part in settled[:-1]:
         result = result.unionByName(part)
     return result.select("ID", F.col("rank").cast("int").alias("rank"), "neighbour_id", "distance_km")
 

@@ -70,3 +70,13 @@ def test_dense_spot_and_sparse_points(spark):
         m = [p for p in pts if p[1] == sub]
         expected.update(all_pairs_top([p[0] for p in m], [p[2] for p in m], [p[3] for p in m], 5))
     check(nearest_neighbours(df, 5, sizes=[0.001, 0.01, 1.0]).collect(), expected, 5)
+
+
+def test_neighbours_across_the_antimeridian(spark):
+    # Made-up listings on both sides of longitude 180 and a spread-out group.
+    pts = [(1, "HOUSE", 179.95, 10.0), (2, "HOUSE", -179.95, 10.0), (3, "HOUSE", 179.0, 10.0)]
+    pts += [(10 + i, "HOUSE", 170.0 - 0.05 * i, 10.0 + 0.05 * i) for i in range(12)]
+    pts += [(40 + i, "HOUSE", -170.0 + 0.05 * i, 10.0) for i in range(12)]
+    df = spark.createDataFrame(pts, "ID long, sub string, x double, y double")
+    expected = all_pairs_top([p[0] for p in pts], [p[2] for p in pts], [p[3] for p in pts], 5)
+    check(nearest_neighbours(df, 5).collect(), expected, 5)
