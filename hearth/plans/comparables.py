@@ -133,6 +133,8 @@ def nearest_neighbours(cands: DataFrame, k: int = 5, sizes=None) -> DataFrame:
         pending = cands.join(clustered.select("ID"), "ID", "left_anti").checkpoint()
 
     for s in _useful_sizes(cands, sizes, k):
+        if pending.isEmpty():
+            break
         cx, cy = _cell(s)
         counts = cands.groupBy("sub", cx.alias("cx"), cy.alias("cy")).agg(F.count(F.lit(1)).alias("_n"))
         q = pending.withColumn("cx", cx).withColumn("cy", cy).join(counts, ["sub", "cx", "cy"]).where(F.col("_n") > k)
