@@ -28,10 +28,11 @@ def stream_dedup_updates(spark: SparkSession, base: str, work: str | None = None
 
 
 def stream_scrape_counts(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Distinct scraped rows and listings per hour of scrape time, written as a table."""
+    """Distinct scraped rows and listings per hour of scrape time, kept up to
+    date by windowed streaming aggregations and written as the final counts."""
     work = work or job_dir(spark, "stream_scrape_counts")
-    S.dedup_updates_to_table(_stream(spark, base), f"{work}/rows", f"{work}/checkpoint")
-    S.hourly_counts(spark.read.parquet(f"{work}/rows")).write.mode("overwrite").parquet(f"{work}/counts")
+    S.window_counts_to_tables(_stream(spark, base), work)
+    S.read_window_counts(spark, work).write.mode("overwrite").parquet(f"{work}/counts")
     return spark.read.parquet(f"{work}/counts")
 
 

@@ -164,6 +164,73 @@ def read_snapshot_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return _read_buckets(spark, table_dir).select(*UPDATE_COLUMNS)
 
 
+# Streaming window counts ----------------------------------------------------------
+#
+# Each count is a windowed aggregation in update mode: every micro-batch emits
+# the windows whose counts changed, and a foreachBatch sink merges them into a
+# small versioned table keyed by window start (one row per hour). Aggregation
+# state is dropped once the watermark passes a window, so late rows up to the
+# lateness still land in their own window.
+
+def _latest_small_table(spark: SparkSession, table_dir: str, below: int) -> str | None:
+    versions = [int(n[2:]) for n in list_children(spark, table_dir, "v=")]
+    for v in sorted(versions, reverse=True):
+        if v <= below and path_exists(spark, f"{_version_dir(table_dir, v)}/_SUCCESS"):
+            return _version_dir(table_dir, v)
+    return None
+
+
+def _merge_into(table_dir: str, key: str):
+    """foreachBatch sink: upsert the batch's rows by ``key`` into a versioned table."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        target = _version_dir(table_dir, batch_id + 1)
+        if path_exists(spark, f"{target}/_SUCCESS"):
+            return
+        current = _latest_small_table(spark, table_dir, batch_id)
+        merged = batch
+        if current is not None:
+            merged = spark.read.parquet(current).join(batch.select(key), key, "left_anti").unionByName(batch)
+        merged.coalesce(1).write.mode("overwrite").parquet(target)
+
+    return apply
+
+
+def window_counts_to_tables(stream: DataFrame, work: str, lateness: str = DEFAULT_LATENESS) -> None:
+    """Maintain per-hour counts of distinct scraped rows and distinct IDs.
+
+    Two streaming queries over the same feed: distinct rows (redeliveries
+    dropped within the watermark) counted per one-hour window of ScrapedAt,
+    and distinct (window, ID) pairs counted per window. Each writes a
+    versioned table under ``work`` with its own checkpoint.
+    """
+    hour = F.window("ScrapedAt", "1 hour").start.alias("window_start")
+    rows = (
+        stream.withWatermark("ScrapedAt", lateness).dropDuplicates(UPDATE_COLUMNS)
+        .groupBy(hour).agg(F.count(F.lit(1)).alias("rows"))
+    )
+    _run(rows.writeStream.outputMode("update").foreachBatch(_merge_into(f"{work}/rows", "window_start")),
+         f"{work}/checkpoint-rows")
+    ids = (
+        stream.withWatermark("ScrapedAt", lateness).withColumn("window_start", F.window("ScrapedAt", "1 hour").start)
+        .dropDuplicatesWithinWatermark(["window_start", "ID"])
+        .groupBy("window_start").agg(F.count(F.lit(1)).alias("listings"))
+    )
+    _run(ids.writeStream.outputMode("update").foreachBatch(_merge_into(f"{work}/listings", "window_start")),
+         f"{work}/checkpoint-listings")
+
+
+def read_window_counts(spark: SparkSession, work: str) -> DataFrame:
+    """Current per-hour counts: window_start, rows, listings."""
+    big = 1 << 62
+    rows = spark.read.parquet(_latest_small_table(spark, f"{work}/rows", big))
+    ids = spark.read.parquet(_latest_small_table(spark, f"{work}/listings", big))
+    return rows.join(ids, "window_start", "full").select(
+        "window_start", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        F.coalesce("listings", F.lit(0)).cast("long").alias("listings"))
+
+
 # Derived results over the deduplicated feed --------------------------------------
 
 def hourly_counts(distinct_rows: DataFrame) -> DataFrame:
