@@ -37,12 +37,12 @@ def stream_scrape_counts(spark: SparkSession, base: str, work: str | None = None
 
 
 def stream_price_drops(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Price-drop events of re-scraped listings, whatever the arrival order."""
+    """Price-drop events of re-scraped listings, whatever the arrival order;
+    each micro-batch recomputes the events of the ID buckets it touches."""
     work = work or job_dir(spark, "stream_price_drops")
-    S.dedup_updates_to_table(_stream(spark, base), f"{work}/rows", f"{work}/checkpoint")
-    listings = read_listings(spark, table_path(base, "listings"))
-    S.price_drops(spark.read.parquet(f"{work}/rows"), listings).write.mode("overwrite").parquet(f"{work}/events")
-    return spark.read.parquet(f"{work}/events")
+    S.start_first_prices(read_listings(spark, table_path(base, "listings")), f"{work}/first")
+    S.price_drops_to_table(_stream(spark, base), work)
+    return S.read_price_drops(spark, work)
 
 
 def stream_upsert(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:

@@ -231,6 +231,69 @@ def read_window_counts(spark: SparkSession, work: str) -> DataFrame:
         F.coalesce("listings", F.lit(0)).cast("long").alias("listings"))
 
 
+# Incremental price drops ------------------------------------------------------------
+#
+# A late row can change the previous version of rows already seen, so events
+# are recomputed, not appended. Each micro-batch appends its distinct rows to
+# a history bucketed by ID hash (one folder per batch id, rewritten on
+# replay), then recomputes the events of the buckets it touched from their
+# history and writes them as a new version of those buckets.
+
+_EVENT_SCHEMA = "ID bigint, ScrapedAt timestamp, old_price double, new_price double"
+_HISTORY_SCHEMA = "ID bigint, ScrapedAt timestamp, Price double"
+
+
+def start_first_prices(listings: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Each ID's first listings row price (the version before any scrape), bucketed."""
+    spark = listings.sparkSession
+    if path_exists(spark, f"{folder}/_SUCCESS"):
+        return
+    first = dedup_by_key(listings.select("ID", "Price", ORDER_COL)).select(
+        "ID", F.when(present("Price"), F.col("Price")).alias("Price"))
+    first.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(folder)
+
+
+def price_drops_to_table(stream: DataFrame, work: str, lateness: str = DEFAULT_LATENESS,
+                         buckets: int = DEFAULT_BUCKETS) -> None:
+    """Keep the price-drop events of the feed in ``work``/events (see ``price_drops``);
+    ``start_first_prices`` must have written ``work``/first."""
+    distinct = distinct_updates(stream, lateness).select("ID", "ScrapedAt", "Price")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        target = _version_dir(f"{work}/events", batch_id + 1)
+        if path_exists(spark, f"{target}/_SUCCESS"):
+            return
+        batch = batch.withColumn("bucket", _bucket(buckets)).persist()
+        try:
+            touched = [r[0] for r in batch.select("bucket").distinct().collect()]
+            if not touched:
+                return
+            batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{work}/history/batch={batch_id:09d}")
+            committed_batches = [n for n in list_children(spark, f"{work}/history", "batch=")
+                                 if int(n[6:]) <= batch_id and path_exists(spark, f"{work}/history/{n}/_SUCCESS")]
+            paths = [f"{work}/history/{n}/bucket={b}" for n in committed_batches for b in touched
+                     if path_exists(spark, f"{work}/history/{n}/bucket={b}")]
+            history = spark.read.schema(_HISTORY_SCHEMA).parquet(*paths)
+            first_paths = [f"{work}/first/bucket={b}" for b in touched if path_exists(spark, f"{work}/first/bucket={b}")]
+            first = (spark.read.schema("ID bigint, Price double").parquet(*first_paths) if first_paths
+                     else spark.createDataFrame([], "ID bigint, Price double"))
+            events = price_drops(history, first, first_is_price=True)
+            events.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(target)
+        finally:
+            batch.unpersist()
+
+    _run(distinct.writeStream.foreachBatch(apply), f"{work}/checkpoint")
+
+
+def read_price_drops(spark: SparkSession, work: str) -> DataFrame:
+    """Current price-drop events: newest committed version of every bucket."""
+    paths = _current_paths(spark, f"{work}/events")
+    if not paths:
+        return spark.createDataFrame([], _EVENT_SCHEMA)
+    return spark.read.schema(_EVENT_SCHEMA).parquet(*paths)
+
+
 # Derived results over the deduplicated feed --------------------------------------
 
 def hourly_counts(distinct_rows: DataFrame) -> DataFrame:
@@ -241,19 +304,23 @@ def hourly_counts(distinct_rows: DataFrame) -> DataFrame:
     ).select(F.col("w.start").alias("window_start"), "rows", "listings")
 
 
-def price_drops(distinct_rows: DataFrame, listings: DataFrame) -> DataFrame:
+def price_drops(distinct_rows: DataFrame, listings: DataFrame, first_is_price: bool = False) -> DataFrame:
     """Price-drop events: an update whose present price is below that of the
     previous version of its ID.
 
     The previous version is the ID's update at the greatest earlier ScrapedAt
     (its greatest present price when several rows share that time), else the
     ID's first listings row in file order. Rows sharing ID and ScrapedAt are
-    compared with the previous version only.
+    compared with the previous version only. With ``first_is_price`` the
+    second argument already holds one (ID, Price) row per ID.
     """
     rows = distinct_rows.select("ID", "ScrapedAt", F.when(present("Price"), F.col("Price")).alias("Price"))
     per_time = rows.groupBy("ID", "ScrapedAt").agg(F.max("Price").alias("p"))
-    first = dedup_by_key(listings.select("ID", "Price", ORDER_COL)).select(
-        "ID", F.when(present("Price"), F.col("Price")).alias("first_price"))
+    if first_is_price:
+        first = listings.select("ID", F.col("Price").alias("first_price"))
+    else:
+        first = dedup_by_key(listings.select("ID", "Price", ORDER_COL)).select(
+            "ID", F.when(present("Price"), F.col("Price")).alias("first_price"))
     # The previous scrape time's price; the first scrape of an ID (no earlier
     # time, marked by a NULL previous time) compares with the listings row.
     versions = per_time.withColumn("_v", F.struct("ScrapedAt", "p"))
