@@ -89,3 +89,12 @@ def test_fallback_shuffle_joins_give_the_same_rows(spark, data_dir):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_upsert_ranks_with_group_limits(spark, data_dir):
+    from hearth.sources.tables import read_listings, read_updates
+
+    base = f"{data_dir}/sf0.001"
+    merged = snapshots.upsert(read_listings(spark, f"{base}/listings.parquet"),
+                              read_updates(spark, f"{base}/listing_updates.parquet"))
+    assert plan(merged).count("WindowGroupLimit") >= 4
