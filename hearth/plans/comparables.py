@@ -93,14 +93,20 @@ def _cell(s: float):
     return F.floor(F.col("x") / s).cast("long"), F.floor(F.col("y") / s).cast("long")
 
 
-def _useful_sizes(cands: DataFrame, sizes: list[float], k: int) -> list[float]:
-    """Grid sizes at which some cell holds more than ``k`` candidates of one
-    subtype, found with one aggregate over all sizes (a list of sizes returns)."""
+def _useful_sizes(cands: DataFrame, pending: DataFrame, sizes: list[float], k: int) -> list[float]:
+    """Grid sizes at which some ``pending`` point lies in a cell holding more
+    than ``k`` candidates of its subtype, found with one job over all sizes
+    (a list of sizes returns). Cells busy only because of stacks already
+    answered at one spot do not count."""
     levels = F.explode(F.array(*[F.lit(float(s)) for s in sizes])).alias("s")
-    cells = cands.select("sub", "x", "y", levels).select(
-        "s", "sub", F.floor(F.col("x") / F.col("s")).alias("cx"), F.floor(F.col("y") / F.col("s")).alias("cy"))
-    busy = cells.groupBy("s", "sub", "cx", "cy").count().where(F.col("count") > k).select("s").distinct()
-    found = {r["s"] for r in busy.collect()}
+
+    def cells(df: DataFrame) -> DataFrame:
+        return df.select("sub", "x", "y", levels).select(
+            "s", "sub", F.floor(F.col("x") / F.col("s")).alias("cx"), F.floor(F.col("y") / F.col("s")).alias("cy"))
+
+    busy = cells(cands).groupBy("s", "sub", "cx", "cy").count().where(F.col("count") > k).drop("count")
+    searched = cells(pending).join(busy, ["s", "sub", "cx", "cy"], "left_semi").select("s").distinct()
+    found = {r["s"] for r in searched.collect()}
     return [s for s in sizes if float(s) in found]
 
 
@@ -132,7 +138,7 @@ def nearest_neighbours(cands: DataFrame, k: int = 5, sizes=None) -> DataFrame:
         settled.append(_top_k(near, k).select(*out_cols).checkpoint())
         pending = cands.join(clustered.select("ID"), "ID", "left_anti").checkpoint()
 
-    for s in _useful_sizes(cands, sizes, k):
+    for s in _useful_sizes(cands, pending, sizes, k):
         if pending.isEmpty():
             break
         cx, cy = _cell(s)
