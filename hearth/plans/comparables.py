@@ -19,8 +19,11 @@ a dense area, so the search runs over a pyramid of grids, finest first:
   cell at every size, so such clusters (more than ``k`` points) are answered
   directly: their neighbours are the ``k`` smallest other IDs at distance 0.
 
-Each level's settled rows and the unsettled remainder are checkpointed, so
-lineage stays short and a lost executor only recomputes one level.
+Each level's searched blocks, settled rows and unsettled remainder are
+checkpointed, so lineage stays short and a lost executor only recomputes one
+level. The block rows are counted there: when few listings are searched at a
+size, their blocks are broadcast and the candidate table streams past them
+unshuffled; above the limit both sides shuffle on the cell key.
 """
 
 from __future__ import annotations
@@ -45,6 +48,11 @@ EARTH_RADIUS_KM = 6371.0088
 DEFAULT_SIZES = [0.005 * 4.0 ** j for j in range(-6, 0)] + [0.005 * 2.0 ** j for j in range(0, 16)]
 
 
+# Most block rows (searched listing x 9 cells, about 50 bytes each) that are
+# broadcast instead of shuffling the candidate table.
+BLOCK_BROADCAST_ROWS = 1_000_000
+
+
 def great_circle_km(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     """Haversine distance in km between (lon, lat) pairs in degrees."""
     p1, p2 = F.radians(y1), F.radians(y2)
@@ -147,7 +155,15 @@ def nearest_neighbours(cands: DataFrame, k: int = 5, sizes=None) -> DataFrame:
         offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
         block = q.select("ID", "sub", "x", "y", F.explode(offsets).alias("o")).select(
             "ID", "sub", "x", "y", (F.floor(F.col("x") / s).cast("long") + F.col("o.dx")).alias("cx"),
-            (F.floor(F.col("y") / s).cast("long") + F.col("o.dy")).alias("cy"))
+            (F.floor(F.col("y") / s).cast("long") + F.col("o.dy")).alias("cy")).checkpoint()
+        block_rows = block.count()
+        if block_rows == 0:
+            continue
+        # Few searched listings: broadcast their blocks and stream the
+        # candidates past them, so the candidate table is not shuffled for
+        # this size. Otherwise both sides shuffle on the cell.
+        if block_rows <= BLOCK_BROADCAST_ROWS:
+            block = F.broadcast(block)
         others = cands.select(F.col("ID").alias("neighbour_id"), "sub", F.col("x").alias("nx"), F.col("y").alias("ny"),
                               cx.alias("cx"), cy.alias("cy"))
         pairs = block.join(others, ["sub", "cx", "cy"]).where(F.col("ID") != F.col("neighbour_id")).select(
