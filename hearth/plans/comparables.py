@@ -101,21 +101,21 @@ def _cell(s: float):
     return F.floor(F.col("x") / s).cast("long"), F.floor(F.col("y") / s).cast("long")
 
 
-def _useful_sizes(cands: DataFrame, pending: DataFrame, sizes: list[float], k: int) -> list[float]:
-    """Grid sizes at which some ``pending`` point lies in a cell holding more
-    than ``k`` candidates of its subtype, found with one job over all sizes
-    (a list of sizes returns). Cells busy only because of stacks already
-    answered at one spot do not count."""
+def _busy_cells(cands: DataFrame, pending: DataFrame, sizes: list[float], k: int) -> tuple[list[float], DataFrame]:
+    """Cells (s, sub, cx, cy) holding more than ``k`` candidates of their
+    subtype, at every size in one aggregation (checkpointed), and the sizes at
+    which some ``pending`` point lies in such a cell. Cells busy only because
+    of stacks already answered at one spot do not add a size."""
     levels = F.explode(F.array(*[F.lit(float(s)) for s in sizes])).alias("s")
 
     def cells(df: DataFrame) -> DataFrame:
         return df.select("sub", "x", "y", levels).select(
             "s", "sub", F.floor(F.col("x") / F.col("s")).alias("cx"), F.floor(F.col("y") / F.col("s")).alias("cy"))
 
-    busy = cells(cands).groupBy("s", "sub", "cx", "cy").count().where(F.col("count") > k).drop("count")
+    busy = cells(cands).groupBy("s", "sub", "cx", "cy").count().where(F.col("count") > k).drop("count").checkpoint()
     searched = cells(pending).join(busy, ["s", "sub", "cx", "cy"], "left_semi").select("s").distinct()
     found = {r["s"] for r in searched.collect()}
-    return [s for s in sizes if float(s) in found]
+    return [s for s in sizes if float(s) in found], busy
 
 
 def nearest_neighbours(cands: DataFrame, k: int = 5, sizes=None) -> DataFrame:
@@ -146,12 +146,13 @@ def nearest_neighbours(cands: DataFrame, k: int = 5, sizes=None) -> DataFrame:
         settled.append(_top_k(near, k).select(*out_cols).checkpoint())
         pending = cands.join(clustered.select("ID"), "ID", "left_anti").checkpoint()
 
-    for s in _useful_sizes(cands, pending, sizes, k):
+    levels, busy = _busy_cells(cands, pending, sizes, k)
+    for s in levels:
         if pending.isEmpty():
             break
         cx, cy = _cell(s)
-        counts = cands.groupBy("sub", cx.alias("cx"), cy.alias("cy")).agg(F.count(F.lit(1)).alias("_n"))
-        q = pending.withColumn("cx", cx).withColumn("cy", cy).join(counts, ["sub", "cx", "cy"]).where(F.col("_n") > k)
+        here = busy.where(F.col("s") == F.lit(float(s))).drop("s")
+        q = pending.withColumn("cx", cx).withColumn("cy", cy).join(here, ["sub", "cx", "cy"], "left_semi")
         offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
         block = q.select("ID", "sub", "x", "y", F.explode(offsets).alias("o")).select(
             "ID", "sub", "x", "y", (F.floor(F.col("x") / s).cast("long") + F.col("o.dx")).alias("cx"),
