@@ -177,6 +177,11 @@ def nearest_neighbours(cands: DataFrame, k: int = 5, sizes=None) -> DataFrame:
         pending = pending.join(done.select("ID"), "ID", "left_anti").checkpoint()
 
     # Whatever is left is compared with every candidate of its subtype.
+    # They are few (listings of tiny subtypes, or near a pole), so they are
+    # broadcast after a count and the candidates stream past them; a hot
+    # subtype is then never gathered into one task.
+    if pending.count() <= BLOCK_BROADCAST_ROWS:
+        pending = F.broadcast(pending)
     others = cands.select(F.col("ID").alias("neighbour_id"), "sub", F.col("x").alias("nx"), F.col("y").alias("ny"))
     rest = pending.join(others, "sub").where(F.col("ID") != F.col("neighbour_id")).select(
         "ID", "neighbour_id", great_circle_km(F.col("x"), F.col("y"), F.col("nx"), F.col("ny")).alias("distance_km"))
