@@ -135,12 +135,19 @@ def nearest_neighbours(cands: DataFrame, k: int = 5, sizes=None) -> DataFrame:
     # Clusters of more than k listings at the same coordinates.
     # Counting per spot aggregates partially on the map side; ranking keeps
     # k + 1 rows per spot and task before the shuffle.
-    spots = cands.groupBy("sub", "x", "y").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > k).drop("_n")
+    # Both the spots and their k + 1 smallest IDs are broadcast when a count
+    # shows they are few, so a spot holding a large share of the rows is
+    # never gathered into one task by a join.
+    spots = cands.groupBy("sub", "x", "y").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > k).drop("_n").checkpoint()
     pending = cands
-    if not spots.isEmpty():
+    n_spots = spots.count()
+    if n_spots:
+        spots = F.broadcast(spots) if n_spots <= BLOCK_BROADCAST_ROWS else spots
         clustered = cands.join(spots, ["sub", "x", "y"], "left_semi")
         spot = Window.partitionBy("sub", "x", "y").orderBy("ID")
-        smallest = clustered.withColumn("_r", F.row_number().over(spot)).where(F.col("_r") <= k + 1)
+        smallest = clustered.withColumn("_r", F.row_number().over(spot)).where(F.col("_r") <= k + 1).checkpoint()
+        if smallest.count() <= BLOCK_BROADCAST_ROWS:
+            smallest = F.broadcast(smallest)
         near = clustered.alias("q").join(smallest.alias("c"), ["sub", "x", "y"]).where(F.col("q.ID") != F.col("c.ID")).select(
             F.col("q.ID").alias("ID"), F.col("c.ID").alias("neighbour_id"), F.lit(0.0).alias("distance_km"))
         settled.append(_top_k(near, k).select(*out_cols).checkpoint())

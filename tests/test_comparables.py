@@ -83,14 +83,15 @@ def test_neighbours_across_the_antimeridian(spark):
 
 
 def test_shuffle_join_when_blocks_are_many(spark, monkeypatch):
-    # Made-up points in two dense patches; with no block small enough to
-    # broadcast, every size uses the shuffle join on the cell.
+    # Made-up points in two dense patches and one shared spot; with nothing
+    # small enough to broadcast, every pass uses shuffle joins.
     from hearth.plans import comparables
 
     monkeypatch.setattr(comparables, "BLOCK_BROADCAST_ROWS", 0)
     rng = np.random.default_rng(7)
     pts = [(i, "FLAT", float(4.3 + rng.random() * 0.02), float(50.8 + rng.random() * 0.02)) for i in range(60)]
     pts += [(100 + i, "FLAT", float(5.0 + rng.random()), float(51.0 + rng.random())) for i in range(20)]
+    pts += [(300 + i, "FLAT", 4.31, 50.81) for i in range(7)]
     df = spark.createDataFrame(pts, "ID long, sub string, x double, y double")
     expected = all_pairs_top([p[0] for p in pts], [p[2] for p in pts], [p[3] for p in pts], 5)
     check(nearest_neighbours(df, 5).collect(), expected, 5)
