@@ -13,8 +13,8 @@ from hearth.runtime import ensure_checkpoint_dir
 
 #: A word is a run of characters other than space, tab and line breaks.
 WORD = r"[^\x20\x09-\x0D]+"
-#: The ASCII characters that separate words, for the split method of bytes and for translations.
-SPACES = " \t\n\x0b\x0c\r"
+#: Tables of findings are broadcast up to this size.
+BROADCAST_BYTES = 64 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,6 +32,35 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def with_small(rows: DataFrame, found: DataFrame, on: str | Column, how: str) -> DataFrame:
+    """Join what was found for some rows to the rows with their texts.
+
+    ``found`` is a stored table. It is broadcast if it is small, after a look at its
+    size, so that the texts stay where they are; otherwise both sides are shuffled.
+    """
+    size = F.lit(24 * len(found.columns))
+    for name, kind in found.dtypes:
+        if kind in {"binary", "string"}:
+            size = size + F.coalesce(F.octet_length(name), F.lit(0))
+    small = (found.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
+    return rows.join(F.broadcast(found) if small else found, on, how)
+
+
+def numbered(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, int]:
+    """``docs`` with ``_place``, a unique number in the order of the ids, and the bytes of all texts.
+
+    Unique whole numbers are their own places. Otherwise the rows are sorted by id
+    (null first) and text, numbered and stored, at the cost of one more shuffle.
+    """
+    text = text_or_empty(text_column)
+    per_id = docs.groupBy(F.col(id_column).alias("id")).agg(F.count("*").alias("n"), F.sum(F.octet_length(text)).alias("bytes"))
+    most, total, missing = per_id.agg(F.max("n"), F.sum("bytes"), F.max(F.col("id").isNull().cast("int"))).first()
+    if (most or 0) <= 1 and not missing and dict(docs.dtypes)[id_column] in {"bigint", "int", "smallint", "tinyint"}:
+        return docs.withColumn("_place", F.col(id_column).cast("long")), total or 0
+    ordered = docs.repartitionByRange(id_column, text).sortWithinPartitions(id_column, text)
+    return stored(ordered.withColumn("_place", F.monotonically_increasing_id())), total or 0
+
+
 def with_fields(df: DataFrame, fields: str) -> StructType:
     """The schema of ``df`` followed by ``fields``, written as in a table definition."""
     return StructType([*df.schema.fields, *StructType.fromDDL(fields).fields])
