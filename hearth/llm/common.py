@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -73,7 +74,7 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 2_000_000) -> I
     batch has. A single text above the size is a slice of its own.
     """
     first = size = 0
-    for i, n in enumerate(pa.compute.binary_length(batch.column(column)).to_pylist()):
+    for i, n in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
         if size and size + n > most_bytes:
             yield batch.slice(first, i - first)
             first, size = i, 0
