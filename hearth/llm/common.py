@@ -47,8 +47,16 @@ def with_small(rows: DataFrame, found: DataFrame, on: str | Column, how: str) ->
     return rows.join(F.broadcast(found) if small else found, on, how)
 
 
-def numbered(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, int]:
-    """``docs`` with ``_place``, a unique number in the order of the ids, and the bytes of all texts.
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def numbered(docs: DataFrame, id_column: str, text_column: str, place: str = "_place") -> tuple[DataFrame, int]:
+    """``docs`` with ``place``, a unique number in the order of the ids, and the bytes of all texts.
 
     Unique whole numbers are their own places. Otherwise the rows are sorted by id
     (null first) and text, numbered and stored, at the cost of one more shuffle.
@@ -57,9 +65,9 @@ def numbered(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFra
     per_id = docs.groupBy(F.col(id_column).alias("id")).agg(F.count("*").alias("n"), F.sum(F.octet_length(text)).alias("bytes"))
     most, total, missing = per_id.agg(F.max("n"), F.sum("bytes"), F.max(F.col("id").isNull().cast("int"))).first()
     if (most or 0) <= 1 and not missing and dict(docs.dtypes)[id_column] in {"bigint", "int", "smallint", "tinyint"}:
-        return docs.withColumn("_place", F.col(id_column).cast("long")), total or 0
+        return docs.withColumn(place, F.col(id_column).cast("long")), total or 0
     ordered = docs.repartitionByRange(id_column, text).sortWithinPartitions(id_column, text)
-    return stored(ordered.withColumn("_place", F.monotonically_increasing_id())), total or 0
+    return stored(ordered.withColumn(place, F.monotonically_increasing_id())), total or 0
 
 
 def with_fields(df: DataFrame, fields: str) -> StructType:

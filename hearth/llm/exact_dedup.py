@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearth.llm.common import read_table, text_or_empty
+from hearth.llm.common import read_table, text_or_empty, unused
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -57,7 +57,7 @@ def drop_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     """
     body = normalise(text_or_empty(text_column))
     order = Window.partitionBy(hashed(body), body).orderBy(F.col(id_column).asc_nulls_last())
-    place = "_place_in_group"
+    place = unused(docs, "_place_in_group")
     return docs.withColumn(place, F.row_number().over(order)).where(F.col(place) == 1).drop(place)
 
 

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearth.llm.common import WORD, read_table, stored, text_or_empty, with_small
+from hearth.llm.common import WORD, read_table, stored, text_or_empty, unused, with_small
 
 #: Rows that one node of the reduction tree settles.
 NODE_ROWS = 1000
@@ -125,13 +125,15 @@ def mix(docs: DataFrame, *, weights: tuple[float, ...] = (5.0, 2.0, 1.0), most_r
 def mixed_rows(docs: DataFrame, plan: DataFrame, *, id_column: str = "doc_id", source_column: str = "source",
                text_column: str = "text") -> DataFrame:
     """The rows of the mix, with the columns of ``docs``: each document once per copy, a partial copy holds its first words, joined by one space."""
-    counts = plan.select(F.col(id_column).alias("_id"), F.col(source_column).alias("_source"), F.col("copies").alias("_copies"), F.col("cut").alias("_cut"))
-    joined = with_small(docs, stored(counts), F.col(id_column).eqNullSafe(F.col("_id")) & F.col(source_column).eqNullSafe(F.col("_source")), "inner")
-    whole = F.array_repeat(F.lit(-1).cast("long"), F.col("_copies").cast("int"))
-    cuts = F.when(F.col("_cut") > 0, F.concat(whole, F.array("_cut"))).otherwise(whole)
-    first_words = F.array_join(F.slice(F.regexp_extract_all(text_column, F.lit(WORD), F.lit(0)), F.lit(1), F.col("_words").cast("int")), " ")
-    return joined.select(*docs.columns, F.explode(cuts).alias("_words")).withColumn(
-        text_column, F.when(F.col("_words") < 0, F.col(text_column)).otherwise(first_words)).drop("_words")
+    own_id, own_source, copies, cut, words = (unused(docs, c) for c in ("_id", "_source", "_copies", "_cut", "_words"))
+    counts = plan.where(F.col("taken") > 0).select(
+        F.col(id_column).alias(own_id), F.col(source_column).alias(own_source), F.col("copies").alias(copies), F.col("cut").alias(cut))
+    joined = with_small(docs, stored(counts), F.col(id_column).eqNullSafe(F.col(own_id)) & F.col(source_column).eqNullSafe(F.col(own_source)), "inner")
+    whole = F.array_repeat(F.lit(-1).cast("long"), F.col(copies).cast("int"))
+    cuts = F.when(F.col(cut) > 0, F.concat(whole, F.array(cut))).otherwise(whole)
+    first_words = F.array_join(F.slice(F.regexp_extract_all(text_column, F.lit(WORD), F.lit(0)), F.lit(1), F.col(words).cast("int")), " ")
+    return joined.select(*docs.columns, F.explode(cuts).alias(words)).withColumn(
+        text_column, F.when(F.col(words) < 0, F.col(text_column)).otherwise(first_words)).drop(words)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.common import numbered, read_table, slices, stored, text_or_empty, with_small
+from hearth.llm.common import numbered, read_table, slices, stored, text_or_empty, unused, with_small
 from hearth.llm.components import components
 from hearth.llm.grams import gram_ids, refined
 
@@ -190,10 +190,11 @@ def near_copies(docs: DataFrame, *, words: int = 5, least: float = 0.8, id_colum
 
 def drop_near_copies(docs: DataFrame, *, words: int = 5, least: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, one of each class of near copies: the one with the smallest id."""
-    placed, _ = numbered(docs, id_column, text_column)
-    classes = near_classes(placed.select(F.col("_place").alias("place"), text_or_empty(text_column).alias("text")), words=words, least=least)
-    dropped = stored(classes.where(F.col("place") != F.col("class")).select(F.col("place").alias("_place")))
-    return with_small(placed, dropped, "_place", "left_anti").select(*docs.columns)
+    place = unused(docs, "_place")
+    placed, _ = numbered(docs, id_column, text_column, place)
+    classes = near_classes(placed.select(F.col(place).alias("place"), text_or_empty(text_column).alias("text")), words=words, least=least)
+    dropped = stored(classes.where(F.col("place") != F.col("class")).select(F.col("place").alias(place)))
+    return with_small(placed, dropped, place, "left_anti").select(*docs.columns)
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

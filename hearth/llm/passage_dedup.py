@@ -27,7 +27,7 @@ def cover_scheme(length: int) -> Scheme:
     equal windows share an anchor at the same distance from their starts, whatever
     their places are, if the anchor's gram and the largest shift fit into a window.
     """
-    period = next(p for p in COVERS if 2 * p <= length + 7 or p == 1)
+    period = next(p for p in COVERS if p <= length and 2 * p <= length + 7)
     gram = length - period + 1
 
     def read(texts: list[str], seed: int) -> Block:

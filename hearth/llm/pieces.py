@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.common import read_table, slices, text_or_empty, with_fields
+from hearth.llm.common import read_table, slices, text_or_empty, unused, with_fields
 
 #: The mark that stands for a space in pieces.
 SPACE = "▁"
@@ -126,18 +126,18 @@ def encode_pieces(docs: DataFrame, model_file: str, *, text_column: str = "text"
     A null or empty text has an empty list. Rows are neither shuffled nor dropped.
     A column already named ``ids_column`` is replaced.
     """
-    others = [c for c in docs.columns if c not in {text_column, ids_column}]
+    others, own = [c for c in docs.columns if c not in {text_column, ids_column}], unused(docs, "_text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = coder_of(model_file)
         for batch in batches:
-            for part in slices(batch, "_text"):
-                encoded = [coder.encode(t) for t in part.column("_text").to_pylist()]
+            for part in slices(batch, own):
+                encoded = [coder.encode(t) for t in part.column(own).to_pylist()]
                 ends = np.cumsum([0, *(len(e) // 4 for e in encoded)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), ids], [*others, ids_column])
 
-    chosen = docs.select(*others, text_or_empty(text_column).alias("_text"))
+    chosen = docs.select(*others, text_or_empty(text_column).alias(own))
     schema = with_fields(docs.select(*others), f"`{ids_column}` array<int>")
     return chosen.mapInArrow(encode, schema)
 

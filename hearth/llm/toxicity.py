@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.common import read_table, slices, text_or_empty, with_fields
+from hearth.llm.common import read_table, slices, text_or_empty, unused, with_fields
 
 #: Labelled texts that the model is fitted on, at most, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
@@ -41,7 +41,7 @@ class Strengths(dict):
         self.cues = cues
 
     def __missing__(self, word: str) -> float:
-        value = max((self.cues.get(f, 0.0) for f in features(word)), default=0.0)
+        value = max(self.cues.get(f, 0.0) for f in features(word.lower()))
         if len(self) < REMEMBERED_WORDS:
             self[word] = value
         return value
@@ -182,13 +182,14 @@ def train_tagger(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id
     chosen = (labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
               .groupBy(F.col(id_column).alias("_id")).agg(F.max(F.col(label_column).cast("int")).alias("_toxic"))
               .orderBy(F.xxhash64("_id"), "_id").limit(most_rows))
-    sample = docs.join(F.broadcast(chosen), F.col(id_column) == F.col("_id")).select(text_or_empty(text_column).alias("text"), F.col("_toxic").alias("toxic"))
+    texts = docs.select(F.col(id_column).alias("_id"), text_or_empty(text_column).alias("text"))
+    sample = texts.join(F.broadcast(chosen), "_id").select("text", F.col("_toxic").alias("toxic"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: tuple[Counter, Counter] = (Counter(), Counter())
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                seen[toxic > 0].update({f for w in set(LETTERS.findall(text.lower())) for f in features(w)})
+                seen[toxic > 0].update({f for w in set(LETTERS.findall(text)) for f in features(w.lower())})
                 seen[toxic > 0][""] += 1
             names = list(seen[0].keys() | seen[1].keys())
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([c[f] for f in names], pa.int64()) for c in seen)], ["cue", "clean", "toxic"])
@@ -205,7 +206,7 @@ def train_tagger(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id
     def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strengths = Strengths(cues)
         for batch in batches:
-            rows = [(len(words := LETTERS.findall(t.lower())), *encode_chain(words, strengths)) for t in batch.column("text").to_pylist()]
+            rows = [(len(words := LETTERS.findall(t)), *encode_chain(words, strengths)) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1].tolist() for r in rows], pa.list_(pa.int64())),
                  pa.array([r[2].tolist() for r in rows], pa.list_(pa.float64())), batch.column("toxic")], ["n", "places", "strength", "toxic"])
@@ -229,7 +230,7 @@ def score_texts(docs: DataFrame, tagger: Tagger, *, text_column: str = "text") -
     shuffled; columns already so named are replaced.
     """
     model = docs.sparkSession.sparkContext.broadcast(tagger)  # bounded by MOST_CUES
-    others = [c for c in docs.columns if c not in {"toxicity", "toxic_spans"}]
+    others, own = [c for c in docs.columns if c not in {"toxicity", "toxic_spans"}], unused(docs, "_text")
 
     def spans(text: str, words: list[str], toxic: np.ndarray) -> list[dict]:
         found, at = [], set(toxic.tolist())
@@ -247,10 +248,10 @@ def score_texts(docs: DataFrame, tagger: Tagger, *, text_column: str = "text") -
         tagger = model.value
         strengths = Strengths(tagger.cues)
         for batch in batches:
-            for part in slices(batch, "_text"):
+            for part in slices(batch, own):
                 scores, offsets = [], []
-                for text in part.column("_text").to_pylist():
-                    words = LETTERS.findall(text.lower())
+                for text in part.column(own).to_pylist():
+                    words = LETTERS.findall(text)
                     places, strength = encode_chain(words, strengths)
                     chance, log_sum = marginals(tagger.chain, len(words), places, strength)
                     scores.append(1 / (1 + np.exp(-np.clip(tagger.scale * log_odds(log_sum) + tagger.shift, -30, 30))))
@@ -261,7 +262,7 @@ def score_texts(docs: DataFrame, tagger: Tagger, *, text_column: str = "text") -
                      pa.array(offsets, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))], [*others, "toxicity", "toxic_spans"])
 
     schema = with_fields(docs.select(*others), "toxicity double, toxic_spans array<struct<begin:bigint,end:bigint>>")
-    return docs.select(*others, text_or_empty(text_column).alias("_text")).mapInArrow(score, schema)
+    return docs.select(*others, text_or_empty(text_column).alias(own)).mapInArrow(score, schema)
 
 
 def held_out(id_column: str = "doc_id"):

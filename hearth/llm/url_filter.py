@@ -29,7 +29,7 @@ PAGE_RULES = (
 
 def host_and_path(url):
     """Host (after the first ``://``, A-Z lower-cased) and path (without query and fragment); both empty for null or no ``://``."""
-    rest = F.when(F.instr(url, "://") > 0, F.expr("substring(_url, instr(_url, '://') + 3)")).otherwise(F.lit(""))
+    rest = F.when(F.instr(url, "://") > 0, F.substr(url, F.instr(url, "://") + 3)).otherwise(F.lit(""))
     host = F.translate(F.regexp_extract(rest, r"^[^/?#]*", 0), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     path = F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
     return F.coalesce(host, F.lit("")), F.coalesce(path, F.lit(""))
@@ -98,8 +98,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, url_column: str = "url", d
         return pd.Series(np.split(hit, np.cumsum(counts)[:-1])) if counts else pd.Series([], dtype=object)
 
     kept = [c for c in pages.columns if c not in {"host", "path", "rule", "verdict"}]
-    host, path = host_and_path(F.col("_url"))
-    parts = pages.withColumn("_url", F.col(url_column)).withColumns({"host": host, "path": path}).select(*kept, "host", "path")
+    host, path = host_and_path(F.col(url_column))
+    parts = pages.select(*kept, host.alias("host"), path.alias("path"))
     urls = parts.select("host", "path").where(F.col("host") != "").distinct()
     labels = F.split("host", r"\.")
     hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
