@@ -15,9 +15,13 @@ from hearth.llm.common import numbered, read_table, slices, stored, text_or_empt
 from hearth.llm.components import components
 from hearth.llm.grams import gram_ids, refined
 
-#: Sketches per text, minima per sketch, and sketches that two texts share at least to be compared.
-#: At a similarity of 0.8 a sketch agrees with a chance of 0.64, and fewer than two of 12 agree in 1 of 9,000 pairs.
-SKETCHES, MINIMA, LEAST_SHARED = 12, 2, 2
+#: Sketches per text and minima per sketch. Two texts are compared if they agree in two sketches at most two apart, in a circle.
+#: At a similarity of 0.8 a sketch agrees with a chance of 0.64, so 1 in 500 such pairs is missed; at 0.9 it is 1 in a million.
+SKETCHES, MINIMA = 12, 2
+#: The first round looks at one in so many buckets: enough to join most copies, at a fraction of the comparisons.
+FIRST_SHARE = 4
+#: Leaders of each bucket in later rounds.
+LEADERS = 4
 TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -99,9 +103,13 @@ def aligned(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 
 def near_links(pairs: DataFrame, texts: DataFrame, words: int, least: float) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose texts are similar. Only texts that occur in a pair are shuffled."""
-    left = with_small(texts, pairs.select(F.col("a").alias("place"), "b"), "place", "inner").select(F.col("place").alias("a"), "b", F.col("text").alias("left_text"))
-    right = with_small(texts, stored(pairs.select(F.col("b").alias("place")).distinct()), "place", "inner").select(F.col("place").alias("b"), F.col("text").alias("right_text"))
+    """The classes (a, b) of those ``pairs`` (place, leader, class, leader_class) whose texts are similar.
+
+    Only texts that occur in a pair are shuffled.
+    """
+    left = with_small(texts, pairs, "place", "inner").withColumnRenamed("text", "left_text")
+    leaders = stored(pairs.select(F.col("leader").alias("place")).distinct())
+    right = with_small(texts, leaders, "place", "inner").select(F.col("place").alias("leader"), F.col("text").alias("right_text"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, ids = None, None
@@ -110,25 +118,39 @@ def near_links(pairs: DataFrame, texts: DataFrame, words: int, least: float) ->
                 own, counts = labelled_shingles(part.column("left_text").to_pylist(), words)
                 ends = np.cumsum(counts)
                 good = []
-                for i, (b, end, n) in enumerate(zip(part.column("b").to_pylist(), ends.tolist(), counts.tolist())):
-                    if b != last:
-                        last, ids = b, labelled_shingles([part.column("right_text")[i].as_py()], words)[0]
+                for i, (leader, end, n) in enumerate(zip(part.column("leader").to_pylist(), ends.tolist(), counts.tolist())):
+                    if leader != last:
+                        last, ids = leader, labelled_shingles([part.column("right_text")[i].as_py()], words)[0]
                     if aligned(own[end - n:end], ids, least) >= least:
                         good.append(i)
                 yield part.select(["a", "b"]).take(pa.array(good, pa.int64()))
 
-    return left.join(right, "b").select("a", "b", "left_text", "right_text").mapInArrow(verify, "a long, b long")
+    both = left.join(right, "leader").select(F.col("class").alias("a"), F.col("leader_class").alias("b"), "leader", "left_text", "right_text")
+    return both.mapInArrow(verify, "a long, b long")
+
+
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Buckets (key, place, n) of texts that agree in two sketches at most two apart, from ``nodes`` (place, n, keys).
+
+    Sketches that one text alone has are left out before they are paired.
+    """
+    single = stored(nodes.select("place", "n", F.posexplode("keys").alias("at", "key")))
+    common = single.join(single.groupBy("key").agg(F.count("*").alias("texts")).where(F.col("texts") > 1), "key", "left_semi")
+    kept = common.groupBy("place", "n").agg(F.map_from_entries(F.collect_list(F.struct("at", "key"))).alias("keys"))  # SKETCHES values at most
+    at = [F.try_element_at("keys", F.lit(i)) for i in range(SKETCHES)]
+    paired = [(at[i], at[(i + apart) % SKETCHES]) for apart in (1, 2) for i in range(SKETCHES)]
+    paired = F.array_compact(F.array(*[F.when(x.isNotNull() & y.isNotNull(), F.xxhash64(x, y)) for x, y in paired]))
+    return kept.select(F.explode(paired).alias("key"), "place", "n")
 
 
 def near_classes(texts: DataFrame, *, words: int = 5, least: float = 0.8) -> DataFrame:
     """For ``texts`` (place, text): (place, class), the class being the smallest place linked to it.
 
-    Texts with equal words are joined first. Then texts that share a sketch are
-    compared with one leader of that sketch, at first the smallest place. Where a
-    sketch still has texts outside the leader's class, other leaders follow, drawn
-    anew each round, until a round links nothing. Every text with a sketch in common
-    is thus compared at least once with each sketch's leader, and no group is
-    ever expanded into all pairs or gathered in one task.
+    Texts with equal words are joined first. Then texts that agree in two sketches
+    are compared with a few leaders of that bucket. In the first round leaders are the
+    smallest places and each text meets the one it shares most buckets with. Where a bucket holds texts outside the leader's class, other
+    leaders follow, drawn anew each round, until a round over all such buckets links
+    nothing. No group is ever expanded into all pairs or gathered in one task.
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,31 +167,35 @@ def near_classes(texts: DataFrame, *, words: int = 5, least: float = 0.8) -> Dat
                 ).filter(pa.array(counts > 0))
 
     sketched = stored(texts.mapInArrow(sketch, "place long, n long, c1 long, c2 long, keys array<long>"))
-    same = sketched.groupBy("n", "c1", "c2").agg(F.min("place").alias("first"))
-    members = stored(sketched.join(same, ["n", "c1", "c2"]).select("place", "first", "n", "keys"))
-    nodes = members.where(F.col("place") == F.col("first")).select("place", "n", "keys")
-    bands = stored(nodes.select("place", F.explode("keys").alias("key")))
-    bands = stored(bands.join(bands.groupBy("key").agg(F.count("*").alias("texts")).where(F.col("texts") > 1), "key", "left_semi"))
-    links, classes, turn = None, nodes.select("place", F.col("place").alias("class")).limit(0), 0
+    same = sketched.groupBy("n", "c1", "c2").agg(F.min(F.struct("place", "keys")).alias("one"))
+    same = stored(same.select("n", "c1", "c2", F.col("one.place").alias("first"), F.col("one.keys").alias("keys")))
+    buckets = stored(shared_buckets(same.select(F.col("first").alias("place"), "n", "keys")).withColumn("class", F.col("place")))
+    merged, turn = [], 0
     while True:
-        known = nodes.join(classes, "place", "left").select("place", "n", "keys", F.coalesce("class", "place").alias("class"))
-        order = F.col("place") if turn == 0 else F.xxhash64("place", F.lit(turn))
-        own = stored(known.withColumn("order", order))
-        leaders = bands.withColumn("order", order).groupBy("key").agg(F.min("order").alias("order"))
-        met = bands.join(leaders, "key").select("place", "order").distinct()
-        b = own.select("order", F.col("place").alias("b"), F.col("n").alias("b_n"), F.col("keys").alias("b_keys"), F.col("class").alias("b_class"))
-        shared = F.size(F.array_intersect("keys", "b_keys"))
-        pairs = stored(met.join(b, "order").join(own.drop("order"), "place").where(
-            (F.col("class") != F.col("b_class")) & (F.least("n", "b_n") >= F.lit(least) * F.greatest("n", "b_n")) & (shared >= LEAST_SHARED)
-        ).select(F.col("place").alias("a"), "b"))
-        new = stored(near_links(pairs, texts, words, least))
-        if new.isEmpty():
+        open_ones = buckets if turn else buckets.where(F.pmod("key", F.lit(FIRST_SHARE)) == 0)
+        orders = [F.xxhash64("place", F.lit(turn), F.lit(i)) for i in range(LEADERS)] if turn else [F.col("place")]
+        first = [F.min(F.struct(o.alias("order"), F.col("place").alias("leader"), F.col("n").alias("leader_n"), F.col("class").alias("leader_class"))) for o in orders]
+        leaders = open_ones.groupBy("key").agg(F.array(*first).alias("l")).select("key", F.inline("l")).drop("order").distinct()
+        met = open_ones.join(leaders, "key").where(
+            (F.col("class") != F.col("leader_class")) & (F.least("n", "leader_n") >= F.lit(least) * F.greatest("n", "leader_n")))
+        pairs = met.groupBy("place", "leader", "class", "leader_class").agg(F.count("*").alias("shared"))
+        if not turn:
+            pairs = pairs.groupBy("place", "class").agg(F.max(F.struct("shared", -F.col("leader"), "leader", "leader_class")).alias("best")).select("place", "class", "best.leader", "best.leader_class")
+        links = stored(near_links(stored(pairs.select("place", "leader", "class", "leader_class")), texts, words, least))
+        if not links.isEmpty():
+            merged.append(components(links))
+            moved = with_small(buckets, merged[-1].withColumnRenamed("node", "class"), "class", "left")
+            buckets = moved.select("key", "place", "n", F.coalesce("component", "class").alias("class"))
+            split = buckets.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where(F.col("low") < F.col("high"))
+            buckets = stored(buckets.join(split.select("key"), "key", "left_semi"))
+        elif turn:
             break
-        links = new if links is None else links.unionByName(new)
-        classes = components(links).select(F.col("node").alias("place"), F.col("component").alias("class"))
         turn += 1
-    found = members.select("place", "first").join(classes.select(F.col("place").alias("first"), "class"), "first", "left")
-    return found.select("place", F.coalesce("class", "first").alias("class"))
+    heads = same.select("n", "c1", "c2", F.col("first").alias("class"))
+    for moves in merged:
+        heads = with_small(heads, moves.withColumnRenamed("node", "class"), "class", "left")
+        heads = heads.select("n", "c1", "c2", F.coalesce("component", "class").alias("class"))
+    return sketched.select("place", "n", "c1", "c2").join(heads, ["n", "c1", "c2"]).select("place", "class")
 
 
 def near_copies(docs: DataFrame, *, words: int = 5, least: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

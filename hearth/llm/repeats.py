@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from hearth.llm.common import slices, stored, with_small
 
 #: Text bytes for each part of an exchange, and entries that a task gathers before it sends them.
-PART_BYTES, SENT_ENTRIES = 1 << 20, 1_000_000
+PART_BYTES, SENT_ENTRIES = 4 << 20, 1_000_000
 #: For ``judged``: leave no group open, whatever it holds.
 NEVER_OPEN = 1 << 62
 #: What is known of an entry: nothing yet, all its windows repeat, or its windows must be compared.
