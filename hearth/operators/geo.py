@@ -23,6 +23,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
+from hearth.runtime import ensure_checkpoint_dir
 from pyspark.sql import types as T
 
 from hearth.functions.columns import crs_point, point_from_text
@@ -163,26 +165,16 @@ def boundary_cells(
     ).where(F.size("_edges") > 0)
 
 
-_INDEX_CACHE: dict = {}
-
-
 def cell_index(boundaries: DataFrame, cell_size: float, geometry: str, keep: list[str]) -> tuple[DataFrame, int]:
     """The cell table of ``boundaries`` with its estimated size in bytes.
 
-    Built once per session and boundary plan: the table is cached on the
-    executors and its size measured by one small job, then reused by every
-    join over the same boundaries.
+    Built from the boundaries as they are now and kept in the shared checkpoint
+    folder, so measuring and joining it read the geometry once. Nothing is
+    remembered between calls: a replaced boundary file is seen by the next join.
     """
-    spark = boundaries.sparkSession
-    key = (spark.sparkContext.applicationId, boundaries.semanticHash(), float(cell_size), geometry, tuple(keep))
-    hit = _INDEX_CACHE.get(key)
-    if hit is None:
-        cells = boundary_cells(boundaries, cell_size, geometry, keep).withColumn("_hit", F.lit(True))
-        if not boundaries.isStreaming:
-            cells = cells.cache()
-        hit = (cells, _estimated_bytes(cells))
-        _INDEX_CACHE[key] = hit
-    return hit
+    ensure_checkpoint_dir(boundaries.sparkSession)
+    cells = boundary_cells(boundaries, cell_size, geometry, keep).withColumn("_hit", F.lit(True)).checkpoint()
+    return cells, _estimated_bytes(cells)
 
 
 def _estimated_bytes(cells: DataFrame) -> int:

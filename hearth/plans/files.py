@@ -12,10 +12,13 @@ from hearth.sources.tables import read_listings, table_path
 
 
 def csv_sink(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    """Write the listings as a CSV folder (replacing earlier output) and read it back typed."""
+    """Write the listings as a CSV folder (replacing earlier output) and read it back typed.
+
+    Every text comes back as written, also ``NaN``, ``None`` and the empty text.
+    """
     target = path or job_dir(spark, "csv_sink")
     write_csv(read_listings(spark, table_path(base, "listings"), ordered=False).select(*LISTING_COLUMNS), target)
-    return read_csv_typed(spark, target).select(*LISTING_COLUMNS)
+    return read_csv_typed(spark, target, missing=()).select(*LISTING_COLUMNS)
 
 
 def geometry_export(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:

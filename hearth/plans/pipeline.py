@@ -39,9 +39,17 @@ def enrich(listings: DataFrame, municipalities: DataFrame, density: DataFrame) -
     """
     pts = listings.withColumn("point", crs_point(point_from_text("Longitude", "Latitude")))
     keep = [c for c in MUNICIPALITY_COLUMNS if c in municipalities.columns]
+    ordered = ORDER_COL in listings.columns
+    if ordered:  # a listing's rows follow the boundary file, then the density sheet
+        municipalities = municipalities.withColumn("_feature", F.monotonically_increasing_id())
+        density = density.withColumn("_sheet_row", F.monotonically_increasing_id())
+        keep = [*keep, "_feature"]
     placed = within_join(pts, municipalities, point="point", keep=keep)
     placed = placed.withColumn("cd_munty_refnis", fill_sentinel(F.col("cd_munty_refnis"))).drop("_matched")
-    return lookup_join(placed, density, "cd_munty_refnis", "Refnis")
+    out = lookup_join(placed, density, "cd_munty_refnis", "Refnis")
+    if not ordered:
+        return out
+    return out.withColumn(ORDER_COL, F.struct(F.col(ORDER_COL).alias("listing"), "_feature", "_sheet_row")).drop("_feature", "_sheet_row")
 
 
 def with_wkt(df: DataFrame, point: str = "point", name: str = "geometry") -> DataFrame:
@@ -131,11 +139,13 @@ def _inputs(spark: SparkSession, base: str):
 def enrich_listings(spark: SparkSession, base: str, export_dir: str | None = None) -> DataFrame:
     """Enriched listings. The table is also written as CSV with the point as
     WKT text, to ``export_dir`` or a fresh folder in the shared work folder."""
-    from hearth.runtime import job_dir
+    from hearth.runtime import ensure_checkpoint_dir, job_dir
     from hearth.sources.csv import write_csv
 
     listings, munis, density = _inputs(spark, base)
     out = public(enrich(listings, munis, density)).select(*LISTING_COLUMNS, *ENRICHED_EXTRA)
+    ensure_checkpoint_dir(spark)
+    out = out.checkpoint()  # feeds the export and the result
     write_csv(with_wkt(out, "point", "geometry"), export_dir or job_dir(spark, "enriched_csv"))
     return out
 
@@ -183,8 +193,8 @@ def _screened(spark: SparkSession, base: str) -> DataFrame:
 def normal_price_listings(spark: SparkSession, base: str) -> DataFrame:
     """Residential sales whose price per m² is within their municipality and
     subtype group's IQR fences (no deduplication; repeats count)."""
-    rows = _screened(spark, base)
-    kept = iqr_filter(rows, "PricePerLivingSquareMeter", ["Refnis", "PropertySubType"])
+    rows = _screened(spark, base).select("ID", "Refnis", "PropertySubType", "PricePerLivingSquareMeter")
+    kept = iqr_filter(rows, "PricePerLivingSquareMeter", ["Refnis", "PropertySubType"], materialize=True)
     return kept.select("ID", "Refnis", "PropertySubType", "PricePerLivingSquareMeter")
 
 
@@ -192,8 +202,8 @@ def outlier_report(spark: SparkSession, base: str) -> DataFrame:
     """Residential sales outside their group's IQR fences, with the fences."""
     from hearth.operators.quantiles import iqr_outliers
 
-    rows = _screened(spark, base)
-    out = iqr_outliers(rows, "PricePerLivingSquareMeter", ["Refnis", "PropertySubType"])
+    rows = _screened(spark, base).select("ID", "Refnis", "PropertySubType", "PricePerLivingSquareMeter")
+    out = iqr_outliers(rows, "PricePerLivingSquareMeter", ["Refnis", "PropertySubType"], materialize=True)
     return out.select("ID", "Refnis", "PropertySubType", "PricePerLivingSquareMeter", "lower", "upper")
 
 

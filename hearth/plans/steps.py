@@ -35,20 +35,20 @@ def make_points(spark: SparkSession, base: str) -> DataFrame:
     return _listings(spark, base).select("ID", p["x"].alias("x"), p["y"].alias("y"))
 
 
-def cast_double(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+def cast_double(spark: SparkSession, base: str, strict: bool = True) -> DataFrame:
     """Price, areas and energy use as doubles, missing as NULL."""
     df = _listings(spark, base)
     return C.cast_double(df, DOUBLE_COLUMNS, strict).select("ID", *DOUBLE_COLUMNS)
 
 
-def cast_rounded_long(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+def cast_rounded_long(spark: SparkSession, base: str, strict: bool = True) -> DataFrame:
     """Ids, postal code, counts, year and flags rounded half to even to bigint."""
     df = _listings(spark, base)
     return C.cast_rounded_long(df, ROUNDED_LONG_COLUMNS, strict).select(*ROUNDED_LONG_COLUMNS)
 
 
-def null_future_year(spark: SparkSession, base: str, as_of_year: int | None = 2024) -> DataFrame:
-    """Construction year as bigint, blanked when more than ten years after ``as_of_year``."""
+def null_future_year(spark: SparkSession, base: str, as_of_year: int | None = None) -> DataFrame:
+    """Construction year as bigint, blanked when more than ten years after ``as_of_year`` (default: this year)."""
     return C.null_future_year(_listings(spark, base), "ConstructionYear", as_of_year).select("ID", "ConstructionYear")
 
 
@@ -89,7 +89,7 @@ def epc_prefix(spark: SparkSession, base: str) -> DataFrame:
     return _listings(spark, base).select("ID", prefix_before("EPCScore").alias("EPCScore"))
 
 
-def parse_iso_dates(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+def parse_iso_dates(spark: SparkSession, base: str, strict: bool = True) -> DataFrame:
     """The three listing dates as calendar dates, the day as written."""
     return C.parse_dates(_listings(spark, base), DATE_COLUMNS, strict).select("ID", *DATE_COLUMNS)
 
@@ -99,12 +99,12 @@ def total_area(spark: SparkSession, base: str) -> DataFrame:
     return _listings(spark, base).select("ID", C.total_area_expr().alias("TotalArea"))
 
 
-def price_per_living_sqm(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+def price_per_living_sqm(spark: SparkSession, base: str, strict: bool = True) -> DataFrame:
     """Price per m² of living area, rounded half to even."""
     return C.add_price_per_living_sqm(_listings(spark, base), strict).select("ID", "PricePerLivingSquareMeter")
 
 
-def price_per_total_sqm(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+def price_per_total_sqm(spark: SparkSession, base: str, strict: bool = True) -> DataFrame:
     """Price per m² of total area, rounded half to even."""
     return C.add_price_per_total_sqm(_listings(spark, base), strict).select("ID", "PricePerTotalSquareMeter")
 
@@ -159,7 +159,7 @@ def dedup_by_content(spark: SparkSession, base: str) -> DataFrame:
     return _full(D.dedup_by_content(df))
 
 
-def cast_join_keys(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+def cast_join_keys(spark: SparkSession, base: str, strict: bool = True) -> DataFrame:
     """Boundary codes with their integer form for the density join."""
     m = read_municipalities(spark, table_path(base, "municipalities"))
     return add_code(m, "cd_munty_refnis", "code", strict).select("cd_munty_refnis", "code")

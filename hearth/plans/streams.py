@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearth.runtime import job_dir
+from hearth.runtime import is_folder, job_dir
 from hearth.sources.tables import read_listings, read_municipalities, read_pop_density, table_path
 from hearth.streaming import jobs as S
 
@@ -17,7 +17,8 @@ UPDATES = "listing_updates.parquet"
 
 
 def _stream(spark: SparkSession, base: str) -> DataFrame:
-    return S.update_stream(spark, base, UPDATES)
+    table = table_path(base, "listing_updates")
+    return S.update_stream(spark, table) if is_folder(spark, table) else S.update_stream(spark, base, UPDATES)
 
 
 def stream_dedup_updates(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:

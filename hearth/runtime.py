@@ -41,6 +41,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (possibly remote) file system."""
     fs, p = _fs(spark, path)
@@ -60,17 +66,11 @@ def committed(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder}/_SUCCESS")
 
 
-_ROW_COUNTS: dict = {}
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Broadcast ``df`` when it has at most ``max_rows`` rows.
 
     Meant for dimension tables (boundaries, lookup sheets): the count is one
-    cheap job over the small side, remembered per session and plan. Larger
-    tables are returned unhinted so the join shuffles both sides instead.
+    cheap job over the small side. Larger tables are returned unhinted so the
+    join shuffles both sides instead.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
-    if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = df.count()
-    return F.broadcast(df) if _ROW_COUNTS[key] <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

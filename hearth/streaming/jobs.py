@@ -189,10 +189,11 @@ def _merge_into(table_dir: str, key: str):
         if path_exists(spark, f"{target}/_SUCCESS"):
             return
         current = _latest_small_table(spark, table_dir, batch_id)
-        merged = batch
+        merged = batch = batch.persist()  # used twice below; its stateful stages run once
         if current is not None:
             merged = spark.read.parquet(current).join(batch.select(key), key, "left_anti").unionByName(batch)
-        merged.coalesce(1).write.mode("overwrite").parquet(target)
+        merged.repartition(1).write.mode("overwrite").parquet(target)
+        batch.unpersist()
 
     return apply
 
@@ -205,17 +206,18 @@ def window_counts_to_tables(stream: DataFrame, work: str, lateness: str = DEFAUL
     and distinct (window, ID) pairs counted per window. Each writes a
     versioned table under ``work`` with its own checkpoint.
     """
-    hour = F.window("ScrapedAt", "1 hour").start.alias("window_start")
+    hour = F.window("ScrapedAt", "1 hour").alias("hour")  # grouped as a whole: its start alone would lose the watermark
+    start = F.col("hour.start").alias("window_start")
     rows = (
         stream.withWatermark("ScrapedAt", lateness).dropDuplicates(UPDATE_COLUMNS)
-        .groupBy(hour).agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy(hour).agg(F.count(F.lit(1)).alias("rows")).select(start, "rows")
     )
     _run(rows.writeStream.outputMode("update").foreachBatch(_merge_into(f"{work}/rows", "window_start")),
          f"{work}/checkpoint-rows")
     ids = (
-        stream.withWatermark("ScrapedAt", lateness).withColumn("window_start", F.window("ScrapedAt", "1 hour").start)
-        .dropDuplicatesWithinWatermark(["window_start", "ID"])
-        .groupBy("window_start").agg(F.count(F.lit(1)).alias("listings"))
+        stream.withWatermark("ScrapedAt", lateness).select(hour, "ID")
+        .dropDuplicatesWithinWatermark(["hour", "ID"])
+        .groupBy("hour").agg(F.count(F.lit(1)).alias("listings")).select(start, "listings")
     )
     _run(ids.writeStream.outputMode("update").foreachBatch(_merge_into(f"{work}/listings", "window_start")),
          f"{work}/checkpoint-listings")

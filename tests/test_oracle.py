@@ -39,9 +39,17 @@ CASES = [
 ]
 
 
+#: The tables hold values that a strict run refuses, and years judged from 2024 on.
+OPTIONS = {
+    **dict.fromkeys([steps.cast_double, steps.cast_rounded_long, steps.parse_iso_dates, steps.price_per_living_sqm,
+                     steps.price_per_total_sqm, steps.cast_join_keys], {"strict": False}),
+    steps.null_future_year: {"as_of_year": 2024},
+}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_expected_sql(spark, data_dir, folder, job, sql):
     base = f"{data_dir}/{folder}"
-    got = [tuple(r) for r in job(spark, base).collect()]
+    got = [tuple(r) for r in job(spark, base, **OPTIONS.get(job, {})).collect()]
     assert_same(got, duck(base, sql), f"{job.__name__} on {folder}")
