@@ -215,9 +215,9 @@ def window_counts_to_tables(stream: DataFrame, work: str, lateness: str = DEFAUL
     _run(rows.writeStream.outputMode("update").foreachBatch(_merge_into(f"{work}/rows", "window_start")),
          f"{work}/checkpoint-rows")
     ids = (
-        stream.withWatermark("ScrapedAt", lateness).select(hour, "ID")
-        .dropDuplicatesWithinWatermark(["hour", "ID"])
-        .groupBy("hour").agg(F.count(F.lit(1)).alias("listings")).select(start, "listings")
+        stream.withWatermark("ScrapedAt", lateness).withColumn("hour_start", F.window("ScrapedAt", "1 hour").start)
+        .dropDuplicatesWithinWatermark(["hour_start", "ID"])
+        .groupBy(hour).agg(F.count(F.lit(1)).alias("listings")).select(start, "listings")
     )
     _run(ids.writeStream.outputMode("update").foreachBatch(_merge_into(f"{work}/listings", "window_start")),
          f"{work}/checkpoint-listings")
