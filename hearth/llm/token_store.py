@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearth.llm.common import read_table, slices, text_or_empty
+from hearth.llm.common import read_table, slices, stored, text_or_empty
 from hearth.runtime import job_dir
 
 #: Words whose ids a worker remembers before it starts anew; bounds its memory.
@@ -116,6 +116,13 @@ def token_summary(spark: SparkSession, path: str, id_column: str = "doc_id") ->
     files = files.select("shard", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
     rows = spark.read.parquet(path).select("shard", F.col(id_column).alias("id"), "ids").mapInArrow(
         sums, "shard int, id long, n_tokens long, ids_crc32 long")
+    by_column = "spark.sql.parquet.enableNestedColumnVectorizedReader"
+    before_now = spark.conf.get(by_column)
+    spark.conf.set(by_column, "false")  # else a task holds the lists of thousands of texts at once
+    try:
+        rows = stored(rows)
+    finally:
+        spark.conf.set(by_column, before_now)
     inside = Window.partitionBy("shard").orderBy(F.col("id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("inside", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
     return rows.join(files, "shard").select(
