@@ -15,7 +15,7 @@ from hearth.llm.common import read_table, slices, text_or_empty, unused, with_fi
 
 #: The mark that stands for a space in pieces.
 SPACE = "▁"
-#: Chunks whose ids a worker remembers before it starts anew; bounds its memory.
+#: After so many new chunks a worker forgets those it has not met since the last time; bounds its memory to twice as many.
 REMEMBERED_CHUNKS = 400_000
 #: How much less than the worst piece a character costs that only bytes can express.
 BYTES_PENALTY = 10.0
@@ -60,6 +60,7 @@ class PieceCoder:
         breaks = "" if any("\n" in p for p in listed) else "\n"
         self.chunks = re.compile(f"{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+|\n")
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def segment(self, chunk: str) -> list[int]:
         """Piece ids of one chunk. The automaton reports every piece ending at a position; each relaxes the best score there."""
@@ -91,7 +92,9 @@ class PieceCoder:
         """Piece ids as little-endian 32-bit integers; an empty text has none."""
         if not text:
             return b""
-        known, out = self.known, []
+        if len(self.known) >= REMEMBERED_CHUNKS:
+            self.known, self.before = {}, self.known
+        known, before, out = self.known, self.before, []
         literal = b"".join(np.array([self.byte_ids[b]], "<i4").tobytes() for b in SPACE.encode())
         for k, part in enumerate((" " + text).split(SPACE)):
             if k:
@@ -99,9 +102,7 @@ class PieceCoder:
             for chunk in self.chunks.findall(part.replace(" ", SPACE)):
                 ids = known.get(chunk)
                 if ids is None:
-                    if len(known) >= REMEMBERED_CHUNKS:
-                        known.clear()
-                    ids = known[chunk] = np.array(self.segment(chunk), "<i4").tobytes()
+                    ids = known[chunk] = before.get(chunk) or np.array(self.segment(chunk), "<i4").tobytes()
                 out.append(ids)
         return b"".join(out)
 

@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from hearth.llm.common import read_table, slices, stored, text_or_empty
 from hearth.runtime import job_dir
 
-#: Words whose ids a worker remembers before it starts anew; bounds its memory.
-REMEMBERED_WORDS = 600_000
+#: After so many new words a worker forgets those it has not met since the last time; bounds its memory to twice as many.
+REMEMBERED_WORDS = 450_000
 
 
 class WordIds:
@@ -33,18 +34,21 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
         self.odd = re.compile("[\x1c-\x1f]")
 
     def ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
+            self.known, self.before = {}, self.known
         split = [None if self.odd.search(t) else t.split() for t in texts]
-        new = list({w for words in split if words for w in words if w not in self.known})
+        unmet = set().union(*filter(None, split)).difference(self.known)
+        self.known.update((w, self.before[w]) for w in unmet.intersection(self.before))
+        new = list(unmet.difference(self.before))
         self.known.update(zip(new, self.ids(new)))
         known = self.known.__getitem__
         return [self.ids([t])[0] if words is None else b"".join(map(known, words)) for t, words in zip(texts, split)]

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from hearth.llm import pieces, token_store
 from hearth.llm.pieces import PieceCoder, decode_pieces, encode_pieces
 from hearth.llm.token_store import WordIds, token_summary, write_tokens
 from tests.llm.corpus import SCHEMA, by_id, documents, texts_with_repeats, with_clashing_columns
@@ -33,6 +34,15 @@ def test_ids_of_words_are_those_of_the_whole_text():
     assert words.encode(texts) == whole
 
 
+def test_forgotten_words_get_the_same_ids(monkeypatch, coder):
+    monkeypatch.setattr(token_store, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(pieces, "REMEMBERED_CHUNKS", 50)
+    texts = [t or "" for t in texts_with_repeats(9, 60)]
+    short, long = WordIds(WORD_MODEL), WordIds(WORD_MODEL)
+    assert [i for t in texts for i in short.encode([t])] == long.encode(texts)
+    assert all(coder.decode(np.frombuffer(coder.encode(t), "<i4").tolist()) == t for t in texts)
+
+
 def test_stored_tokens(spark, scratch):
     from tokenizers import Tokenizer
 
