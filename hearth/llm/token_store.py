@@ -47,9 +47,9 @@ class WordIds:
             self.known, self.before = {}, self.known
         split = [None if self.odd.search(t) else t.split() for t in texts]
         unmet = set().union(*filter(None, split)).difference(self.known)
-        self.known.update((w, self.before[w]) for w in unmet.intersection(self.before))
-        new = list(unmet.difference(self.before))
-        self.known.update(zip(new, self.ids(new)))
+        new = unmet.difference(self.before)
+        self.known.update((w, self.before[w]) for w in unmet.difference(new))
+        self.known.update(zip(new, self.ids(list(new))))
         known = self.known.__getitem__
         return [self.ids([t])[0] if words is None else b"".join(map(known, words)) for t, words in zip(texts, split)]
 
