@@ -22,6 +22,10 @@ SKETCHES, MINIMA = 12, 2
 FIRST_SHARE = 4
 #: Leaders of each bucket in later rounds.
 LEADERS = 4
+#: Texts of a bucket are compared in blocks of about this many.
+BLOCK = 1000
+#: Bits of the largest parity print. Longer texts are told apart less well by theirs, so more of them are aligned.
+MOST_BITS = 1 << 16
 TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -129,6 +133,79 @@ def near_links(pairs: DataFrame, texts: DataFrame, words: int, least: float) ->
     return both.mapInArrow(verify, "a long, b long")
 
 
+def parity_print(ids: np.ndarray) -> bytes:
+    """For each bin of ids, whether it holds an odd number of them; at least four bins per id, up to ``MOST_BITS``."""
+    bits = min(MOST_BITS, max(64, 1 << (4 * len(ids) - 1).bit_length()))
+    return np.packbits(np.bincount((ids % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def maybe_similar(n: np.ndarray, prints: list[bytes], least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each text, sorted by size ``n``, the later ones that may have a similarity of ``least`` or more.
+
+    Shingles that two texts share cancel out, so their prints differ in no more bins
+    than there are shingles in only one of them. No similar pair is left out.
+    """
+    rows = [np.frombuffer(p, np.uint64) for p in prints]
+    sizes, ends = np.array([len(r) for r in rows]), np.searchsorted(least * n, n, "right")
+    for size in np.unique(sizes).tolist():
+        first, last = np.searchsorted(sizes, size), np.searchsorted(sizes, size, "right")
+        folded = np.stack([np.bitwise_xor.reduce(r.reshape(-1, size), axis=0) for r in rows[first:ends[last - 1]]])
+        for i in range(first, last):
+            differ = np.bitwise_count(folded[i + 1 - first:ends[i] - first] ^ folded[i - first]).sum(axis=1, dtype=np.int64)
+            yield i, i + 1 + np.flatnonzero(differ <= (n[i] + n[i + 1:ends[i]]) * (1 - least) / (1 + least) + 1e-6)
+
+
+def runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows with the same number in ``column``, whole even where they cross batches."""
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        edges = [0, *(np.flatnonzero(np.diff(rows.column(column).to_numpy())) + 1).tolist()]
+        for a, b in zip(edges, edges[1:]):
+            yield rows.slice(a, b - a)
+        held = rows.slice(edges[-1])
+    if held is not None and held.num_rows:
+        yield held
+
+
+def remaining_pairs(buckets: DataFrame, texts: DataFrame, words: int, least: float) -> DataFrame:
+    """All pairs (place, leader, class, leader_class) in ``buckets`` that are in different classes and may be similar.
+
+    Buckets with the same texts count once. Every two blocks of a bucket meet in a
+    cell of their own, so a crowded bucket is spread over many tasks.
+    """
+    members = buckets.groupBy("key").agg(
+        F.count("*").alias("texts"), F.bit_xor(F.xxhash64("place")).alias("members"), F.min("class").alias("low"), F.max("class").alias("high"))
+    once = members.where(F.col("low") < F.col("high")).groupBy("texts", "members").agg(F.min("key").alias("key"))
+    blocks = F.ceil(F.col("texts") / F.lit(BLOCK)).cast("long")
+    rows = stored(buckets.join(once.select("key", blocks.alias("blocks")), "key").withColumn("block", F.pmod(F.xxhash64("place"), "blocks")))
+    cells = rows.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")).select(
+        F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "place", "n", "class", "block", (F.col("block") != F.col("other")).alias("mixed"))
+
+    def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                ids, counts = labelled_shingles(part.column("text").to_pylist(), words)
+                found = [parity_print(own) for own in np.split(ids, np.cumsum(counts)[:-1])]
+                yield pa.RecordBatch.from_arrays([part.column("place"), pa.array(found, pa.binary())], ["place", "print"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in runs(batches, "cell"):
+            place, n, own, block = (cell.column(c).to_numpy() for c in ("place", "n", "class", "block"))
+            mixed, left, right = cell.column("mixed")[0].as_py(), [], []
+            for i, near in maybe_similar(n, cell.column("print").to_pylist(), least):
+                near = near[(own[near] != own[i]) & ((block[near] != block[i]) | (not mixed))]
+                left.append(np.full(len(near), i))
+                right.append(near)
+            i, k = np.concatenate(left), np.concatenate(right)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (place[i], place[k], own[i], own[k])], ["place", "leader", "class", "leader_class"])
+
+    crowded = with_small(texts, stored(rows.select("place").distinct()), "place", "inner").select("place", "text")
+    printed = with_small(cells, stored(crowded.mapInArrow(prints, "place long, print binary")), "place", "inner")
+    found = printed.repartition("cell").sortWithinPartitions("cell", "n", "place").mapInArrow(compare, "place long, leader long, class long, leader_class long")
+    return found.distinct()
+
+
 def shared_buckets(nodes: DataFrame) -> DataFrame:
     """Buckets (key, place, n) of texts that agree in two sketches at most two apart, from ``nodes`` (place, n, keys).
 
@@ -148,9 +225,11 @@ def near_classes(texts: DataFrame, *, words: int = 5, least: float = 0.8) -> Dat
 
     Texts with equal words are joined first. Then texts that agree in two sketches
     are compared with a few leaders of that bucket. In the first round leaders are the
-    smallest places and each text meets the one it shares most buckets with. Where a bucket holds texts outside the leader's class, other
-    leaders follow, drawn anew each round, until a round over all such buckets links
-    nothing. No group is ever expanded into all pairs or gathered in one task.
+    smallest places and each text meets the one it shares most buckets with. Where a
+    bucket holds texts outside the leader's class, other leaders follow, drawn anew
+    each round, until a round over all such buckets links nothing. By then large
+    groups of copies are one class each, and all pairs of texts that still share a
+    bucket but no class are compared by their parity prints, then aligned.
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,6 +270,9 @@ def near_classes(texts: DataFrame, *, words: int = 5, least: float = 0.8) -> Dat
         elif turn:
             break
         turn += 1
+    links = stored(near_links(stored(remaining_pairs(buckets, texts, words, least)), texts, words, least))
+    if not links.isEmpty():
+        merged.append(components(links))
     heads = same.select("n", "c1", "c2", F.col("first").alias("class"))
     for moves in merged:
         heads = with_small(heads, moves.withColumnRenamed("node", "class"), "class", "left")
