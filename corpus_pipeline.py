@@ -36,8 +36,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """A document taken several times appears in as many rows; ``n_chars`` follows the one text per source that is cut."""
-    return mixing.mixed_rows(docs, mixing.mix(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    """A document taken several times appears in as many rows, each with its whole text."""
+    return mixing.mixed_rows(docs, mixing.mix(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

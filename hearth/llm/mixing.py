@@ -122,18 +122,19 @@ def mix(docs: DataFrame, *, weights: tuple[float, ...] = (5.0, 2.0, 1.0), most_r
                          whole.alias("copies"), cut.alias("cut"), (whole * F.col("size") + cut).alias("taken"))
 
 
-def mixed_rows(docs: DataFrame, plan: DataFrame, *, id_column: str = "doc_id", source_column: str = "source",
-               text_column: str = "text") -> DataFrame:
-    """The rows of the mix, with the columns of ``docs``: each document once per copy, a partial copy holds its first words, joined by one space."""
-    own_id, own_source, copies, cut, words = (unused(docs, c) for c in ("_id", "_source", "_copies", "_cut", "_words"))
+def mixed_rows(docs: DataFrame, plan: DataFrame, *, seed: int = 7, id_column: str = "doc_id", source_column: str = "source") -> DataFrame:
+    """The rows of the mix, with the columns of ``docs``: each document once per copy, always with its whole text.
+
+    A partial copy becomes a whole one or none by a draw whose chance is the part
+    that the plan takes, so each source's expected words are those of the plan.
+    """
+    own_id, own_source, copies, copy = (unused(docs, c) for c in ("_id", "_source", "_copies", "_copy"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.lit("last copy"), id_column, source_column), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    last = F.when(draw * F.col("size") < F.col("cut"), 1).otherwise(0)
     counts = plan.where(F.col("taken") > 0).select(
-        F.col(id_column).alias(own_id), F.col(source_column).alias(own_source), F.col("copies").alias(copies), F.col("cut").alias(cut))
+        F.col(id_column).alias(own_id), F.col(source_column).alias(own_source), (F.col("copies") + last).cast("int").alias(copies)).where(F.col(copies) > 0)
     joined = with_small(docs, stored(counts), F.col(id_column).eqNullSafe(F.col(own_id)) & F.col(source_column).eqNullSafe(F.col(own_source)), "inner")
-    whole = F.array_repeat(F.lit(-1).cast("long"), F.col(copies).cast("int"))
-    cuts = F.when(F.col(cut) > 0, F.concat(whole, F.array(cut))).otherwise(whole)
-    first_words = F.array_join(F.slice(F.regexp_extract_all(text_column, F.lit(WORD), F.lit(0)), F.lit(1), F.col(words).cast("int")), " ")
-    return joined.select(*docs.columns, F.explode(cuts).alias(words)).withColumn(
-        text_column, F.when(F.col(words) < 0, F.col(text_column)).otherwise(first_words)).drop(words)
+    return joined.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(copies))).alias(copy)).drop(copy)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

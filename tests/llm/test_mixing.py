@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -60,11 +60,25 @@ def test_rows_of_the_mix(spark):
     plan = mixing.mix(docs)
     rows = mixing.mixed_rows(docs, plan)
     assert rows.columns == docs.columns
-    words = defaultdict(int)
+    texts, found = {r["doc_id"]: r["text"] for r in docs.collect()}, Counter()
     for r in rows.collect():
-        assert r["_words"] == f"own _words {r['doc_id']}"
-        words[r["doc_id"]] += len((r["text"] or "").encode().split())
-    assert dict(words) == {r["doc_id"]: r["taken"] for r in plan.collect() if r["taken"]}
+        assert r["_words"] == f"own _words {r['doc_id']}" and r["text"] == texts[r["doc_id"]]
+        found[r["doc_id"]] += 1
+    for r in plan.collect():
+        copies = r["copies"] if r["size"] else 0
+        assert found[r["doc_id"]] - copies in ({0, 1} if r["cut"] else {0})
+
+
+def test_small_sources_keep_whole_texts_and_their_expected_share(spark):
+    texts = {i: "one\n\ntwo  " * (20 + i % 30) for i in range(600)}
+    docs = spark.createDataFrame([(i, t, None, f"site {i}", len(t)) for i, t in texts.items()], SCHEMA)
+    plan = mixing.mix(docs)
+    rows = mixing.mixed_rows(docs, plan).collect()
+    assert all(r["text"] == texts[r["doc_id"]] for r in rows)
+    planned = plan.collect()
+    assert sum(r["cut"] > 0 for r in planned) > 300
+    assert sum(len(r["text"].split()) for r in rows) == pytest.approx(sum(r["taken"] for r in planned), rel=0.1)
+    assert by_id(mixing.mixed_rows(docs, plan, seed=8), "doc_id") != by_id(mixing.mixed_rows(docs.repartition(5), plan), "doc_id") == sorted([(r["doc_id"],) for r in rows], key=repr)
 
 
 def test_odd_rows(spark):
