@@ -28,8 +28,8 @@ def refined(ids: np.ndarray, later: np.ndarray) -> np.ndarray:
 def gram_ids(ids: np.ndarray, depth: int, wanted: int) -> np.ndarray:
     """Bucket ids of all grams of ``wanted`` units, from those of grams of ``depth`` units.
 
-    Each round sorts grams into finer buckets by the pair of ids that the last round
-    gave to their two halves, so the depth doubles from round to round.
+    Each round hashes the pair of ids that the last round gave to a gram's two parts,
+    so the depth doubles from round to round. Equal grams get equal ids; nothing is sorted.
     """
     while depth < wanted:
         ahead = min(depth, wanted - depth)
