@@ -32,7 +32,7 @@ def jobs() -> dict:
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="python -m hearth", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    prep = sub.add_parser("prepare", help="enrich, clean and model the listings; write all four tables")
+    prep = sub.add_parser("prepare", help="import, enrich, clean and model the listings; write all tables")
     prep.add_argument("input")
     prep.add_argument("output")
     prep.add_argument("--strict", action="store_true", help="fail on values the cleaning cannot handle")
@@ -54,9 +54,7 @@ def main(argv=None) -> int:
     if args.command == "prepare":
         from hearth.plans.pipeline import prepare_listings
 
-        tables = prepare_listings(spark, args.input, strict=args.strict)
-        for name, df in tables._asdict().items():
-            df.write.mode("overwrite").parquet(f"{args.output.rstrip('/')}/{name}")
+        prepare_listings(spark, args.input, args.output.rstrip("/"), strict=args.strict)
         return 0
     table = jobs().get(args.job)
     if table is None:

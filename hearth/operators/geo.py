@@ -219,3 +219,38 @@ def within_join(
     return joined.withColumn("_matched", F.coalesce(F.col("_hit"), F.lit(False))).drop(
         "_pcx", "_pcy", "_cx", "_cy", "_edges", "_parts", "_hit"
     )
+
+
+def first_within_join(
+    points: DataFrame,
+    boundaries: DataFrame,
+    order: str,
+    point: str = "point",
+    keep: list[str] | None = None,
+    cell_size: float = DEFAULT_CELL_SIZE,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    geometry: str = "geometry",
+) -> DataFrame:
+    """Add to each point row the ``keep`` columns of the feature, first in ``order``, that strictly contains it.
+
+    Every point row stays one row, with NULLs where no feature contains it. The
+    features of a grid cell travel in one row, so a point meets them all at once
+    and the first can be picked without a shuffle.
+    """
+    keep = keep if keep is not None else [c for c in boundaries.columns if c not in (geometry, order)]
+    clash = [c for c in keep if c in points.columns]
+    if clash:
+        raise ValueError(f"boundary columns clash with point columns: {clash}")
+    s = float(cell_size)
+    cells, size = cell_index(boundaries, s, geometry, [*keep, order])
+    cells = cells.groupBy("_cx", "_cy").agg(
+        F.sort_array(F.collect_list(F.struct(F.col(order).alias("_order"), *keep, "_edges", "_parts"))).alias("_features"))
+    if size <= broadcast_bytes:
+        cells = F.broadcast(cells)
+    px, py = F.col(point)["x"], F.col(point)["y"]
+    same_cell = (F.floor(px / s).cast("long") == F.col("_cx")) & (F.floor(py / s).cast("long") == F.col("_cy"))
+    first = F.get(F.filter("_features", lambda f: point_within(px, py, f["_edges"], f["_parts"])), F.lit(0))
+    # Only the kept fields leave the row with the cell's features.
+    found = F.transform(F.array(first), lambda f: F.struct(*[f[c].alias(c) for c in keep]))[0]
+    joined = points.join(cells, same_cell, "left").select(*[F.col(f"`{c}`") for c in points.columns], found.alias("_found"))
+    return joined.select(*[F.col(f"`{c}`") for c in points.columns], *[F.col("_found")[c].alias(c) for c in keep])

@@ -3,11 +3,12 @@
 ``enrich`` places every listing in the municipality whose boundary strictly
 contains it and attaches the density row; ``clean`` deduplicates, filters and
 normalises; ``model`` removes price-per-m² outliers per municipality and
-subtype. ``prepare`` runs the three on an imported snapshot and returns all
-four tables as lazy DataFrames.
+subtype. ``clean_listings`` and the model table deduplicate first and place only
+the rows that are left. ``prepare_files`` and ``prepare_listings`` run it all on an
+imported snapshot and store the enriched, cleaned and model tables.
 
 Row order captured at the scan (``_row_order``) travels through the joins,
-because "keep the first row" in ``clean`` means the first in file order.
+because "keep the first row" means the first in file order.
 """
 
 from __future__ import annotations
@@ -20,11 +21,17 @@ from pyspark.sql import functions as F
 from hearth.functions.columns import crs_point, point_from_text
 from hearth.operators import cleaning as C
 from hearth.operators import dedup as D
-from hearth.operators.geo import within_join
+from hearth.operators.geo import first_within_join, within_join
 from hearth.operators.lookup import fill_sentinel, lookup_join
+from hearth.operators.projection import boundaries_to_wgs84
 from hearth.operators.quantiles import iqr_filter
+from hearth.plans.snapshots import import_snapshot, new_version, read_snapshot, refresh_snapshot
+from hearth.runtime import ensure_checkpoint_dir, job_dir
 from hearth.schema import LISTING_COLUMNS, MUNICIPALITY_COLUMNS, ORDER_COL, TEXT_COLUMNS
-from hearth.sources.tables import read_listings, read_municipalities, read_pop_density, table_path
+from hearth.sources.csv import read_csv_typed, write_csv
+from hearth.sources.geojson import read_geojson
+from hearth.sources.tables import read_listings, read_municipalities, read_pop_density, require_columns, table_path
+from hearth.sources.workbook import read_workbooks
 
 ENRICHED_EXTRA = ["point", "cd_munty_refnis", "tx_munty_descr_nl", "tx_munty_descr_fr", "cd_dstr_refnis",
                   "Refnis", "Municipality", "Population", "AreaKm2", "PopDensity"]
@@ -41,9 +48,9 @@ def enrich(listings: DataFrame, municipalities: DataFrame, density: DataFrame) -
     keep = [c for c in MUNICIPALITY_COLUMNS if c in municipalities.columns]
     ordered = ORDER_COL in listings.columns
     if ordered:  # a listing's rows follow the boundary file, then the density sheet
-        municipalities = municipalities.withColumn("_feature", F.monotonically_increasing_id())
-        density = density.withColumn("_sheet_row", F.monotonically_increasing_id())
+        municipalities, density = _in_file_order(municipalities, "_feature"), _in_file_order(density, "_sheet_row")
         keep = [*keep, "_feature"]
+    municipalities, density = public(municipalities), public(density)
     placed = within_join(pts, municipalities, point="point", keep=keep)
     placed = placed.withColumn("cd_munty_refnis", fill_sentinel(F.col("cd_munty_refnis"))).drop("_matched")
     out = lookup_join(placed, density, "cd_munty_refnis", "Refnis")
@@ -52,6 +59,21 @@ def enrich(listings: DataFrame, municipalities: DataFrame, density: DataFrame) -
     return out.withColumn(ORDER_COL, F.struct(F.col(ORDER_COL).alias("listing"), "_feature", "_sheet_row")).drop("_feature", "_sheet_row")
 
 
+def _in_file_order(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with ``name`` in the order of its file, or of its rows when it was not read from one."""
+    return df.withColumnRenamed(ORDER_COL, name) if ORDER_COL in df.columns else df.withColumn(name, F.monotonically_increasing_id())
+
+
+def place(listings: DataFrame, municipalities: DataFrame, density: DataFrame) -> DataFrame:
+    """Like ``enrich``, but each listing stays one row: the first feature that contains it and that code's first density row."""
+    pts = listings.withColumn("point", crs_point(point_from_text("Longitude", "Latitude")))
+    keep = [c for c in MUNICIPALITY_COLUMNS if c in municipalities.columns]
+    placed = first_within_join(pts, _in_file_order(municipalities, "_feature"), order="_feature", keep=keep)
+    placed = placed.withColumn("cd_munty_refnis", fill_sentinel(F.col("cd_munty_refnis")))
+    sheet = D.first_per_key(_in_file_order(density, "_sheet_row"), ["Refnis"], "_sheet_row").drop("_sheet_row")
+    return lookup_join(placed, sheet, "cd_munty_refnis", "Refnis")
+
+
 def with_wkt(df: DataFrame, point: str = "point", name: str = "geometry") -> DataFrame:
     """Replace the point struct by WKT text 'POINT (x y)' (NULL without a point)."""
     p = F.col(point)
@@ -60,24 +82,23 @@ def with_wkt(df: DataFrame, point: str = "point", name: str = "geometry") -> Dat
     return out.drop(point) if name != point else out
 
 
-def clean(enriched: DataFrame, strict: bool = True, trim: bool = False, as_of_year: int | None = None) -> DataFrame:
-    """Clean enriched listings, step by step, in this order:
-
-    drop rows missing price or living area; keep the first row per ID; drop
-    relistings (rows equal in every column but ID, joined columns included);
-    zero-fill flags, outdoor areas and counters; keep residential sales not
-    priced by bidding; drop unused columns; title-case place and category text
-    (optionally trim it); replace U+FFFD by 'e' in all text; cast measures to
-    double and ids/counts/flags to bigint; blank far-future construction years;
-    cut the energy score before '_'; parse the dates; clamp negative energy
-    use to 0; add total area, both price-per-m² ratios and the condition and
-    kitchen codes. ``strict`` makes unparsable values and zero areas fail.
-    """
-    df = C.drop_missing(enriched)
-    df = D.dedup_by_key(df)
-    df = D.dedup_by_content(df)
+def unique_sales(listings: DataFrame) -> DataFrame:
+    """The listings worth cleaning, in this order: rows with price and living area;
+    the first row per ID; of relistings (rows equal in every column but ID) the
+    first; of those, residential sales not priced by bidding."""
+    df = D.dedup_by_content(D.dedup_by_key(C.drop_missing(listings)))
+    return C.filter_residential(df)
+
+
+def tidy(df: DataFrame, strict: bool = True, trim: bool = False, as_of_year: int | None = None) -> DataFrame:
+    """Normalise placed sales, in this order: zero-fill flags, outdoor areas and
+    counters; drop unused columns; title-case place and category text (optionally
+    trim it); replace U+FFFD by 'e' in all text; cast measures to double and
+    ids/counts/flags to bigint; blank far-future construction years; cut the
+    energy score before '_'; parse the dates; clamp negative energy use to 0; add
+    total area, both price-per-m² ratios and the condition and kitchen codes.
+    ``strict`` makes unparsable values and zero areas fail."""
     df = C.fill_zero(df)
-    df = C.filter_residential(df)
     df = C.drop_columns(df)
     df = C.title_case_columns(df, TEXT_COLUMNS)
     if trim:
@@ -96,13 +117,30 @@ def clean(enriched: DataFrame, strict: bool = True, trim: bool = False, as_of_ye
     return C.encode_categories(df)
 
 
-def model(cleaned: DataFrame, keys=("Refnis", "PropertySubType"), value: str = "PricePerLivingSquareMeter") -> DataFrame:
+def clean(enriched: DataFrame, strict: bool = True, trim: bool = False, as_of_year: int | None = None) -> DataFrame:
+    """Clean listings that are already enriched: ``unique_sales``, then ``tidy``."""
+    return tidy(unique_sales(enriched), strict, trim, as_of_year)
+
+
+def cleaned_sales(listings: DataFrame, municipalities: DataFrame, density: DataFrame, strict: bool = True,
+                  as_of_year: int | None = None) -> DataFrame:
+    """The same rows as ``clean(enrich(...))``, but only the sales left after both deduplications are placed.
+
+    Placement depends on a listing's own columns alone, so rows are equal after it
+    exactly when they were before.
+    """
+    return tidy(place(unique_sales(listings), municipalities, density), strict, as_of_year=as_of_year)
+
+
+def model(cleaned: DataFrame, keys=("Refnis", "PropertySubType"), value: str = "PricePerLivingSquareMeter",
+          materialize: bool = True) -> DataFrame:
     """Drop price-per-m² outliers by the IQR rule within each group of ``keys``.
 
     Rows with a missing key (no municipality, no density row, no subtype) or a
-    missing ratio are dropped, as the grouping leaves them out.
+    missing ratio are dropped, as the grouping leaves them out. ``materialize`` keeps
+    the cleaned rows, which are read twice; a stored table needs no second copy.
     """
-    out = iqr_filter(cleaned, value, list(keys), materialize=True)
+    out = iqr_filter(cleaned, value, list(keys), materialize=materialize)
     return out.select(*cleaned.columns)
 
 
@@ -113,12 +151,24 @@ class Prepared(NamedTuple):
     model: DataFrame
 
 
-def prepare(raw: DataFrame, municipalities: DataFrame, density: DataFrame, strict: bool = True,
-            as_of_year: int | None = None) -> Prepared:
-    """Run enrich, clean and model on ``raw`` (which should carry ``_row_order``)."""
-    enriched = enrich(raw, municipalities, density)
-    cleaned = clean(enriched, strict=strict, as_of_year=as_of_year)
-    return Prepared(raw, enriched, cleaned, model(cleaned))
+def store_tables(raw: DataFrame, municipalities: DataFrame, density: DataFrame, output_dir: str, strict: bool = True,
+                 as_of_year: int | None = None) -> Prepared:
+    """Write the enriched, cleaned and model tables of ``raw`` and return all four, read back.
+
+    They go to a new folder ``tables/<time>-<id>`` under ``output_dir``, as parquet, the
+    enriched one as CSV with WKT points too. Each table is computed once; the
+    model table starts from the stored cleaned one.
+    """
+    spark, target = raw.sparkSession, f"{output_dir}/tables/{new_version()}"
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{target}/{name}")
+        return spark.read.parquet(f"{target}/{name}")
+
+    enriched = stored("enriched", public(enrich(raw, municipalities, density)))
+    write_csv(with_wkt(enriched, "point", "geometry"), f"{target}/enriched_csv")
+    cleaned = stored("cleaned", public(cleaned_sales(raw, municipalities, density, strict, as_of_year)))
+    return Prepared(public(raw), enriched, cleaned, stored("model", model(cleaned, materialize=False)))
 
 
 def public(df: DataFrame) -> DataFrame:
@@ -131,17 +181,14 @@ def public(df: DataFrame) -> DataFrame:
 def _inputs(spark: SparkSession, base: str):
     return (
         read_listings(spark, table_path(base, "listings")),
-        read_municipalities(spark, table_path(base, "municipalities")),
-        read_pop_density(spark, table_path(base, "pop_density")),
+        read_municipalities(spark, table_path(base, "municipalities"), ordered=True),
+        read_pop_density(spark, table_path(base, "pop_density"), ordered=True),
     )
 
 
 def enrich_listings(spark: SparkSession, base: str, export_dir: str | None = None) -> DataFrame:
     """Enriched listings. The table is also written as CSV with the point as
     WKT text, to ``export_dir`` or a fresh folder in the shared work folder."""
-    from hearth.runtime import ensure_checkpoint_dir, job_dir
-    from hearth.sources.csv import write_csv
-
     listings, munis, density = _inputs(spark, base)
     out = public(enrich(listings, munis, density)).select(*LISTING_COLUMNS, *ENRICHED_EXTRA)
     ensure_checkpoint_dir(spark)
@@ -153,20 +200,25 @@ def enrich_listings(spark: SparkSession, base: str, export_dir: str | None = Non
 def clean_listings(spark: SparkSession, base: str, strict: bool = False, as_of_year: int | None = None) -> DataFrame:
     """Cleaned listings (NULL instead of failure on bad values unless ``strict``)."""
     listings, munis, density = _inputs(spark, base)
-    return public(clean(enrich(listings, munis, density), strict=strict, as_of_year=as_of_year))
+    return public(cleaned_sales(listings, munis, density, strict, as_of_year))
 
 
 def model_listings(spark: SparkSession, base: str, strict: bool = False, as_of_year: int | None = None) -> DataFrame:
     """Cleaned listings without price-per-m² outliers per municipality and subtype."""
     listings, munis, density = _inputs(spark, base)
-    return public(model(clean(enrich(listings, munis, density), strict=strict, as_of_year=as_of_year)))
+    return public(model(cleaned_sales(listings, munis, density, strict, as_of_year)))
 
 
-def prepare_listings(spark: SparkSession, base: str, strict: bool = False) -> Prepared:
-    """All four tables of the preparation from the input folder."""
-    listings, munis, density = _inputs(spark, base)
-    p = prepare(listings, munis, density, strict=strict)
-    return Prepared(*(public(t) for t in p))
+def prepare_listings(spark: SparkSession, base: str, output_dir: str | None = None, refresh: bool = True, strict: bool = False) -> Prepared:
+    """The whole preparation from the input folder: import the listings snapshot, then ``store_tables``.
+
+    Everything goes to ``output_dir``, by default a fresh folder in the shared work
+    folder. Without ``refresh`` the snapshot stored there earlier is used.
+    """
+    target = output_dir or job_dir(spark, "prepared")
+    raw = import_snapshot(spark, table_path(base, "listings"), f"{target}/snapshot", refresh)
+    _, munis, density = _inputs(spark, base)
+    return store_tables(raw, munis, density, target, strict)
 
 
 def prepare_listings_model(spark: SparkSession, base: str) -> DataFrame:
@@ -174,6 +226,24 @@ def prepare_listings_model(spark: SparkSession, base: str) -> DataFrame:
     return prepare_listings(spark, base).model
 
 
+def prepare_files(spark: SparkSession, listings_csv: str, boundaries_geojson: str, density_workbooks: str, output_dir: str,
+                  refresh: bool = True, boundary_crs=None, strict: bool = False, as_of_year: int | None = None) -> Prepared:
+    """The whole preparation from a listings CSV, a GeoJSON boundary file and density workbooks.
+
+    With ``refresh`` the CSV becomes the new listings snapshot under ``output_dir``;
+    without, the stored snapshot is used and the CSV is not read. ``boundary_crs`` is the
+    boundary file's coordinate system if it isn't WGS 84 (see ``operators.projection``).
+    """
+    snapshot = f"{output_dir}/snapshot"
+    if refresh:
+        refresh_snapshot(read_csv_typed(spark, listings_csv), snapshot)
+    munis = boundaries_to_wgs84(read_geojson(spark, boundaries_geojson, MUNICIPALITY_COLUMNS), boundary_crs)
+    munis = munis.select(*MUNICIPALITY_COLUMNS, "geometry", ORDER_COL)
+    density = read_workbooks(spark, density_workbooks)
+    require_columns(density, ["Refnis"], "density workbooks")
+    return store_tables(read_snapshot(spark, snapshot), munis, density, output_dir, strict, as_of_year)
+
+
 # Residential price screening ------------------------------------------------
 
 def _screened(spark: SparkSession, base: str) -> DataFrame:
@@ -185,7 +255,7 @@ def _screened(spark: SparkSession, base: str) -> DataFrame:
     pts = pts.withColumn("PricePerLivingSquareMeter", C.ratio_long(F.col("Price"), F.col("LivingArea"), False, "ppsm"))
     pts = pts.where(F.col("PricePerLivingSquareMeter").isNotNull() & F.col("PropertySubType").isNotNull())
     pts = pts.withColumn("point", point_from_text("Longitude", "Latitude")).where(F.col("point").isNotNull())
-    placed = within_join(pts, munis, keep=["cd_munty_refnis"], how="inner")
+    placed = within_join(pts, public(munis), keep=["cd_munty_refnis"], how="inner")
     placed = placed.withColumn("cd_munty_refnis", fill_sentinel(F.col("cd_munty_refnis")))
     return lookup_join(placed, density.select("Refnis"), "cd_munty_refnis", "Refnis").where(F.col("Refnis").isNotNull())
 
@@ -238,8 +308,8 @@ def incremental_model_refresh(spark: SparkSession, base: str, strict: bool = Fal
 
     listings, munis, density = _inputs(spark, base)
     updates = read_updates(spark, table_path(base, "listing_updates"))
-    old_cleaned = clean(enrich(listings, munis, density), strict=strict)
+    old_cleaned = cleaned_sales(listings, munis, density, strict)
     old_model = model(old_cleaned)
     merged = upsert(listings, updates).drop("ScrapedAt")
-    new_cleaned = clean(enrich(merged, munis, density), strict=strict)
+    new_cleaned = cleaned_sales(merged, munis, density, strict)
     return public(refresh_model(public(old_cleaned), public(old_model), public(new_cleaned), updates))

@@ -43,18 +43,18 @@ def read_updates(spark: SparkSession, path: str, ordered: bool = True) -> DataFr
     return with_row_order(df) if ordered else df
 
 
-def read_municipalities(spark: SparkSession, path: str) -> DataFrame:
+def read_municipalities(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:
     """Boundary features: code, names, district code and GeoJSON geometry text."""
     df = spark.read.parquet(path)
     require_columns(df, ["cd_munty_refnis", "geometry"], "municipalities")
-    return df
+    return with_row_order(df) if ordered else df
 
 
-def read_pop_density(spark: SparkSession, path: str) -> DataFrame:
+def read_pop_density(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:
     """Population density sheet keyed by Refnis."""
     df = spark.read.parquet(path)
     require_columns(df, ["Refnis"], "pop_density")
-    return df
+    return with_row_order(df) if ordered else df
 
 
 def table_path(base: str, name: str) -> str:
