@@ -4,24 +4,25 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm.common import numbered, read_table, slices, stored, text_or_empty, unused, with_small
 from hearth.llm.components import components
 from hearth.llm.grams import gram_ids, refined
 
-#: Sketches per text and minima per sketch. Two texts are compared if they agree in two sketches at most two apart, in a circle.
-#: At a similarity of 0.8 a sketch agrees with a chance of 0.64, so 1 in 500 such pairs is missed; at 0.9 it is 1 in a million.
+#: Sketches per text and minima per sketch. Two texts are compared if they agree in any two sketches.
+#: At a similarity of 0.8 a sketch agrees with a chance of 0.64, so 1 in 9,000 such pairs is missed.
 SKETCHES, MINIMA = 12, 2
 #: The first round looks at one in so many buckets: enough to join most copies, at a fraction of the comparisons.
 FIRST_SHARE = 4
-#: Leaders of each bucket in later rounds.
-LEADERS = 4
+#: Rounds of leaders end when one joins less than this share of the classes that it looked at.
+WORTH_A_ROUND = 0.1
 #: Texts of a bucket are compared in blocks of about this many.
 BLOCK = 1000
 #: Bits of the largest parity print. Longer texts are told apart less well by theirs, so more of them are aligned.
@@ -207,7 +208,7 @@ def remaining_pairs(buckets: DataFrame, texts: DataFrame, words: int, least: flo
 
 
 def shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Buckets (key, place, n) of texts that agree in two sketches at most two apart, from ``nodes`` (place, n, keys).
+    """Buckets (key, place, n) of texts that agree in any two sketches, from ``nodes`` (place, n, keys).
 
     Sketches that one text alone has are left out before they are paired.
     """
@@ -215,21 +216,45 @@ def shared_buckets(nodes: DataFrame) -> DataFrame:
     common = single.join(single.groupBy("key").agg(F.count("*").alias("texts")).where(F.col("texts") > 1), "key", "left_semi")
     kept = common.groupBy("place", "n").agg(F.map_from_entries(F.collect_list(F.struct("at", "key"))).alias("keys"))  # SKETCHES values at most
     at = [F.try_element_at("keys", F.lit(i)) for i in range(SKETCHES)]
-    paired = [(at[i], at[(i + apart) % SKETCHES]) for apart in (1, 2) for i in range(SKETCHES)]
+    paired = combinations(at, 2)
     paired = F.array_compact(F.array(*[F.when(x.isNotNull() & y.isNotNull(), F.xxhash64(x, y)) for x, y in paired]))
     return kept.select(F.explode(paired).alias("key"), "place", "n")
 
 
+def first_pairs(buckets: DataFrame, least: float) -> DataFrame:
+    """Each text with the smallest place of a bucket, the one it shares most of the looked-at buckets with."""
+    some = buckets.where(F.pmod("key", F.lit(FIRST_SHARE)) == 0)
+    leaders = some.groupBy("key").agg(F.min(F.struct(F.col("place").alias("leader"), F.col("n").alias("leader_n"), F.col("class").alias("leader_class"))).alias("l"))
+    met = some.join(leaders.select("key", "l.*"), "key").where((F.col("class") != F.col("leader_class")) & similar_size("n", "leader_n", least))
+    pairs = met.groupBy("place", "leader", "class", "leader_class").agg(F.count("*").alias("shared"))
+    best = pairs.groupBy("place", "class").agg(F.max(F.struct("shared", -F.col("leader"), "leader", "leader_class")).alias("best"))
+    return best.select("place", "best.leader", "class", "best.leader_class")
+
+
+def class_pairs(buckets: DataFrame, turn: int, least: float) -> DataFrame:
+    """In each bucket a text of every class, drawn anew each ``turn``, with that of one class."""
+    drawn = F.struct(F.xxhash64("place", F.lit(turn)).alias("order"), "place", "n", "class")
+    texts = buckets.groupBy("key", "class").agg(F.min(drawn).alias("t")).select("key", "t")
+    leaders = texts.groupBy("key").agg(F.min("t").alias("l"))
+    met = texts.join(leaders, "key").where((F.col("t.class") != F.col("l.class")) & similar_size("t.n", "l.n", least))
+    return met.select("t.place", F.col("l.place").alias("leader"), "t.class", F.col("l.class").alias("leader_class")).distinct()
+
+
+def similar_size(a: str, b: str, least: float) -> Column:
+    return F.least(a, b) >= F.lit(least) * F.greatest(a, b)
+
+
 def near_classes(texts: DataFrame, *, words: int = 5, least: float = 0.8) -> DataFrame:
     """For ``texts`` (place, text): (place, class), the class being the smallest place linked to it.
 
     Texts with equal words are joined first. Then texts that agree in two sketches
-    are compared with a few leaders of that bucket. In the first round leaders are the
+    are compared with a leader of that bucket. In the first round leaders are the
     smallest places and each text meets the one it shares most buckets with. Where a
-    bucket holds texts outside the leader's class, other leaders follow, drawn anew
-    each round, until a round over all such buckets links nothing. By then large
-    groups of copies are one class each, and all pairs of texts that still share a
-    bucket but no class are compared by their parity prints, then aligned.
+    bucket holds several classes, further rounds draw one text of each and compare
+    them with the text of one class, so a large class costs no more than a small
+    one. Once a round joins few classes, large groups of copies are one class each,
+    and all pairs of texts that still share a bucket but no class are compared by
+    their parity prints, then aligned. Rounds only save comparisons; none is left out.
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -249,27 +274,18 @@ def near_classes(texts: DataFrame, *, words: int = 5, least: float = 0.8) -> Dat
     same = sketched.groupBy("n", "c1", "c2").agg(F.min(F.struct("place", "keys")).alias("one"))
     same = stored(same.select("n", "c1", "c2", F.col("one.place").alias("first"), F.col("one.keys").alias("keys")))
     buckets = stored(shared_buckets(same.select(F.col("first").alias("place"), "n", "keys")).withColumn("class", F.col("place")))
-    merged, turn = [], 0
-    while True:
-        open_ones = buckets if turn else buckets.where(F.pmod("key", F.lit(FIRST_SHARE)) == 0)
-        orders = [F.xxhash64("place", F.lit(turn), F.lit(i)) for i in range(LEADERS)] if turn else [F.col("place")]
-        first = [F.min(F.struct(o.alias("order"), F.col("place").alias("leader"), F.col("n").alias("leader_n"), F.col("class").alias("leader_class"))) for o in orders]
-        leaders = open_ones.groupBy("key").agg(F.array(*first).alias("l")).select("key", F.inline("l")).drop("order").distinct()
-        met = open_ones.join(leaders, "key").where(
-            (F.col("class") != F.col("leader_class")) & (F.least("n", "leader_n") >= F.lit(least) * F.greatest("n", "leader_n")))
-        pairs = met.groupBy("place", "leader", "class", "leader_class").agg(F.count("*").alias("shared"))
-        if not turn:
-            pairs = pairs.groupBy("place", "class").agg(F.max(F.struct("shared", -F.col("leader"), "leader", "leader_class")).alias("best")).select("place", "class", "best.leader", "best.leader_class")
-        links = stored(near_links(stored(pairs.select("place", "leader", "class", "leader_class")), texts, words, least))
-        if not links.isEmpty():
-            merged.append(components(links))
-            moved = with_small(buckets, merged[-1].withColumnRenamed("node", "class"), "class", "left")
-            buckets = moved.select("key", "place", "n", F.coalesce("component", "class").alias("class"))
-            split = buckets.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where(F.col("low") < F.col("high"))
-            buckets = stored(buckets.join(split.select("key"), "key", "left_semi"))
-        elif turn:
-            break
-        turn += 1
+    merged, looked_at = [], None
+    while looked_at is None or (looked_at and merged[-1].count() >= WORTH_A_ROUND * looked_at):
+        if looked_at is None:
+            pairs, looked_at = first_pairs(buckets, least), 1
+        else:
+            pairs = stored(class_pairs(buckets, len(merged), least))
+            looked_at = pairs.select("class").distinct().count()
+        merged.append(components(stored(near_links(stored(pairs), texts, words, least))))
+        moved = with_small(buckets, merged[-1].withColumnRenamed("node", "class"), "class", "left")
+        buckets = moved.select("key", "place", "n", F.coalesce("component", "class").alias("class"))
+        split = buckets.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where(F.col("low") < F.col("high"))
+        buckets = stored(buckets.join(split.select("key"), "key", "left_semi"))
     links = stored(near_links(stored(remaining_pairs(buckets, texts, words, least)), texts, words, least))
     if not links.isEmpty():
         merged.append(components(links))
