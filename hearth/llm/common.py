@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -75,6 +76,14 @@ def with_fields(df: DataFrame, fields: str) -> StructType:
     return StructType([*df.schema.fields, *StructType.fromDDL(fields).fields])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, so that a reused worker does not keep the peak of its earlier tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Consecutive slices of a batch whose ``column`` texts hold about ``most_bytes`` each.
 
@@ -89,3 +98,4 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 2_000_000) -> I
         size += n
     if first < batch.num_rows:
         yield batch.slice(first)
+    release_memory()

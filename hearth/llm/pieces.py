@@ -16,22 +16,30 @@ from hearth.llm.common import read_table, slices, text_or_empty, unused, with_fi
 #: The mark that stands for a space in pieces.
 SPACE = "▁"
 #: After so many new chunks a worker forgets those it has not met since the last time; bounds its memory to twice as many.
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 120_000
+#: So many answers on neighbouring pieces are remembered.
+REMEMBERED_NEIGHBOURS = 250_000
+NEVER = float("inf")
 #: How much less than the worst piece a character costs that only bytes can express.
 BYTES_PENALTY = 10.0
 
 
 class PieceCoder:
-    """Best segmentation of texts into the pieces of a SentencePiece model with byte fallback.
-
-    The segmentation has the highest sum of piece scores. A character that no piece
+    """Segments texts into the pieces of a SentencePiece model with byte fallback, as the model itself does.
+
+    In a unigram model the segmentation has the highest sum of piece scores. In a
+    BPE model scores are whole numbers and only say in which order pieces are
+    merged. There a piece may follow another one if merging the characters of
+    both would end in these two, and only one segmentation has such neighbours
+    throughout. Either way one pass over the text settles the last piece of every
+    prefix. ``by_merges`` overrides what the scores tell. A character that no piece
     covers is written as its UTF-8 bytes, and so is a literal space mark, which
     makes decoding exact for every text. No piece of a usable model continues past
     a space mark that follows another character, so texts are cut there into
     chunks, each distinct chunk being segmented once per worker.
     """
 
-    def __init__(self, model_file: str):
+    def __init__(self, model_file: str, by_merges: bool | None = None):
         import ahocorasick
         from sentencepiece import SentencePieceProcessor
 
@@ -39,7 +47,7 @@ class PieceCoder:
         self.automaton = ahocorasick.Automaton()
         self.as_bytes: list[bytes] = []
         self.byte_ids = [0] * 256
-        lowest, listed = 0.0, []
+        lowest, listed = 0.0, {}
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -52,7 +60,7 @@ class PieceCoder:
                 self.automaton.add_word(piece, (len(piece), model.get_score(i), i))
                 self.as_bytes.append(piece.replace(SPACE, " ").encode())
                 lowest = min(lowest, model.get_score(i))
-                listed.append(piece)
+                listed[piece] = -model.get_score(i)
         self.automaton.make_automaton()
         self.bytes_score = lowest - BYTES_PENALTY
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in listed):
@@ -61,9 +69,66 @@ class PieceCoder:
         self.chunks = re.compile(f"{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+|\n")
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
+        self.turn, self.id_to_piece = listed, model.id_to_piece
+        by_merges = by_merges if by_merges is not None else all(turn == int(turn) for turn in listed.values())
+        self.segment = self.segment_by_merges if by_merges else self.segment_by_scores
+        self.edges: dict[int, tuple | None] = {}
+        self.neighbours: dict[int, bool] = {}
+
+    def edges_of(self, i: int) -> tuple | None:
+        """How the outer symbols of a piece grow while its characters are merged, None if they end in other pieces.
+
+        Two lists, for the left and the right edge, of (symbol, turn of the merge that ends it).
+        """
+        if i not in self.edges:
+            symbols = [(c, [(c, NEVER)], [(c, NEVER)]) for c in self.id_to_piece(i)]
+            while len(symbols) > 1:
+                turn, at = min((self.turn.get(a[0] + b[0], NEVER), at) for at, (a, b) in enumerate(zip(symbols, symbols[1:])))
+                if turn == NEVER:
+                    break
+                (a, left, _), (b, _, right) = symbols[at:at + 2]
+                symbols[at:at + 2] = [(a + b, [*left[:-1], (a, turn), (a + b, NEVER)], [*right[:-1], (b, turn), (a + b, NEVER)])]
+            self.edges[i] = symbols[0][1:] if len(symbols) == 1 else None
+        return self.edges[i]
+
+    def may_follow(self, before: int, i: int) -> bool:
+        """Whether merging never joins the end of piece ``before`` with the start of piece ``i``; -1 stands for no piece."""
+        right, found = self.edges_of(i), True
+        if right is None:
+            found = False
+        elif before >= 0:
+            left, right, a, b = self.edges_of(before)[1], right[0], 0, 0
+            while found:
+                (x, x_ends), (y, y_ends) = left[a], right[b]
+                turn = self.turn.get(x + y, NEVER)
+                found = not (turn < x_ends and turn <= y_ends)  # of equal turns the left one comes first
+                if x_ends == y_ends == NEVER:
+                    break
+                a, b = (a + 1, b) if x_ends <= y_ends else (a, b + 1)
+        if len(self.neighbours) >= REMEMBERED_NEIGHBOURS:
+            self.neighbours.clear()
+        self.neighbours[before * len(self.as_bytes) + i] = found
+        return found
+
+    def segment_by_merges(self, chunk: str) -> list[int]:
+        """Piece ids of one chunk of a BPE model. Of the pieces ending at a position, one may follow the last piece before it."""
+        piece, length = [-1] * (len(chunk) + 1), [1] * (len(chunk) + 1)
+        answer, pieces = self.neighbours.get, len(self.as_bytes)
+        for last, (size, _, i) in self.automaton.iter(chunk):
+            last += 1
+            if piece[last] < 0:
+                before = piece[last - size]
+                fits = answer(before * pieces + i)
+                if fits or fits is None and self.may_follow(before, i):
+                    piece[last], length[last] = i, size
+        ids, end = [], len(chunk)
+        while end:
+            ids.extend([piece[end]] if piece[end] >= 0 else [self.byte_ids[b] for b in reversed(chunk[end - 1].encode())])
+            end -= length[end]
+        return ids[::-1]
 
-    def segment(self, chunk: str) -> list[int]:
-        """Piece ids of one chunk. The automaton reports every piece ending at a position; each relaxes the best score there."""
+    def segment_by_scores(self, chunk: str) -> list[int]:
+        """Piece ids of one chunk of a unigram model. Every piece ending at a position relaxes the best score there."""
         best, start, piece = [0.0], [0], [-1]
         score_by_bytes = self.bytes_score
 

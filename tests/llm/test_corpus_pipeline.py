@@ -20,6 +20,5 @@ def test_pipeline_keeps_each_text_once_per_source_copy(spark):
     owners: dict[str, int] = {}
     for row in rows:
         whole = given[row["doc_id"]]
-        assert row["text"] == whole or whole.split()[:len(row["text"].split())] == row["text"].split()
-        if row["text"] == whole:
-            assert owners.setdefault(whole.lower(), row["doc_id"]) == row["doc_id"]
+        assert row["text"] == whole
+        assert owners.setdefault(whole.lower(), row["doc_id"]) == row["doc_id"]

@@ -88,9 +88,22 @@ def coder():
     return PieceCoder(PIECE_MODEL)
 
 
-def test_pieces_have_the_best_score(coder):
+def test_pieces_are_those_of_the_model(spark, data_dir, coder):
+    """Whole texts, as SentencePiece itself encodes them."""
     from sentencepiece import SentencePieceProcessor
 
+    model = SentencePieceProcessor(model_file=PIECE_MODEL)
+    texts = [r["text"] or "" for r in spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("text").collect()]
+    texts += [t for t in odd_texts() if "▁" not in t] + ["aaaaaaaaaaaaaaaa", "    the   end ", "unbelievable internationalization", "Straßenbahnhaltestelle", "==== ---- ...."]
+    for text in texts:
+        assert np.frombuffer(coder.encode(text), "<i4").tolist() == model.encode(text), text
+
+
+def test_pieces_of_a_unigram_model_have_the_best_score():
+    from sentencepiece import SentencePieceProcessor
+
+    coder = PieceCoder(PIECE_MODEL, by_merges=False)
+
     model = SentencePieceProcessor(model_file=PIECE_MODEL)
     plain = [i for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
     score = {model.id_to_piece(i): model.get_score(i) for i in plain}
