@@ -24,7 +24,7 @@ FIRST_SHARE = 4
 #: Rounds of leaders end when one joins less than this share of the classes that it looked at.
 WORTH_A_ROUND = 0.1
 #: Texts of a bucket are compared in blocks of about this many.
-BLOCK = 1000
+BLOCK = 4000
 #: Bits of the largest parity print. Longer texts are told apart less well by theirs, so more of them are aligned.
 MOST_BITS = 1 << 16
 TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -169,17 +169,29 @@ def runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBa
         yield held
 
 
+def merged_buckets(buckets: DataFrame) -> DataFrame:
+    """``buckets`` (key, place, n, class), those that differ only in texts of their largest class made one.
+
+    The other texts of such buckets meet the same class again and again. Merged,
+    they meet each of its texts once; no pair is lost and none comes in addition.
+    """
+    classes = buckets.groupBy("key", "class").agg(F.count("*").alias("texts"), F.bit_xor(F.xxhash64("place")).alias("members"))
+    whole = classes.groupBy("key").agg(
+        F.max(F.struct("texts", "class", "members")).alias("top"), F.sum("texts").alias("texts"), F.bit_xor("members").alias("members"))
+    others = F.xxhash64("top.class", F.col("members").bitwiseXOR(F.col("top.members")), F.col("texts") - F.col("top.texts"))
+    merged = whole.where(F.col("texts") > F.col("top.texts")).select("key", others.alias("others"))
+    return buckets.join(merged, "key").select(F.col("others").alias("key"), "place", "n", "class").distinct()
+
+
 def remaining_pairs(buckets: DataFrame, texts: DataFrame, words: int, least: float) -> DataFrame:
     """All pairs (place, leader, class, leader_class) in ``buckets`` that are in different classes and may be similar.
 
-    Buckets with the same texts count once. Every two blocks of a bucket meet in a
-    cell of their own, so a crowded bucket is spread over many tasks.
+    Buckets are merged first. Every two blocks of one then meet in a cell of their
+    own, so a crowded bucket is spread over many tasks.
     """
-    members = buckets.groupBy("key").agg(
-        F.count("*").alias("texts"), F.bit_xor(F.xxhash64("place")).alias("members"), F.min("class").alias("low"), F.max("class").alias("high"))
-    once = members.where(F.col("low") < F.col("high")).groupBy("texts", "members").agg(F.min("key").alias("key"))
-    blocks = F.ceil(F.col("texts") / F.lit(BLOCK)).cast("long")
-    rows = stored(buckets.join(once.select("key", blocks.alias("blocks")), "key").withColumn("block", F.pmod(F.xxhash64("place"), "blocks")))
+    merged = stored(merged_buckets(buckets))
+    blocks = merged.groupBy("key").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("long").alias("blocks"))
+    rows = stored(merged.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("place"), "blocks")))
     cells = rows.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")).select(
         F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "place", "n", "class", "block", (F.col("block") != F.col("other")).alias("mixed"))
 
