@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearth.functions.columns import normalize_name, point_from_text, truncate_long
+from hearth.functions.columns import normalize_name, parse_decimal, point_from_text, truncate_long
 from hearth.operators import cleaning as C
 from hearth.operators import dedup as D
-from hearth.operators.geo import within_join
+from hearth.operators.geo import first_within_join, within_join
 from hearth.schema import RESIDENTIAL_SALE
 from hearth.sources.tables import read_listings, read_municipalities, read_pop_density, table_path
 
@@ -107,6 +107,52 @@ def postal_municipality_consistency(spark: SparkSession, base: str) -> DataFrame
     )
 
 
+def recover_locations(spark: SparkSession, base: str) -> DataFrame:
+    """A municipality code for every listings row, and the ``method`` that gave it.
+
+    The first that succeeds counts: ``point``, the municipality containing the
+    listing; ``swapped``, the one containing it with longitude and latitude
+    exchanged; ``postal``, the one that holds most rows of the same postal code
+    placed by the first two. Otherwise ``none`` and code -1. Of several codes the
+    smallest counts.
+    """
+    munis = _munis(spark, base).select(truncate_long("cd_munty_refnis").alias("code"), "geometry").where("code IS NOT NULL")
+    rows = _points(spark, base, ["ID", "Latitude", "Longitude", "PostalCode"]).withColumn("postal", parse_decimal("PostalCode"))
+    for name in ("by_point", "by_swap"):
+        rows = first_within_join(rows, munis.withColumn(name, F.col("code")), order="code", keep=[name])
+        # Rows already placed need no second look.
+        exchanged = F.struct(F.col("point.y").alias("x"), F.col("point.x").alias("y"))
+        rows = rows.withColumn("point", F.when(F.col(name).isNull() & F.col("point").isNotNull(), exchanged))
+    rows = rows.select("ID", "postal", "by_point", "by_swap", F.coalesce("by_point", "by_swap").alias("code"))
+    counts = rows.where("postal IS NOT NULL AND code IS NOT NULL").groupBy("postal", "code").agg(F.count("*").alias("n"))
+    usual = counts.groupBy("postal").agg(F.min_by("code", F.struct(-F.col("n"), "code")).alias("by_postal"))
+    method = F.when(F.col("by_point").isNotNull(), "point").when(F.col("by_swap").isNotNull(), "swapped").when(
+        F.col("by_postal").isNotNull(), "postal").otherwise("none")
+    return rows.join(usual, "postal", "left").select(
+        "ID", F.coalesce("code", "by_postal", F.lit(-1).cast("long")).alias("cd_munty_refnis"), method.alias("method"))
+
+
+def rental_yield(spark: SparkSession, base: str) -> DataFrame:
+    """Gross yearly rental yield per municipality and property type: twelve median
+    rents per living m² over the median asking price per living m².
+
+    Homes for sale and for rent count once per ID, those priced by bidding not at
+    all; groups need one of each.
+    """
+    df = _points(spark, base, ["ID", "Latitude", "Longitude", "SaleType", "BidStylePricing", "Price", "LivingArea", "PropertyType"], ordered=True)
+    fixed_price = ~C.present("BidStylePricing") | (F.col("BidStylePricing") == 0)
+    known = C.present("Price") & C.present("LivingArea") & (F.col("Price") > 0) & (F.col("LivingArea") > 0)
+    df = D.dedup_by_key(df.where(F.col("SaleType").isin(RESIDENTIAL_SALE, "residential_monthly_rent") & fixed_price & known))
+    df = df.select("ID", "point", "PropertyType", (F.col("SaleType") == RESIDENTIAL_SALE).alias("sale"), (F.col("Price") / F.col("LivingArea")).alias("per_sqm"))
+    placed = within_join(df.where(F.col("point").isNotNull()), _munis(spark, base), keep=["cd_munty_refnis"], how="inner")
+    placed = placed.where(F.col("cd_munty_refnis").isNotNull()).select("ID", "cd_munty_refnis", "PropertyType", "sale", "per_sqm").distinct()
+    groups = placed.groupBy("cd_munty_refnis", "PropertyType").agg(
+        F.count_if("sale").alias("sales"), F.count_if(~F.col("sale")).alias("rentals"),
+        F.percentile(F.when(F.col("sale"), F.col("per_sqm")), F.lit(0.5)).alias("sale_price"),
+        F.percentile(F.when(~F.col("sale"), F.col("per_sqm")), F.lit(0.5)).alias("rent"))
+    return groups.where("sales > 0 AND rentals > 0").withColumn("gross_yield", 12 * F.col("rent") / F.col("sale_price"))
+
+
 def geometry_points(spark: SparkSession, base: str) -> DataFrame:
     """ID with the listing location as WKT point text (NULL without a point)."""
     p = point_from_text("Longitude", "Latitude")
