@@ -1,45 +1 @@
 """Column expressions used across the jobs. All are built-in Spark expressions."""
-
-from hearth.functions.columns import (
-    blank_to_null,
-    crs_point,
-    day_written,
-    decimal_text,
-    finite,
-    iso_date,
-    missing_to_null,
-    normalize_name,
-    parse_decimal,
-    point_from_text,
-    price_per_sqm,
-    prefix_before,
-    repair_text,
-    round_half_even_long,
-    strict_or_null,
-    strip_accents,
-    title_case,
-    trim_ws,
-    truncate_long,
-)
-
-__all__ = [
-    "blank_to_null",
-    "crs_point",
-    "day_written",
-    "decimal_text",
-    "finite",
-    "iso_date",
-    "missing_to_null",
-    "normalize_name",
-    "parse_decimal",
-    "point_from_text",
-    "price_per_sqm",
-    "prefix_before",
-    "repair_text",
-    "round_half_even_long",
-    "strict_or_null",
-    "strip_accents",
-    "title_case",
-    "trim_ws",
-    "truncate_long",
-]

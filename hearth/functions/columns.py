@@ -105,13 +105,6 @@ def crs_point(point: Column, name: str = "point") -> Column:
     return point.alias(name, metadata=POINT_METADATA)
 
 
-def price_per_sqm(price, area) -> Column:
-    """Price / area rounded half to even as bigint; NULL when either is missing or area is 0."""
-    p = missing_to_null(price)
-    a = missing_to_null(area)
-    return F.when(a != 0, round_half_even_long(p / a))
-
-
 def title_case(c) -> Column:
     """Title-case text: each maximal run of letters gets an upper-case first
     character and lower-case rest; runs of non-letters are kept as they are.

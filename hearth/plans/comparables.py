@@ -28,7 +28,6 @@ unshuffled; above the limit both sides shuffle on the cell key.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
-
 # The 39 listing columns as the scraper delivers them, in delivery order, with
 # the type each one has once read (PostalCode and the coordinates stay text).
 LISTING_TYPES: list[tuple[str, str]] = [
@@ -109,15 +107,3 @@ KITCHEN_CODES = {
 RESIDENTIAL_SALE = "residential_sale"
 
 MUNICIPALITY_COLUMNS = ["cd_munty_refnis", "tx_munty_descr_nl", "tx_munty_descr_fr", "cd_dstr_refnis"]
-DENSITY_COLUMNS = ["Refnis", "Municipality", "Population", "AreaKm2", "PopDensity"]
-
-POINT_TYPE = T.StructType([
-    T.StructField("x", T.DoubleType()),
-    T.StructField("y", T.DoubleType()),
-])
-
-
-def listing_struct_type() -> T.StructType:
-    """Spark schema of the 39 listing columns, all nullable."""
-    kinds = {"bigint": T.LongType(), "double": T.DoubleType(), "string": T.StringType()}
-    return T.StructType([T.StructField(name, kinds[kind], True) for name, kind in LISTING_TYPES])
