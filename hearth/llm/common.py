@@ -44,6 +44,8 @@ def with_small(rows: DataFrame, found: DataFrame, on: str | Column, how: str) ->
     for name, kind in found.dtypes:
         if kind in {"binary", "string"}:
             size = size + F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind == "array<bigint>":
+            size = size + 8 * F.coalesce(F.size(name), F.lit(0))
     small = (found.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
     return rows.join(F.broadcast(found) if small else found, on, how)
 

@@ -169,6 +169,15 @@ def runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBa
         yield held
 
 
+def shares_any(lists: pa.ListArray, one: int, others: np.ndarray) -> np.ndarray:
+    """For each of the rows ``others``, whether its list has a value in common with that of row ``one``."""
+    ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+    sizes = ends[others + 1] - ends[others]
+    at = np.arange(sizes.sum()) + np.repeat(ends[others] - np.cumsum(sizes) + sizes, sizes)
+    common = np.isin(values[at], values[ends[one]:ends[one + 1]])
+    return np.bincount(np.repeat(np.arange(len(others)), sizes), common, len(others)) > 0
+
+
 def merged_buckets(buckets: DataFrame) -> DataFrame:
     """``buckets`` (key, place, n, class), those that differ only in texts of their largest class made one.
 
@@ -187,13 +196,14 @@ def remaining_pairs(buckets: DataFrame, texts: DataFrame, words: int, least: flo
     """All pairs (place, leader, class, leader_class) in ``buckets`` that are in different classes and may be similar.
 
     Buckets are merged first. Every two blocks of one then meet in a cell of their
-    own, so a crowded bucket is spread over many tasks.
+    own, so a crowded bucket is spread over many tasks. A pair comes out of the
+    smallest bucket that it shares only.
     """
     merged = stored(merged_buckets(buckets))
     blocks = merged.groupBy("key").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("long").alias("blocks"))
     rows = stored(merged.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("place"), "blocks")))
     cells = rows.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")).select(
-        F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "place", "n", "class", "block", (F.col("block") != F.col("other")).alias("mixed"))
+        F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "key", "place", "n", "class", "block", (F.col("block") != F.col("other")).alias("mixed"))
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,18 +215,20 @@ def remaining_pairs(buckets: DataFrame, texts: DataFrame, words: int, least: flo
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in runs(batches, "cell"):
             place, n, own, block = (cell.column(c).to_numpy() for c in ("place", "n", "class", "block"))
-            mixed, left, right = cell.column("mixed")[0].as_py(), [], []
+            mixed, met, left, right = cell.column("mixed")[0].as_py(), cell.column("earlier"), [], []
             for i, near in maybe_similar(n, cell.column("print").to_pylist(), least):
                 near = near[(own[near] != own[i]) & ((block[near] != block[i]) | (not mixed))]
+                near = near[~shares_any(met, i, near)]
                 left.append(np.full(len(near), i))
                 right.append(near)
             i, k = np.concatenate(left), np.concatenate(right)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (place[i], place[k], own[i], own[k])], ["place", "leader", "class", "leader_class"])
 
     crowded = with_small(texts, stored(rows.select("place").distinct()), "place", "inner").select("place", "text")
-    printed = with_small(cells, stored(crowded.mapInArrow(prints, "place long, print binary")), "place", "inner")
-    found = printed.repartition("cell").sortWithinPartitions("cell", "n", "place").mapInArrow(compare, "place long, leader long, class long, leader_class long")
-    return found.distinct()
+    keys = rows.groupBy("place").agg(F.collect_set("key").alias("keys"))  # one per pair of sketches at most
+    printed = with_small(cells, stored(crowded.mapInArrow(prints, "place long, print binary").join(keys, "place")), "place", "inner")
+    printed = printed.withColumn("earlier", F.filter("keys", lambda k: k < F.col("key"))).drop("key", "keys")
+    return printed.repartition("cell").sortWithinPartitions("cell", "n", "place").mapInArrow(compare, "place long, leader long, class long, leader_class long")
 
 
 def shared_buckets(nodes: DataFrame) -> DataFrame:
