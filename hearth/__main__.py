@@ -16,10 +16,10 @@ import sys
 
 
 def jobs() -> dict:
-    from hearth.plans import comparables, files, history, market, models, pipeline, placement, properties, reports, snapshots, steps, streams
+    from hearth.plans import comparables, effects, files, history, market, models, pipeline, placement, properties, reports, snapshots, steps, streams
 
     found = {}
-    for module in (steps, pipeline, placement, reports, snapshots, history, properties, market, files, models, comparables, streams):
+    for module in (steps, pipeline, placement, reports, snapshots, history, properties, market, effects, files, models, comparables, streams):
         for name in getattr(module, "__all__", None) or dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):

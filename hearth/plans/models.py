@@ -15,24 +15,16 @@ from pyspark.sql import functions as F
 from hearth.functions.columns import point_from_text, trim_ws
 from hearth.operators import cleaning as C
 from hearth.operators import dedup as D
-from hearth.operators.geo import within_join
-from hearth.operators.lookup import fill_sentinel, lookup_join
-from hearth.runtime import job_dir
+from hearth.runtime import ensure_checkpoint_dir, job_dir
 from hearth.schema import ORDER_COL, RESIDENTIAL_SALE
-from hearth.sources.tables import read_listings, read_municipalities, read_pop_density, table_path
+from hearth.sources.tables import read_listings, table_path
 
-def model_rows(listings: DataFrame, municipalities: DataFrame, density: DataFrame) -> DataFrame:
-    """Residential sales with a price per m² (first such row per ID) and their features."""
+
+def model_rows(listings: DataFrame) -> DataFrame:
+    """Residential sales with a price per m², the first such row per ID."""
     df = listings.where(F.col("SaleType") == RESIDENTIAL_SALE)
     df = df.withColumn("ppsm", C.ratio_long(F.col("Price"), F.col("LivingArea"), False, "ppsm")).where(F.col("ppsm").isNotNull())
-    df = D.dedup_by_key(df)
-    df = df.withColumn("point", point_from_text("Longitude", "Latitude"))
-    placed = within_join(df, municipalities, keep=["cd_munty_refnis"])
-    # A listing inside two features (a repeated boundary) keeps one row.
-    placed = D.first_per_key(placed, ["ID"], ORDER_COL)
-    placed = placed.withColumn("cd_munty_refnis", fill_sentinel(F.col("cd_munty_refnis")))
-    dens = density.groupBy("Refnis").agg(F.first("PopDensity").alias("PopDensity"))
-    return lookup_join(placed, dens, "cd_munty_refnis", "Refnis")
+    return D.dedup_by_key(df.select("ID", "ppsm", "PostalCode", "Condition", "PropertySubType", "LivingArea", "Facades", ORDER_COL))
 
 
 FACTORS = ["PostalCode", "condition", "subtype", "area_bin", "facades"]
@@ -95,13 +87,9 @@ def price_prediction(spark: SparkSession, base: str, model_dir: str | None = Non
     beside the baseline that predicts each postal code's training median)
     under ``model_dir``.
     """
-    from hearth.runtime import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     listings = read_listings(spark, table_path(base, "listings"))
-    munis = read_municipalities(spark, table_path(base, "municipalities"))
-    density = read_pop_density(spark, table_path(base, "pop_density"))
-    rows = _factor_columns(model_rows(listings, munis, density)).withColumn(
+    rows = _factor_columns(model_rows(listings)).withColumn(
         "y", F.log(F.greatest(F.col("ppsm").cast("double"), F.lit(1.0))))
     test_mask = (F.col("ID") % 5) == 0
     train = rows.where(~test_mask)

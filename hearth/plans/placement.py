@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hearth.functions.columns import normalize_name, parse_decimal, point_from_text, truncate_long
 from hearth.operators import cleaning as C
 from hearth.operators import dedup as D
-from hearth.operators.geo import first_within_join, within_join
+from hearth.operators.geo import first_within_join, geometry_polygons, polygon_edges, within_join
+from hearth.runtime import ensure_checkpoint_dir
 from hearth.schema import RESIDENTIAL_SALE
 from hearth.sources.tables import read_listings, read_municipalities, read_pop_density, table_path
 
@@ -153,6 +154,39 @@ def rental_yield(spark: SparkSession, base: str) -> DataFrame:
     return groups.where("sales > 0 AND rentals > 0").withColumn("gross_yield", 12 * F.col("rent") / F.col("sale_price"))
 
 
+def bordering_codes(munis: DataFrame) -> DataFrame:
+    """(code, other) for every two municipality codes whose rings share an edge, drawn in either direction."""
+    edges = munis.where("cd_munty_refnis IS NOT NULL").select(
+        F.col("cd_munty_refnis").alias("code"), F.explode(polygon_edges(geometry_polygons(F.col("geometry")))).alias("e"))
+    ends = F.struct(F.col("e.x1").alias("x"), F.col("e.y1").alias("y")), F.struct(F.col("e.x2").alias("x"), F.col("e.y2").alias("y"))
+    edges = edges.where("e.x1 != e.x2 OR e.y1 != e.y2").select("code", F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    sides = edges.groupBy("a", "b").agg(F.collect_set("code").alias("codes")).where(F.size("codes") > 1)
+    pairs = sides.select("codes", F.explode("codes").alias("code")).select("code", F.explode("codes").alias("other"))
+    return pairs.where("code != other").distinct()
+
+
+def municipality_price_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Each municipality's median price per living m² beside the mean of its neighbours', and its local Moran index.
+
+    The index is above 0 where a municipality and its neighbours are both dear or
+    both cheap, and below 0 where they differ. Only municipalities with residential
+    sales count, also as neighbours; they border on each other where their rings
+    share an edge.
+    """
+    df = _points(spark, base, ["ID", "Latitude", "Longitude", "SaleType", "Price", "LivingArea"], ordered=True)
+    df = D.dedup_by_key(_residential_ppsm(df)).where(F.col("point").isNotNull())
+    placed = within_join(df.select("ID", "point", "ppsm"), _munis(spark, base), keep=["cd_munty_refnis"], how="inner")
+    placed = placed.where("cd_munty_refnis IS NOT NULL").select("ID", "cd_munty_refnis", F.col("ppsm").cast("double").alias("ppsm")).distinct()
+    ensure_checkpoint_dir(spark)
+    prices = placed.groupBy("cd_munty_refnis").agg(F.percentile("ppsm", F.lit(0.5)).alias("price")).checkpoint()
+    around = bordering_codes(_munis(spark, base)).join(prices.select(F.col("cd_munty_refnis").alias("other"), F.col("price").alias("near")), "other")
+    around = around.groupBy(F.col("code").alias("cd_munty_refnis")).agg(F.count("*").alias("neighbours"), F.avg("near").alias("neighbour_price"))
+    mean, spread = prices.agg(F.avg("price"), F.var_pop("price")).first()
+    moran = (F.col("price") - F.lit(mean)) * (F.col("neighbour_price") - F.lit(mean)) / F.lit(spread or None).cast("double")
+    return prices.join(around, "cd_munty_refnis", "left").select(
+        "cd_munty_refnis", "price", F.coalesce("neighbours", F.lit(0)).cast("long").alias("neighbours"), "neighbour_price", moran.alias("moran"))
+
+
 def geometry_points(spark: SparkSession, base: str) -> DataFrame:
     """ID with the listing location as WKT point text (NULL without a point)."""
     p = point_from_text("Longitude", "Latitude")
@@ -168,7 +202,6 @@ def reproject_boundaries(spark: SparkSession, base: str, source=None) -> DataFra
     ``source`` names the file's coordinate system (WGS 84 when None, as the
     boundary table declares no other); a ``LambertConic`` is inverted.
     """
-    from hearth.operators.geo import geometry_polygons
     from hearth.operators.projection import reproject_polygons
 
     m = _munis(spark, base)
