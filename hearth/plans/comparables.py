@@ -117,13 +117,20 @@ def _busy_cells(cands: DataFrame, pending: DataFrame, sizes: list[float], k: int
     return [s for s in sizes if float(s) in found], busy
 
 
-def nearest_neighbours(cands: DataFrame, k: int = 5, sizes=None) -> DataFrame:
+def nearest_neighbours(cands: DataFrame, k: int = 5, sizes=None, digits: int | None = None) -> DataFrame:
     """Exact k nearest same-subtype neighbours of every candidate.
 
     ``cands`` holds ID, sub, x, y with one row per ID. Output: ID, rank,
     neighbour_id, distance_km; fewer than ``k`` rows when the subtype has
-    fewer other candidates.
+    fewer other candidates. With ``digits``, distances are rounded to so many
+    decimals before they are compared; a spot should then hold few listings.
     """
+    def distance() -> Column:
+        km = great_circle_km(F.col("x"), F.col("y"), F.col("nx"), F.col("ny"))
+        return km if digits is None else F.round(km, digits)
+
+    # A listing outside the block may come out nearer by rounding.
+    slack = F.lit(0.0 if digits is None else 10.0 ** -digits)
     spark = cands.sparkSession
     ensure_checkpoint_dir(spark)
     sizes = sorted(sizes or DEFAULT_SIZES)
@@ -139,7 +146,7 @@ def nearest_neighbours(cands: DataFrame, k: int = 5, sizes=None) -> DataFrame:
     # never gathered into one task by a join.
     spots = cands.groupBy("sub", "x", "y").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > k).drop("_n").checkpoint()
     pending = cands
-    n_spots = spots.count()
+    n_spots = spots.count() if digits is None else 0
     if n_spots:
         spots = F.broadcast(spots) if n_spots <= BLOCK_BROADCAST_ROWS else spots
         clustered = cands.join(spots, ["sub", "x", "y"], "left_semi")
@@ -174,10 +181,10 @@ def nearest_neighbours(cands: DataFrame, k: int = 5, sizes=None) -> DataFrame:
         others = cands.select(F.col("ID").alias("neighbour_id"), "sub", F.col("x").alias("nx"), F.col("y").alias("ny"),
                               cx.alias("cx"), cy.alias("cy"))
         pairs = block.join(others, ["sub", "cx", "cy"]).where(F.col("ID") != F.col("neighbour_id")).select(
-            "ID", "x", "y", "neighbour_id", great_circle_km(F.col("x"), F.col("y"), F.col("nx"), F.col("ny")).alias("distance_km"))
+            "ID", "x", "y", "neighbour_id", distance().alias("distance_km"))
         top = _top_k(pairs, k)
         kth = top.where(F.col("rank") == k).select(
-            "ID", (F.col("distance_km") < _outside_bound_km(F.col("x"), F.col("y"), s)).alias("_ok"))
+            "ID", (F.col("distance_km") + slack < _outside_bound_km(F.col("x"), F.col("y"), s)).alias("_ok"))
         done = top.join(kth.where("_ok").select("ID"), "ID", "left_semi").select(*out_cols).checkpoint()
         settled.append(done)
         pending = pending.join(done.select("ID"), "ID", "left_anti").checkpoint()
@@ -190,7 +197,7 @@ def nearest_neighbours(cands: DataFrame, k: int = 5, sizes=None) -> DataFrame:
         pending = F.broadcast(pending)
     others = cands.select(F.col("ID").alias("neighbour_id"), "sub", F.col("x").alias("nx"), F.col("y").alias("ny"))
     rest = pending.join(others, "sub").where(F.col("ID") != F.col("neighbour_id")).select(
-        "ID", "neighbour_id", great_circle_km(F.col("x"), F.col("y"), F.col("nx"), F.col("ny")).alias("distance_km"))
+        "ID", "neighbour_id", distance().alias("distance_km"))
     settled.append(_top_k(rest, k).select(*out_cols))
 
     result = settled[-1]
@@ -199,6 +206,34 @@ def nearest_neighbours(cands: DataFrame, k: int = 5, sizes=None) -> DataFrame:
     return result.select("ID", F.col("rank").cast("int").alias("rank"), "neighbour_id", "distance_km")
 
 
+def nearest_by_rounded_distance(cands: DataFrame, k: int = 5, digits: int = 6) -> DataFrame:
+    """Like ``nearest_neighbours``, but distances equal after rounding are ties, which the smaller ID wins.
+
+    A listing a hair's breadth away from a spot thus ties with those on it. Of the
+    listings at one spot only the ``k + 1`` smallest IDs can be neighbours. Only
+    these are searched: any further one there has the neighbours of the last of them.
+    """
+    ensure_checkpoint_dir(cands.sparkSession)
+    cands = cands.checkpoint()
+    place = F.row_number().over(Window.partitionBy("sub", "x", "y").orderBy("ID"))
+    first = cands.withColumn("place", place).where(F.col("place") <= k + 1).checkpoint()
+    found = nearest_neighbours(first.drop("place"), k, digits=digits).checkpoint()
+    last = first.where(F.col("place") == k + 1).select("sub", "x", "y", F.col("ID").alias("last"))  # one per crowded spot
+    if last.count() <= BLOCK_BROADCAST_ROWS:
+        last = F.broadcast(last)
+    further = cands.join(last, ["sub", "x", "y"]).where(F.col("ID") > F.col("last")).select("ID", "last")
+    answers = found.join(last.select("last"), F.col("ID") == F.col("last"), "left_semi").withColumnRenamed("ID", "last")
+    answers = answers.groupBy("last").agg(F.collect_list(F.struct("rank", "neighbour_id", "distance_km")).alias("near"))  # k at most
+    if answers.count() <= BLOCK_BROADCAST_ROWS:
+        answers = F.broadcast(answers)
+    return found.unionByName(further.join(answers, "last").select("ID", F.inline("near")))
+
+
+def comparable_listings_ties(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """For each residential sale, its ``k`` nearest listings of the same subtype, distances compared to the millimetre."""
+    return nearest_by_rounded_distance(comparable_candidates(read_listings(spark, table_path(base, "listings"))), k)
+
+
 def comparable_listings(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """For each residential sale, its ``k`` nearest listings of the same subtype."""
     listings = read_listings(spark, table_path(base, "listings"))

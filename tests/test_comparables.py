@@ -7,16 +7,17 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from hearth.plans.comparables import EARTH_RADIUS_KM, comparable_listings, nearest_neighbours
+from hearth.plans.comparables import EARTH_RADIUS_KM, comparable_listings, nearest_by_rounded_distance, nearest_neighbours
 from tests import brute
 
 
-def all_pairs_top(ids, xs, ys, k):
+def all_pairs_top(ids, xs, ys, k, digits=None):
     ids, xs, ys = np.asarray(ids), np.radians(np.asarray(xs)), np.radians(np.asarray(ys))
     out = {}
     for i in range(len(ids)):
         a = np.sin((ys - ys[i]) / 2) ** 2 + np.cos(ys[i]) * np.cos(ys) * np.sin((xs - xs[i]) / 2) ** 2
         d = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
+        d = d if digits is None else np.round(d, digits)
         d[i] = np.inf
         order = np.lexsort((ids, d))[:k]
         out[int(ids[i])] = [(int(ids[j]), float(d[j])) for j in order if np.isfinite(d[j])]
@@ -95,3 +96,20 @@ def test_shuffle_join_when_blocks_are_many(spark, monkeypatch):
     df = spark.createDataFrame(pts, "ID long, sub string, x double, y double")
     expected = all_pairs_top([p[0] for p in pts], [p[2] for p in pts], [p[3] for p in pts], 5)
     check(nearest_neighbours(df, 5).collect(), expected, 5)
+
+
+def test_distances_equal_to_the_millimetre_are_ties(spark):
+    # Made-up points: a crowded spot, listings a fraction of a millimetre away from it, and a regular row with equal steps.
+    rng = np.random.default_rng(8)
+    pts = [(100 + i, "FLAT", 4.35, 50.85) for i in range(12)]
+    pts += [(i, "FLAT", 4.35 + 1e-9 * i, 50.85) for i in (1, 2)] + [(150, "FLAT", 4.35, 50.85 + 2e-9)]
+    pts += [(300 - i, "FLAT", 4.5, 50.0 + i / 1024) for i in range(30)]
+    pts += [(400 + i, "FLAT", float(4.3 + rng.random() * 0.1), float(50.8 + rng.random() * 0.1)) for i in range(60)]
+    pts += [(500, "VILLA", 4.35, 50.85), (501, "VILLA", 4.35, 50.85)]
+    df = spark.createDataFrame(pts, "ID long, sub string, x double, y double")
+    want = {}
+    for sub in ("FLAT", "VILLA"):
+        own = [p for p in pts if p[1] == sub]
+        want |= all_pairs_top([p[0] for p in own], [p[2] for p in own], [p[3] for p in own], 5, digits=6)
+    got = sorted((r["ID"], r["rank"], r["neighbour_id"], r["distance_km"]) for r in nearest_by_rounded_distance(df).collect())
+    assert got == sorted((i, rank, n, pytest.approx(d, abs=1e-9)) for i, near in want.items() for rank, (n, d) in enumerate(near, 1))
