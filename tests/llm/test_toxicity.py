@@ -6,25 +6,50 @@ import random
 import numpy as np
 import pytest
 
-from hearth.llm.toxicity import Tagger, gaps, held_out, marginals, score_texts, steps, train_tagger
+from hearth.llm.toxicity import Tagger, WordScores, fit_field, forward_backward, held_out, score_texts, tag_texts, train_tagger
 from tests.llm.corpus import SCHEMA, documents, prose, with_clashing_columns
 
-CHAIN = (-3.0, 1.2, 0.4, 1.1)
+def test_marginals_are_sums_over_all_taggings():
+    score, first, stay = np.array([0.3, -1.2, 0.8, 2.0, -0.5]), np.array([True, False, False, True, False]), 0.7
+    toxic, both, log_sums = forward_backward(score, first, stay)
+    for begin, end, log_sum in ((0, 3, log_sums[0]), (3, 5, log_sums[1])):
+        total, single, joint = 0.0, np.zeros(end - begin), np.zeros(end - begin)
+        for tags in itertools.product((0, 1), repeat=end - begin):
+            after = np.array(tags) * np.array((0, *tags[:-1]))
+            weight = np.exp(score[begin:end] @ np.array(tags) + stay * after.sum())
+            total, single, joint = total + weight, single + weight * np.array(tags), joint + weight * after
+        assert log_sum == pytest.approx(np.log(total))
+        assert toxic[begin:end] == pytest.approx(single / total) and both[begin:end] == pytest.approx(joint / total)
+    assert [len(part) for part in forward_backward(np.zeros(0), np.zeros(0, bool), stay)] == [0, 0, 0]
 
 
-def test_marginals_are_sums_over_all_taggings():
-    strength = [0.0, 3.0, 2.5, 0.0, 0.0, 4.0, 0.0]
-    base, slope, enter, stay = CHAIN
-    total, toxic = 0.0, np.zeros(len(strength))
-    for tags in itertools.product((0, 1), repeat=len(strength)):
-        score = sum((base + slope * s + (stay if before else enter)) for s, t, before in zip(strength, tags, (0, *tags)) if t)
-        total += np.exp(score)
-        toxic += np.exp(score) * np.array(tags)
-    places = np.array([1, 2, 5])
-    found, log_sum = marginals(CHAIN, len(strength), places, np.array([3.0, 2.5, 4.0]))
-    assert log_sum == pytest.approx(np.log(total)) and found == pytest.approx((toxic / total)[places])
-    matrix, log = gaps(CHAIN, np.array([0.0, 3.0]))
-    assert matrix[1] * np.exp(log[1]) == pytest.approx(np.linalg.matrix_power(steps(CHAIN, np.zeros(1))[0], 3))
+def test_context_decides_about_an_ambiguous_word():
+    """Made-up runs: one word is toxic after "you" and harmless after "the"."""
+    runs = [([["grolch", "<you"]], 1, 40), ([["grolch", "<the"]], 0, 40), ([["vleek", "<the"]], 1, 40), ([["vleek", "<rare"]], 1, 2)]
+    weights, base, stay = fit_field(runs)
+    assert "<rare" not in weights and weights["vleek"] > weights["grolch"] and weights["<you"] > weights["<the"]
+    tagger = Tagger(weights, base, stay)
+    odds, places = tag_texts(["you grolch", "the grolch", "the vleek", "nothing", ""], tagger, WordScores(tagger))
+    assert [p.tolist() for p in places] == [[1], [], [1], [], []]
+    assert odds[0] > 0 > odds[1] > odds[3] == odds[4]
+
+
+def test_fitted_weights_are_at_the_peak_of_the_likelihood():
+    runs = [([["a"], ["b"]], 1, 7), ([["a"], ["b"]], 0, 2), ([["a"]], 0, 5), ([["a"]], 1, 4), ([["b"]], 1, 3)]
+
+    def likelihood(a, b, base, stay):
+        total = -0.05 * (a * a + b * b + base * base + stay * stay)
+        for words, tag, n in runs:
+            score = np.array([base + {"a": a, "b": b}[w] for w, in words])
+            log_sum = forward_backward(score, np.arange(len(words)) == 0, stay)[2][0]
+            total += n * (tag * (score.sum() + stay * (len(words) - 1)) - log_sum)
+        return total
+
+    weights, base, stay = fit_field(runs, steps=300, prior=0.1)
+    peak = [weights["a"], weights["b"], base, stay]
+    for axis in range(4):
+        for way in (-0.05, 0.05):
+            assert likelihood(*(w + way * (k == axis) for k, w in enumerate(peak))) < likelihood(*peak)
 
 
 def made_up(spark, n=400):
