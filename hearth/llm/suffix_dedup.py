@@ -1,4 +1,4 @@
-"""Remove long byte strings that also start earlier, by refining the buckets of a sparse suffix array."""
+"""Remove long byte strings that also start earlier, found by comparing texts at anchors with hashed bucket ids."""
 
 from __future__ import annotations
 
@@ -18,13 +18,13 @@ GAP = b"\xff"
 
 
 def bucket_scheme(length: int) -> Scheme:
-    """Suffixes are sorted into buckets only as deep as ``length`` bytes, and only where it matters.
+    """How texts are read, and where they are compared, to find repeats of ``length`` bytes.
 
-    The first buckets hold equal 8-grams. Each refinement sorts a bucket by the
-    bucket ids of the suffixes that start where the known gram ends, so 8 bytes
-    become 16, 32 and so on, reusing the ids of the round before. Only the suffixes
-    with the smallest id around them, about one in 25, are compared across texts at
-    half depth; the full depth is sorted only near places where their buckets split.
+    Places with equal 8-grams share a bucket id. Ids of longer grams are hashed from
+    the ids at a place and at a later one, so 8 bytes become 16, 32 and so on; nothing is
+    sorted and no suffix array is built. Only anchors, the places with the smallest id
+    around them (about one in 25), are compared across texts. Every stretch of ``length``
+    bytes holds one, so no repeat is missed.
     """
     if length < 32:
         raise ValueError("length must be at least 32 bytes")
