@@ -39,6 +39,17 @@ def test_batches_in_any_order_and_merged_twice(spark, data_dir):
     assert len(days) < 2 or not differing_ids(some, snapshot_upsert(spark, base)).isEmpty()
 
 
+def test_batches_write_only_what_they_change(spark, data_dir, scratch, monkeypatch):
+    from hearth.plans import snapshots
+
+    base = f"{data_dir}/sf0.001"
+    monkeypatch.setattr(snapshots, "job_dir", lambda spark, job: f"{scratch}/{job}")
+    snapshot_upsert_batches(spark, base)
+    for order in ("given", "reversed"):
+        written = spark.read.parquet(f"{scratch}/snapshot_upsert_batches/{order}/*").count()
+        assert 0 < written <= spark.read.parquet(f"{base}/listing_updates.parquet").count()
+
+
 def test_location_clusters(spark, data_dir):
     """Every listing with a valid point has the cluster whose centre is nearest."""
     base = f"{data_dir}/sf0.001"
