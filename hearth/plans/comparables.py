@@ -3,232 +3,221 @@
 Candidates are residential sales with a valid point and a subtype (first
 row per ID in file order). For each candidate we need the k nearest other
 candidates of the same subtype by great-circle distance, ties to the smaller
-ID. A cross join is out of the question, and so is comparing all pairs inside
-a dense area, so the search runs over a pyramid of grids, finest first:
-
-* At cell size ``s`` a point is searched when its own cell holds more than
-  ``k`` candidates. Its candidates are the points of the 3 x 3 block of cells
-  around it, found with an equi-join on (subtype, cell).
-* The answer is exact when the k-th distance is below the shortest distance
-  from the point to anything outside the block: a point outside lies at
-  least ``s`` degrees of latitude away, or across a meridian ``s`` degrees of
-  longitude away, whose great-circle distance has a closed-form lower bound.
-* Points not settled move to the next, coarser size; a last pass compares the
-  few points left with every candidate of their subtype.
-* Many listings at the very same coordinates would put all of them in one
-  cell at every size, so such clusters (more than ``k`` points) are answered
-  directly: their neighbours are the ``k`` smallest other IDs at distance 0.
-
-Each level's searched blocks, settled rows and unsettled remainder are
-checkpointed, so lineage stays short and a lost executor only recomputes one
-level. The block rows are counted there: when few listings are searched at a
-size, their blocks are broadcast and the candidate table streams past them
-unshuffled; above the limit both sides shuffle on the cell key.
+ID. Comparing all pairs is out of the question, so the search goes by tiles:
+
+* Each subtype's area is cut into square tiles of at most ``TILE_ROWS``
+  candidates, large where listings are sparse and small where they are dense.
+* Every tile is searched on its own. An answer is final when the k-th distance
+  is below the shortest distance from the listing to the edge of its tile.
+* The few listings near an edge are then looked up in every tile that their
+  k-th distance reaches into, and the nearest of all finds stay.
+* Of many listings at the very same coordinates only the ``k + 1`` smallest IDs
+  can be neighbours. Only these are searched: any further one there has the
+  neighbours of the last of them.
+
+So the candidates are shuffled a fixed number of times, however dense they lie.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearth.functions.columns import point_from_text
+from hearth.functions.columns import located
 from hearth.operators.dedup import dedup_by_key
-from hearth.runtime import ensure_checkpoint_dir
+from hearth.runtime import stored
 from hearth.schema import ORDER_COL, RESIDENTIAL_SALE
 from hearth.sources.tables import read_listings, table_path
 
 EARTH_RADIUS_KM = 6371.0088
-# Grid sizes in degrees, finest first: steps of 4 up to 0.005 degrees (about
-# 500 m; finer levels only matter for very dense spots), then steps of 2 up to
-# about 164 degrees, so a listing that just misses one level does not jump to
-# a block sixteen times larger. Levels where no cell holds more than k
-# listings are skipped.
-DEFAULT_SIZES = [0.005 * 4.0 ** j for j in range(-6, 0)] + [0.005 * 2.0 ** j for j in range(0, 16)]
+# Tile sizes in degrees, finest first, each a multiple of the one before; the last holds the whole globe.
+DEFAULT_SIZES = [2.0 ** j / 64 for j in range(16)]
+# A tile is split while it has more candidates, down to the finest size.
+TILE_ROWS = 20_000
+# Listings searched at once inside a tile.
+BLOCK_ROWS = 256
+# Tables of at most so many rows are broadcast instead of shuffling the candidates.
+BLOCK_BROADCAST_ROWS = 1_000_000
+# Allowance for rounding, in km and degrees.
+SLACK = 1e-9
 
+TILE = ["sub", "step", "tx", "ty"]
 
-# Most block rows (searched listing x 9 cells, about 50 bytes each) that are
-# broadcast instead of shuffling the candidate table.
-BLOCK_BROADCAST_ROWS = 1_000_000
 
+def comparable_candidates(listings: DataFrame) -> DataFrame:
+    """(ID, sub, x, y) of residential sales with a valid point and a subtype."""
+    df = listings.where((F.col("SaleType") == RESIDENTIAL_SALE) & F.col("PropertySubType").isNotNull())
+    df = df.select("ID", F.col("PropertySubType").alias("sub"), ORDER_COL, located("Longitude", "Latitude"))
+    return dedup_by_key(df).drop(ORDER_COL)
 
-def great_circle_km(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
-    """Haversine distance in km between (lon, lat) pairs in degrees."""
-    p1, p2 = F.radians(y1), F.radians(y2)
-    a = F.pow(F.sin((p2 - p1) / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(F.radians(x2 - x1) / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
 
+def _small(df: DataFrame) -> DataFrame:
+    return F.broadcast(df) if df.count() <= BLOCK_BROADCAST_ROWS else df
 
-def _outside_bound_km(x: Column, y: Column, s: float) -> Column:
-    """Lower bound on the distance from (x, y) to any point outside the 3 x 3
-    block of ``s``-degree cells around its cell.
 
-    A point beyond the block's lower or upper edge differs in latitude by at
-    least the margin to that edge, and a meridian arc is the shortest way to
-    change latitude. A point beyond a side edge lies across the meridian
-    bounding the block (or across the antimeridian), whose great-circle
-    distance from (x, y) is asin(cos(lat) * sin(longitude margin)). A tiny
-    slack covers rounding in the cell assignment.
-    """
-    cx, cy = F.floor(x / s), F.floor(y / s)
-    lat_margin = F.least(y - (cy - 1) * s, (cy + 2) * s - y) - F.lit(1e-9)
-    # The antimeridian counts as an edge: just across it lie cells of the
-    # other end of the grid, outside the block.
-    west = F.greatest((cx - 1) * s, F.lit(-180.0))
-    east = F.least((cx + 2) * s, F.lit(180.0))
-    lon_margin = F.least(x - west, east - x, F.lit(90.0)) - F.lit(1e-9)
-    across_meridian = F.asin(F.cos(F.radians(y)) * F.sin(F.radians(lon_margin)))
-    return F.lit(EARTH_RADIUS_KM) * F.least(F.radians(lat_margin), across_meridian)
+# Tiles -------------------------------------------------------------------------
 
+def _tiles(points: DataFrame, sizes: list[float], most: int) -> DataFrame:
+    """For each cell (sub, bx, by) of the finest size, the largest tile around it with at most ``most`` points."""
+    steps = F.explode(F.array(*[F.lit(round(s / sizes[0])) for s in sizes])).alias("step")
+    cells = points.groupBy("sub", "bx", "by").agg(F.count("*").alias("n")).select("*", steps)
+    cells = cells.withColumns({"tx": F.floor(F.col("bx") / F.col("step")), "ty": F.floor(F.col("by") / F.col("step"))})
+    fit = cells.groupBy(*TILE).agg(F.sum("n").alias("n")).where((F.col("n") <= most) | (F.col("step") == 1)).drop("n")
+    largest = cells.drop("n").join(fit, TILE).groupBy("sub", "bx", "by").agg(F.max(F.struct("step", "tx", "ty")).alias("t"))
+    return largest.select("sub", "bx", "by", "t.*")
 
-def comparable_candidates(listings: DataFrame) -> DataFrame:
-    """(ID, sub, x, y) of residential sales with a valid point and a subtype."""
-    p = point_from_text("Longitude", "Latitude")
-    df = listings.where((F.col("SaleType") == RESIDENTIAL_SALE) & F.col("PropertySubType").isNotNull())
-    df = df.withColumn("point", p).where(
-        F.col("point").isNotNull() & (F.abs(F.col("point.y")) <= 90) & (F.abs(F.col("point.x")) <= 180))
-    df = dedup_by_key(df.select("ID", "PropertySubType", "point", ORDER_COL))
-    return df.select("ID", F.col("PropertySubType").alias("sub"), F.col("point.x").alias("x"), F.col("point.y").alias("y"))
+
+def _across_meridian_km(y: Column, degrees: Column) -> Column:
+    """Shortest way from latitude ``y`` to a meridian so many degrees away."""
+    return F.lit(EARTH_RADIUS_KM) * F.asin(F.cos(F.radians(y)) * F.sin(F.radians(F.least(degrees, F.lit(90.0)))))
+
+
+def _edge_km(x: Column, y: Column, west: Column, south: Column, size: Column) -> Column:
+    """Lower bound on the distance from a point to anything outside its tile. The antimeridian counts as an edge."""
+    lat = F.least(y - south, south + size - y) - SLACK
+    lon = F.least(x - F.greatest(west, F.lit(-180.0)), F.least(west + size, F.lit(180.0)) - x) - SLACK
+    inside = F.least(F.lit(EARTH_RADIUS_KM) * F.radians(lat), _across_meridian_km(y, lon))
+    return F.when(size >= 360, F.lit(float("inf"))).otherwise(inside)
 
 
-def _top_k(pairs: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("ID").orderBy("distance_km", "neighbour_id")
-    return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+def _tile_km(x: Column, y: Column, west: Column, south: Column, size: Column) -> Column:
+    """Lower bound on the distance from a point to anything inside a tile."""
+    def beside(lon: Column) -> Column:
+        return F.greatest(west - lon, lon - west - size, F.lit(0.0))
 
+    lat = F.greatest(south - y, y - south - size, F.lit(0.0)) - SLACK
+    lon = F.least(beside(x), beside(x + 360), beside(x - 360)) - SLACK
+    return F.greatest(F.lit(EARTH_RADIUS_KM) * F.radians(lat), _across_meridian_km(y, lon))
 
-def _cell(s: float):
-    return F.floor(F.col("x") / s).cast("long"), F.floor(F.col("y") / s).cast("long")
 
+# Search inside a tile ------------------------------------------------------------
 
-def _busy_cells(cands: DataFrame, pending: DataFrame, sizes: list[float], k: int) -> tuple[list[float], DataFrame]:
-    """Cells (s, sub, cx, cy) holding more than ``k`` candidates of their
-    subtype, at every size in one aggregation (checkpointed), and the sizes at
-    which some ``pending`` point lies in such a cell. Cells busy only because
-    of stacks already answered at one spot do not add a size."""
-    levels = F.explode(F.array(*[F.lit(float(s)) for s in sizes])).alias("s")
+def _blocks(at: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """``rows`` in blocks of points that lie close together: halved along the longer side until small enough."""
+    if len(rows) <= BLOCK_ROWS:
+        yield rows
+        return
+    own = at[rows]
+    order, half = np.argpartition(own[:, np.ptp(own, axis=0).argmax()], len(rows) // 2), len(rows) // 2
+    yield from _blocks(at, rows[order[:half]])
+    yield from _blocks(at, rows[order[half:]])
 
-    def cells(df: DataFrame) -> DataFrame:
-        return df.select("sub", "x", "y", levels).select(
-            "s", "sub", F.floor(F.col("x") / F.col("s")).alias("cx"), F.floor(F.col("y") / F.col("s")).alias("cy"))
 
-    busy = cells(cands).groupBy("s", "sub", "cx", "cy").count().where(F.col("count") > k).drop("count").checkpoint()
-    searched = cells(pending).join(busy, ["s", "sub", "cx", "cy"], "left_semi").select("s").distinct()
-    found = {r["s"] for r in searched.collect()}
-    return [s for s in sizes if float(s) in found], busy
+def _on_sphere(points: pd.DataFrame) -> np.ndarray:
+    x, y = np.radians(points["x"].to_numpy()), np.radians(points["y"].to_numpy())
+    return np.column_stack([np.cos(y) * np.cos(x), np.cos(y) * np.sin(x), np.sin(y)])
 
 
-def nearest_neighbours(cands: DataFrame, k: int = 5, sizes=None, digits: int | None = None) -> DataFrame:
+def _great_circle_km(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
+    """Haversine distance in km between the rows of ``a`` and ``b``, x and y in degrees."""
+    x1, y1, x2, y2 = (np.radians(t[c].to_numpy()) for t in (a, b) for c in ("x", "y"))
+    h = np.sin((y2 - y1) / 2) ** 2 + np.cos(y1) * np.cos(y2) * np.sin(np.radians(b["x"].to_numpy() - a["x"].to_numpy()) / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(h, 1.0)))
+
+
+def _search(asked: pd.DataFrame, points: pd.DataFrame, k: int, digits: int | None) -> pd.DataFrame:
+    """The ``k`` nearest other ``points`` of every row of ``asked``: (row, rank, neighbour_id, distance_km).
+
+    Straight lines through the globe order the points as great circles do; the
+    distances themselves are taken for the nearest ones and those about as near.
+    ``asked`` may hold ``reach``, a distance in km within which the nearest lie.
+    """
+    slack = (SLACK if digits is None else 10.0 ** -digits + SLACK) / EARTH_RADIUS_KM
+    a, p, a_id, p_id = _on_sphere(asked), _on_sphere(points), asked["ID"].to_numpy(), points["ID"].to_numpy()
+
+    def squares(rows: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Squared lines from ``rows`` to ``others``, never to itself, and the k-th length of each."""
+        d = sum((a[rows, i, None] - p[None, others, i]) ** 2 for i in range(3))
+        d[a_id[rows, None] == p_id[None, others]] = np.inf
+        return d, np.sqrt(np.partition(d, k - 1, axis=1)[:, k - 1]) if len(others) >= k else np.full(len(rows), np.inf)
+
+    found = []
+    for rows in _blocks(a, np.arange(len(a))):
+        reach = asked["reach"].to_numpy()[rows] / EARTH_RADIUS_KM if "reach" in asked else squares(rows, rows)[1]
+        far = reach.max() + slack
+        others = np.flatnonzero(((p >= a[rows].min(axis=0) - far) & (p <= a[rows].max(axis=0) + far)).all(axis=1))
+        d, kth = squares(rows, others)
+        i, j = np.nonzero((d <= (kth[:, None] + slack) ** 2) & (d < np.inf))
+        found.append(np.column_stack([rows[i], others[j]]))
+    row, other = np.concatenate(found).T
+    km = _great_circle_km(asked.iloc[row], points.iloc[other])
+    km = km if digits is None else np.round(km, digits)
+    order = np.lexsort([p_id[other], km, row])
+    row, other, km = row[order], other[order], km[order]
+    rank = np.arange(len(row)) - np.searchsorted(row, row) + 1
+    near = rank <= k
+    return pd.DataFrame({"row": row[near], "rank": rank[near].astype("int32"), "neighbour_id": p_id[other[near]], "distance_km": km[near]})
+
+
+def nearest_neighbours(cands: DataFrame, k: int = 5, sizes=None, digits: int | None = None, most: int | None = None) -> DataFrame:
     """Exact k nearest same-subtype neighbours of every candidate.
 
     ``cands`` holds ID, sub, x, y with one row per ID. Output: ID, rank,
     neighbour_id, distance_km; fewer than ``k`` rows when the subtype has
     fewer other candidates. With ``digits``, distances are rounded to so many
-    decimals before they are compared; a spot should then hold few listings.
-    """
-    def distance() -> Column:
-        km = great_circle_km(F.col("x"), F.col("y"), F.col("nx"), F.col("ny"))
-        return km if digits is None else F.round(km, digits)
-
-    # A listing outside the block may come out nearer by rounding.
-    slack = F.lit(0.0 if digits is None else 10.0 ** -digits)
-    spark = cands.sparkSession
-    ensure_checkpoint_dir(spark)
-    sizes = sorted(sizes or DEFAULT_SIZES)
-    cands = cands.checkpoint()
-    out_cols = ["ID", "rank", "neighbour_id", "distance_km"]
-    settled: list[DataFrame] = []
-
-    # Clusters of more than k listings at the same coordinates.
-    # Counting per spot aggregates partially on the map side; ranking keeps
-    # k + 1 rows per spot and task before the shuffle.
-    # Both the spots and their k + 1 smallest IDs are broadcast when a count
-    # shows they are few, so a spot holding a large share of the rows is
-    # never gathered into one task by a join.
-    spots = cands.groupBy("sub", "x", "y").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > k).drop("_n").checkpoint()
-    pending = cands
-    n_spots = spots.count() if digits is None else 0
-    if n_spots:
-        spots = F.broadcast(spots) if n_spots <= BLOCK_BROADCAST_ROWS else spots
-        clustered = cands.join(spots, ["sub", "x", "y"], "left_semi")
-        spot = Window.partitionBy("sub", "x", "y").orderBy("ID")
-        smallest = clustered.withColumn("_r", F.row_number().over(spot)).where(F.col("_r") <= k + 1).checkpoint()
-        if smallest.count() <= BLOCK_BROADCAST_ROWS:
-            smallest = F.broadcast(smallest)
-        near = clustered.alias("q").join(smallest.alias("c"), ["sub", "x", "y"]).where(F.col("q.ID") != F.col("c.ID")).select(
-            F.col("q.ID").alias("ID"), F.col("c.ID").alias("neighbour_id"), F.lit(0.0).alias("distance_km"))
-        settled.append(_top_k(near, k).select(*out_cols).checkpoint())
-        pending = cands.join(clustered.select("ID"), "ID", "left_anti").checkpoint()
-
-    levels, busy = _busy_cells(cands, pending, sizes, k)
-    for s in levels:
-        if pending.isEmpty():
-            break
-        cx, cy = _cell(s)
-        here = busy.where(F.col("s") == F.lit(float(s))).drop("s")
-        q = pending.withColumn("cx", cx).withColumn("cy", cy).join(here, ["sub", "cx", "cy"], "left_semi")
-        offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-        block = q.select("ID", "sub", "x", "y", F.explode(offsets).alias("o")).select(
-            "ID", "sub", "x", "y", (F.floor(F.col("x") / s).cast("long") + F.col("o.dx")).alias("cx"),
-            (F.floor(F.col("y") / s).cast("long") + F.col("o.dy")).alias("cy")).checkpoint()
-        block_rows = block.count()
-        if block_rows == 0:
-            continue
-        # Few searched listings: broadcast their blocks and stream the
-        # candidates past them, so the candidate table is not shuffled for
-        # this size. Otherwise both sides shuffle on the cell.
-        if block_rows <= BLOCK_BROADCAST_ROWS:
-            block = F.broadcast(block)
-        others = cands.select(F.col("ID").alias("neighbour_id"), "sub", F.col("x").alias("nx"), F.col("y").alias("ny"),
-                              cx.alias("cx"), cy.alias("cy"))
-        pairs = block.join(others, ["sub", "cx", "cy"]).where(F.col("ID") != F.col("neighbour_id")).select(
-            "ID", "x", "y", "neighbour_id", distance().alias("distance_km"))
-        top = _top_k(pairs, k)
-        kth = top.where(F.col("rank") == k).select(
-            "ID", (F.col("distance_km") + slack < _outside_bound_km(F.col("x"), F.col("y"), s)).alias("_ok"))
-        done = top.join(kth.where("_ok").select("ID"), "ID", "left_semi").select(*out_cols).checkpoint()
-        settled.append(done)
-        pending = pending.join(done.select("ID"), "ID", "left_anti").checkpoint()
-
-    # Whatever is left is compared with every candidate of its subtype.
-    # They are few (listings of tiny subtypes, or near a pole), so they are
-    # broadcast after a count and the candidates stream past them; a hot
-    # subtype is then never gathered into one task.
-    if pending.count() <= BLOCK_BROADCAST_ROWS:
-        pending = F.broadcast(pending)
-    others = cands.select(F.col("ID").alias("neighbour_id"), "sub", F.col("x").alias("nx"), F.col("y").alias("ny"))
-    rest = pending.join(others, "sub").where(F.col("ID") != F.col("neighbour_id")).select(
-        "ID", "neighbour_id", distance().alias("distance_km"))
-    settled.append(_top_k(rest, k).select(*out_cols))
-
-    result = settled[-1]
-    for part in settled[:-1]:
-        result = result.unionByName(part)
-    return result.select("ID", F.col("rank").cast("int").alias("rank"), "neighbour_id", "distance_km")
-
-
-def nearest_by_rounded_distance(cands: DataFrame, k: int = 5, digits: int = 6) -> DataFrame:
-    """Like ``nearest_neighbours``, but distances equal after rounding are ties, which the smaller ID wins.
-
-    A listing a hair's breadth away from a spot thus ties with those on it. Of the
-    listings at one spot only the ``k + 1`` smallest IDs can be neighbours. Only
-    these are searched: any further one there has the neighbours of the last of them.
+    decimals before they are compared. Tiles have one of ``sizes`` and at most ``most`` candidates.
     """
-    ensure_checkpoint_dir(cands.sparkSession)
-    cands = cands.checkpoint()
+    sizes, most = sorted(sizes or DEFAULT_SIZES), max(most or TILE_ROWS, k + 1)
+    slack = SLACK if digits is None else 10.0 ** -digits + SLACK  # a listing outside may come out nearer by rounding
+    cands = stored(cands, "comparables")
     place = F.row_number().over(Window.partitionBy("sub", "x", "y").orderBy("ID"))
-    first = cands.withColumn("place", place).where(F.col("place") <= k + 1).checkpoint()
-    found = nearest_neighbours(first.drop("place"), k, digits=digits).checkpoint()
-    last = first.where(F.col("place") == k + 1).select("sub", "x", "y", F.col("ID").alias("last"))  # one per crowded spot
-    if last.count() <= BLOCK_BROADCAST_ROWS:
-        last = F.broadcast(last)
+    cell = {"bx": F.floor((F.col("x") + 180) / sizes[0]), "by": F.floor((F.col("y") + 90) / sizes[0])}
+    first = stored(cands.withColumn("place", place).where(F.col("place") <= k + 1).withColumns(cell), "comparables")
+
+    cells = stored(_tiles(first, sizes, most), "comparables")
+    size = F.col("step") * sizes[0]
+    corner = (F.col("tx") * size - 180, F.col("ty") * size - 90, size)
+    # A tile is not larger because the next size would hold more than ``most`` listings, so the nearest lie within that.
+    wider = dict(zip((round(s / sizes[0]) for s in sizes), [*(2 * EARTH_RADIUS_KM * np.radians(s) for s in sizes[1:]), np.inf]))
+    limit = F.element_at(F.create_map(*[F.lit(v) for step, km in wider.items() for v in (step, float(km))]), F.col("step"))
+    points = stored(first.join(_small(cells), ["sub", "bx", "by"]).select("ID", "x", "y", *TILE), "comparables")
+
+    def within(tile: pd.DataFrame) -> pd.DataFrame:
+        """Final answers, and listings that may have nearer ones outside with rank 0 and the distance to look in."""
+        near = _search(tile, tile, k, digits)
+        kth = np.full(len(tile), np.inf)
+        last = near[near["rank"] == k]
+        kth[last["row"]] = last["distance_km"]
+        final = (kth + slack < tile["edge"].to_numpy()) | np.isposinf(tile["edge"].to_numpy())
+        near = near[final[near["row"]]]
+        near.insert(0, "ID", tile["ID"].to_numpy()[near["row"]])
+        rest = tile.loc[~final, ["ID", "sub", "x", "y"]].assign(rank=0, distance_km=np.minimum(kth, tile["limit"])[~final] + slack)
+        return pd.concat([near.drop(columns="row"), rest]).astype({"neighbour_id": "Int64"})
+
+    def beyond(asked: pd.DataFrame, tile: pd.DataFrame) -> pd.DataFrame:
+        if asked.empty or tile.empty:
+            return pd.DataFrame({"ID": [], "neighbour_id": [], "distance_km": []})
+        near = _search(asked, tile, k, digits)
+        return near.assign(ID=asked["ID"].to_numpy()[near["row"]])[["ID", "neighbour_id", "distance_km"]]
+
+    edged = points.withColumns({"edge": _edge_km(F.col("x"), F.col("y"), *corner), "limit": limit})
+    searched = stored(edged.groupBy(*TILE).applyInPandas(
+        within, "ID long, rank int, neighbour_id long, distance_km double, sub string, x double, y double"), "comparables")
+    columns = ["ID", "rank", "neighbour_id", "distance_km"]
+    rest = searched.where(F.col("rank") == 0).select("ID", "sub", "x", "y", F.col("distance_km").alias("reach"))
+    tiles = _small(cells.select(*TILE).distinct())
+    asked = rest.join(tiles, "sub").where(_tile_km(F.col("x"), F.col("y"), *corner) <= F.col("reach"))
+    pairs = asked.groupBy(*TILE).cogroup(points.groupBy(*TILE)).applyInPandas(beyond, "ID long, neighbour_id long, distance_km double")
+    best = F.row_number().over(Window.partitionBy("ID").orderBy("distance_km", "neighbour_id"))
+    across = stored(pairs.withColumn("rank", best).where(F.col("rank") <= k).select(columns), "comparables")
+    found = searched.where(F.col("rank") > 0).select(columns).unionByName(across)
+
+    last = _small(first.where(F.col("place") == k + 1).select("sub", "x", "y", F.col("ID").alias("last")))  # one per crowded spot
     further = cands.join(last, ["sub", "x", "y"]).where(F.col("ID") > F.col("last")).select("ID", "last")
     answers = found.join(last.select("last"), F.col("ID") == F.col("last"), "left_semi").withColumnRenamed("ID", "last")
-    answers = answers.groupBy("last").agg(F.collect_list(F.struct("rank", "neighbour_id", "distance_km")).alias("near"))  # k at most
-    if answers.count() <= BLOCK_BROADCAST_ROWS:
-        answers = F.broadcast(answers)
+    answers = _small(answers.groupBy("last").agg(F.collect_list(F.struct(columns[1:])).alias("near")))  # k at most
     return found.unionByName(further.join(answers, "last").select("ID", F.inline("near")))
 
 
+def nearest_by_rounded_distance(cands: DataFrame, k: int = 5, digits: int = 6) -> DataFrame:
+    """Like ``nearest_neighbours``, but distances equal after rounding are ties, which the smaller ID wins."""
+    return nearest_neighbours(cands, k, digits=digits)
+
+
 def comparable_listings_ties(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """For each residential sale, its ``k`` nearest listings of the same subtype, distances compared to the millimetre."""
     return nearest_by_rounded_distance(comparable_candidates(read_listings(spark, table_path(base, "listings"))), k)
