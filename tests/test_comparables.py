@@ -113,3 +113,27 @@ def test_distances_equal_to_the_millimetre_are_ties(spark):
         want |= all_pairs_top([p[0] for p in own], [p[2] for p in own], [p[3] for p in own], 5, digits=6)
     got = sorted((r["ID"], r["rank"], r["neighbour_id"], r["distance_km"]) for r in nearest_by_rounded_distance(df).collect())
     assert got == sorted((i, rank, n, pytest.approx(d, abs=1e-9)) for i, near in want.items() for rank, (n, d) in enumerate(near, 1))
+
+
+@pytest.mark.parametrize("digits", [None, 6])
+def test_neighbours_in_other_tiles(spark, digits):
+    # Made-up points: two towns with open land between them, cut into tiles of at most 12 listings each.
+    rng = np.random.default_rng(9)
+    pts = [(i, "FLAT", *(float(c) for c in rng.normal((4.35, 50.85), 0.02))) for i in range(150)]
+    pts += [(200 + i, "FLAT", *(float(c) for c in rng.normal((4.9, 51.1), 0.001))) for i in range(60)]
+    pts += [(300 + i, "FLAT", float(3 + 3 * rng.random()), float(50 + 2 * rng.random())) for i in range(30)]
+    df = spark.createDataFrame(pts, "ID long, sub string, x double, y double")
+    expected = all_pairs_top([p[0] for p in pts], [p[2] for p in pts], [p[3] for p in pts], 5, digits)
+    check(nearest_neighbours(df, 5, digits=digits, most=12).collect(), expected, 5)
+
+
+def test_one_pass_over_the_candidates_however_dense(spark, monkeypatch):
+    # Made-up points ever closer to one spot: each size of cell holds some of them.
+    from hearth.plans import comparables
+
+    pts = [(i, "FLAT", 4.35 + 0.7 ** (i // 4) * (1 + i % 4), 50.85) for i in range(120)]
+    df = spark.createDataFrame(pts, "ID long, sub string, x double, y double")
+    kept, write = [], comparables.stored
+    monkeypatch.setattr(comparables, "stored", lambda rows, job: kept.append(write(rows, job)) or kept[-1])
+    nearest_neighbours(df, 5).collect()
+    assert sum(t.count() for t in kept) <= (5 + 4) * len(pts)  # the answers, and each listing a few times
