@@ -12,10 +12,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.functions.columns import point_from_text, trim_ws
+from hearth.functions.columns import located, trim_ws
 from hearth.operators import cleaning as C
 from hearth.operators import dedup as D
-from hearth.runtime import ensure_checkpoint_dir, job_dir
+from hearth.runtime import ensure_checkpoint_dir, job_dir, stored
 from hearth.schema import ORDER_COL, RESIDENTIAL_SALE
 from hearth.sources.tables import read_listings, table_path
 
@@ -119,9 +119,7 @@ def location_clusters(spark: SparkSession, base: str, k: int = 12, seed: int = 7
     spatial groups with k-means on longitude and latitude."""
     listings = read_listings(spark, table_path(base, "listings"))
     df = D.dedup_by_key(listings.select("ID", "Latitude", "Longitude", ORDER_COL))
-    p = point_from_text("Longitude", "Latitude")
-    df = df.select("ID", p["x"].alias("x"), p["y"].alias("y"))
-    df = df.where(F.col("x").isNotNull() & (F.abs("y") <= 90) & (F.abs("x") <= 180))
+    df = stored(df.select("ID", located("Longitude", "Latitude")), "location_clusters")  # every pass of the fit reads the points again
     assembler = VectorAssembler(inputCols=["x", "y"], outputCol="features")
     km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")
     model = Pipeline(stages=[assembler, km]).fit(df)
