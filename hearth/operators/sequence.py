@@ -12,17 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearth.runtime import ensure_checkpoint_dir
+from hearth.runtime import stored
 
 CHUNK = "_chunk"
 
 
 def in_chunks(df: DataFrame, key: str, order: list[str], chunks: int | None = None) -> DataFrame:
     """``df`` cut into contiguous chunks of (key, order), numbered by ``_chunk`` and stored once."""
-    ensure_checkpoint_dir(df.sparkSession)
     n = chunks or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     ranged = df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
-    return ranged.withColumn(CHUNK, F.spark_partition_id()).checkpoint(eager=True)
+    return ranged.withColumn(CHUNK, F.spark_partition_id()).transform(stored, "chunks")
 
 
 def neighbour(chunked: DataFrame, key: str, order: list[str], value: str, out: str, following: bool = False) -> DataFrame:

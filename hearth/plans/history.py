@@ -9,7 +9,7 @@ from hearth.functions.columns import missing_to_null
 from hearth.operators import dedup as D
 from hearth.operators.sequence import CHUNK, in_chunks, neighbour, running_totals
 from hearth.plans.snapshots import latest_versions
-from hearth.runtime import ensure_checkpoint_dir, job_dir
+from hearth.runtime import ensure_checkpoint_dir, job_dir, stored
 from hearth.schema import LISTING_COLUMNS, LISTING_TYPES, ORDER_COL
 from hearth.sources.tables import read_listings, read_updates, table_path
 
@@ -36,7 +36,8 @@ def versions(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     rows = in_chunks(first.select(columns).unionByName(scraped.select(columns)), "ID", ["valid_from"])
     content = F.struct(*LISTING_COLUMNS)
     compared = neighbour(rows.withColumn("_content", content), "ID", ["valid_from"], "_content", "_before")
-    changed = compared.where(~F.col("_content").eqNullSafe(F.col("_before"))).select(*columns, CHUNK, F.lit(1).alias("_one")).checkpoint()
+    changed = compared.where(~F.col("_content").eqNullSafe(F.col("_before"))).select(*columns, CHUNK, F.lit(1).alias("_one"))
+    changed = stored(changed, "listing_versions")
     ended = neighbour(changed, "ID", ["valid_from"], "valid_from", "valid_to", following=True)
     numbered = running_totals(ended, "ID", ["valid_from"], {"version": "_one"})
     return numbered.select(*LISTING_COLUMNS, F.col("version").cast("int").alias("version"), "valid_from", "valid_to")
