@@ -89,3 +89,14 @@ def test_geometry_text_variants(spark):
     assert got[0] == [[[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]]]
     assert len(got[1]) == 2
     assert got[2] is None and got[3] is None
+
+
+def test_large_partitions_become_several_files(spark, scratch, monkeypatch):
+    # Made-up rows in a single partition; a file with quoted breaks can't be split when it is read.
+    from hearth.sources import csv
+
+    monkeypatch.setattr(csv, "FILE_ROWS", 40)
+    write_csv(spark.range(0, 100, 1, 1).withColumn("t", F.lit("a\nb")), f"{scratch}/csv")
+    back = read_csv_typed(spark, f"{scratch}/csv", types=[("id", "bigint")])
+    assert len(back.inputFiles()) == 3
+    assert [tuple(r) for r in back.orderBy("_row_order").select("id", "t").collect()] == [(i, "a\nb") for i in range(100)]
