@@ -28,19 +28,25 @@ def versions(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     order counts. A row equal to the one before it continues that version, and
     the last version has no end (NULL). Rows that arrive late take their place by
     ``ScrapedAt``. An ID with very many scrapes is spread over several tasks.
+
+    Rows are told apart by 128-bit hashes of all their columns. Versions are found
+    from those alone; the rows themselves are shuffled once, to join them.
     """
-    first = D.dedup_by_key(snapshot.select(*LISTING_COLUMNS, ORDER_COL)).withColumn("valid_from", F.lit(None).cast("timestamp"))
-    scraped = D.last_per_key(updates.select(*LISTING_COLUMNS, "ScrapedAt", ORDER_COL), ["ID", "ScrapedAt"], [ORDER_COL])
-    scraped = scraped.withColumn("valid_from", F.col("ScrapedAt").cast("timestamp"))
-    columns = [*LISTING_COLUMNS, "valid_from"]
-    rows = in_chunks(first.select(columns).unionByName(scraped.select(columns)), "ID", ["valid_from"])
-    content = F.struct(*LISTING_COLUMNS)
-    compared = neighbour(rows.withColumn("_content", content), "ID", ["valid_from"], "_content", "_before")
+    cells = [*LISTING_COLUMNS, *[F.col(c).isNull() for c in LISTING_COLUMNS]]  # a hash passes over NULLs
+    content = F.struct(F.xxhash64(*cells), F.xxhash64(F.lit(1), *cells)).alias("_content")
+    rows = snapshot.select(*LISTING_COLUMNS, ORDER_COL, F.lit(None).cast("timestamp").alias("valid_from"), F.lit(False).alias("_scraped"))
+    rows = rows.unionByName(updates.select(*LISTING_COLUMNS, ORDER_COL, F.col("ScrapedAt").cast("timestamp").alias("valid_from"), F.lit(True).alias("_scraped")))
+    columns = ["ID", ORDER_COL, "valid_from", "_scraped"]
+    prints = rows.select(*columns, content)
+    first = D.dedup_by_key(prints.where("NOT _scraped"))
+    scraped = D.last_per_key(prints.where("_scraped"), ["ID", "valid_from"], [ORDER_COL])
+    compared = neighbour(in_chunks(first.unionByName(scraped), "ID", ["valid_from"]), "ID", ["valid_from"], "_content", "_before")
     changed = compared.where(~F.col("_content").eqNullSafe(F.col("_before"))).select(*columns, CHUNK, F.lit(1).alias("_one"))
     changed = stored(changed, "listing_versions")
     ended = neighbour(changed, "ID", ["valid_from"], "valid_from", "valid_to", following=True)
     numbered = running_totals(ended, "ID", ["valid_from"], {"version": "_one"})
-    return numbered.select(*LISTING_COLUMNS, F.col("version").cast("int").alias("version"), "valid_from", "valid_to")
+    numbered = numbered.select("ID", ORDER_COL, "_scraped", F.col("version").cast("int").alias("version"), "valid_to")
+    return rows.join(numbered, ["ID", ORDER_COL, "_scraped"]).select(*LISTING_COLUMNS, "version", "valid_from", "valid_to")
 
 
 def as_of(history: DataFrame, moment) -> DataFrame:
