@@ -197,13 +197,17 @@ def remaining_pairs(buckets: DataFrame, texts: DataFrame, words: int, least: flo
 
     Buckets are merged first. Every two blocks of one then meet in a cell of their
     own, so a crowded bucket is spread over many tasks. A pair comes out of the
-    smallest bucket that it shares only.
+    smallest bucket that it shares only. A text is joined to its print once, with
+    all its buckets in one row.
     """
     merged = stored(merged_buckets(buckets))
     blocks = merged.groupBy("key").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("long").alias("blocks"))
     rows = stored(merged.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("place"), "blocks")))
-    cells = rows.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")).select(
-        F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "key", "place", "n", "class", "block", (F.col("block") != F.col("other")).alias("mixed"))
+
+    def cells_of(bucket: Column) -> Column:
+        own = bucket["block"]
+        return F.transform(F.sequence(F.lit(0).cast("long"), bucket["blocks"] - 1), lambda other: F.struct(
+            F.xxhash64(bucket["key"], F.least(own, other), F.greatest(own, other)).alias("cell"), bucket["key"].alias("key"), own.alias("block"), (own != other).alias("mixed")))
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,10 +229,11 @@ def remaining_pairs(buckets: DataFrame, texts: DataFrame, words: int, least: flo
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (place[i], place[k], own[i], own[k])], ["place", "leader", "class", "leader_class"])
 
     crowded = with_small(texts, stored(rows.select("place").distinct()), "place", "inner").select("place", "text")
-    keys = rows.groupBy("place").agg(F.collect_set("key").alias("keys"))  # one per pair of sketches at most
-    printed = with_small(cells, stored(crowded.mapInArrow(prints, "place long, print binary").join(keys, "place")), "place", "inner")
-    printed = printed.withColumn("earlier", F.filter("keys", lambda k: k < F.col("key"))).drop("key", "keys")
-    return printed.repartition("cell").sortWithinPartitions("cell", "n", "place").mapInArrow(compare, "place long, leader long, class long, leader_class long")
+    held = rows.groupBy("place", "n", "class").agg(F.collect_list(F.struct("key", "blocks", "block")).alias("held"))  # one per pair of sketches at most
+    printed = crowded.mapInArrow(prints, "place long, print binary").join(held, "place")
+    cells = printed.select("place", "n", "class", "print", F.col("held.key").alias("keys"), F.inline(F.flatten(F.transform("held", cells_of))))
+    cells = cells.withColumn("earlier", F.filter("keys", lambda k: k < F.col("key"))).drop("key", "keys")
+    return cells.repartition("cell").sortWithinPartitions("cell", "n", "place").mapInArrow(compare, "place long, leader long, class long, leader_class long")
 
 
 def shared_buckets(nodes: DataFrame) -> DataFrame:
