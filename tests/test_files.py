@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hearth.operators.geo import geometry_polygons
@@ -100,3 +101,12 @@ def test_large_partitions_become_several_files(spark, scratch, monkeypatch):
     back = read_csv_typed(spark, f"{scratch}/csv", types=[("id", "bigint")])
     assert len(back.inputFiles()) == 3
     assert [tuple(r) for r in back.orderBy("_row_order").select("id", "t").collect()] == [(i, "a\nb") for i in range(100)]
+
+
+def test_csv_is_written_with_methods_that_the_jvm_compiles(spark, scratch, monkeypatch):
+    limit, seen = "spark.sql.codegen.hugeMethodLimit", []
+    before, write = spark.conf.get(limit), DataFrameWriter.csv
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda *a, **b: (seen.append(spark.conf.get(limit)), write(*a, **b)))
+    write_csv(spark.range(3), f"{scratch}/numbers")
+    assert seen == ["8000"]
+    assert spark.conf.get(limit) == before
