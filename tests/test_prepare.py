@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from hearth.functions.columns import iso_date
 from hearth.operators.geo import first_within_join
 from hearth.operators.projection import BELGIAN_LAMBERT_72, boundaries_to_wgs84, lambert_forward
 from hearth.plans import files, pipeline
@@ -82,3 +83,10 @@ def test_locations_are_written_as_points(spark, data_dir, scratch):
     got = read_csv_typed(spark, f"{scratch}/export", types=[("ID", "bigint")])
     parsed = [(i, tuple(map(float, wkt.removeprefix("POINT (").removesuffix(")").split(" "))) if wkt else None) for i, wkt in got.select("ID", "geometry_wkt").collect()]
     assert_same(parsed, want, "geometry_export")
+
+
+def test_a_date_is_parsed_once_per_row(spark):
+    dates = spark.createDataFrame([("2024-02-30",), ("2024-02-29T10:00:00Z",), ("20240301",), ("soon",), (None,)], "d string")
+    parsed = dates.select(iso_date("d", strict=False).alias("d"))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 2  # one for either way of writing a date
+    assert [str(r["d"]) for r in parsed.collect()] == ["None", "2024-02-29", "2024-03-01", "None", "None"]
