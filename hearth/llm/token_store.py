@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,37 +23,120 @@ from hearth.runtime import job_dir
 REMEMBERED_WORDS = 450_000
 
 
+#: The settings under which a tokenizer lower-cases words and cuts them where ``PIECE`` does.
+LOWER_CASE = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]}
+CUT_BY_KIND = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+#: The pieces of lower-cased words of ASCII characters and Latin-1 letters, and the line break between two words.
+PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|\n|[^a-z0-9ß-öø-ÿ\\s]+")
+NOT_PLAIN = re.compile("[^!-~À-ÖØ-öø-ÿ]")
+#: Splitting gives empty words at the ends of a text, and line breaks stand between words.
+NO_IDS = {"": b"", "\n": b""}
+WORD_END = "</w>"
+
+
 class WordIds:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
     Such a tokenizer gives a text the ids of its words in turn, so each distinct
     word is encoded once per worker. Texts with characters on whose being white
-    space Python and the tokenizer differ are encoded whole.
+    space Python and the tokenizer differ are encoded whole. If the tokenizer only
+    lower-cases words and cuts them by kinds of characters before its model merges
+    them, new words are put together from their pieces, and new pieces go straight
+    to the model, many at a time.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = dict(NO_IDS)
         self.before: dict[str, bytes] = {}
-        self.odd = re.compile("[\x1c-\x1f]")
+        rules = json.loads(self.tokenizer.to_str())
+        added, model = rules["added_tokens"], rules["model"]
+        self.by_pieces = (
+            rules["normalizer"] == LOWER_CASE and rules["pre_tokenizer"] == CUT_BY_KIND and model["type"] == "BPE"
+            and model["end_of_word_suffix"] == WORD_END and not model["dropout"] and not any(a["normalized"] for a in added))
+        if self.by_pieces:
+            self.marks = [a["content"] for a in added]
+            self.model = Tokenizer(self.tokenizer.model)
+            self.model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+            as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+            self.letters = {c: as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(ord("ß"), ord("ÿ") + 1)) if c.isalpha()}
+            self.ends_word = np.zeros(1 + max(model["vocab"].values()), bool)
+            self.ends_word[[i for token, i in model["vocab"].items() if token.endswith(WORD_END)]] = True
 
     def ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
+    def piece_ids(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces that the model merges each by itself; the last id of a piece, and no other, ends a word."""
+        text = " ".join(pieces)
+        if not text.isascii():
+            for letter, symbols in self.letters.items():
+                text = text.replace(letter, symbols)
+        found = self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ids = np.array(found, "<u4")
+        return cut(ids.tobytes(), 4 * (np.flatnonzero(self.ends_word[ids]) + 1))
+
+    def found(self, words: list[str], encode: Callable[[list[str]], list[bytes]]) -> list[bytes]:
+        """The ids of words; those not met before are encoded, once each, and remembered."""
+        ids = list(map(self.known.get, words))
+        gaps = [k for k, e in enumerate(ids) if e is None]
+        if gaps:
+            unmet = list(dict.fromkeys(map(words.__getitem__, gaps)))
+            again = list(map(self.before.get, unmet))
+            new = [w for w, e in zip(unmet, again) if e is None]
+            if new:
+                encoded = iter(encode(new))
+                again = [next(encoded) if e is None else e for e in again]
+            self.known.update(zip(unmet, again))
+            if len(unmet) < len(gaps):
+                again = map(self.known.__getitem__, map(words.__getitem__, gaps))
+            for k, e in zip(gaps, again):
+                ids[k] = e
+        return ids
+
+    def word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct new words."""
+        if not self.by_pieces:
+            return self.ids(words)
+        text = "\n".join([*words, ""])
+        special = {w for w in words if not (w.isascii() and w.isprintable()) and NOT_PLAIN.search(w)}
+        for mark in self.marks:
+            if mark in text:
+                special.update(w for w in words if mark in w)
+        if special:
+            plain = [w for w in words if w not in special]
+            ids = dict(zip(special, self.ids(list(special)))) | dict(zip(plain, self.word_ids(plain) if plain else ()))
+            return [ids[w] for w in words]
+        pieces = PIECE.findall(text.lower())
+        parts = self.found(pieces, self.piece_ids)
+        ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+        return cut(b"".join(parts), ends[np.fromiter(map("\n".__eq__, pieces), bool, len(pieces))])
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED_WORDS:
-            self.known, self.before = {}, self.known
-        split = [None if self.odd.search(t) else t.split() for t in texts]
-        unmet = set().union(*filter(None, split)).difference(self.known)
-        new = unmet.difference(self.before)
-        self.known.update((w, self.before[w]) for w in unmet.difference(new))
-        self.known.update(zip(new, self.ids(list(new))))
-        known = self.known.__getitem__
-        return [self.ids([t])[0] if words is None else b"".join(map(known, words)) for t, words in zip(texts, split)]
+            self.known, self.before = dict(NO_IDS), self.known
+        odd = [i for i, t in enumerate(texts) if "\x1c" in t or "\x1d" in t or "\x1e" in t or "\x1f" in t]
+        whole = dict(zip(odd, self.ids([texts[i] for i in odd])))
+        split = pc.utf8_split_whitespace(pa.array(["" if i in whole else t for i, t in enumerate(texts)], pa.large_string()))
+        places = split.values.dictionary_encode()
+        words = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self.found(words, self.word_ids), pa.large_binary()).take(places.indices)
+        ends = np.append(0, np.cumsum(pc.binary_length(ids).to_numpy()))[split.offsets.to_numpy()[1:]]
+        joined = cut(memoryview(ids.buffers()[2] or b"").tobytes(), ends)
+        return [whole.get(i, e) for i, e in enumerate(joined)]
+
+
+def cut(data: bytes, ends: np.ndarray) -> list[bytes]:
+    """Consecutive parts of ``data``, given where each one ends."""
+    ends = ends.tolist()
+    return [data[a:b] for a, b in zip([0, *ends], ends)]
 
 
 _TOKENIZERS: dict[str, WordIds] = {}
@@ -120,13 +205,13 @@ def token_summary(spark: SparkSession, path: str, id_column: str = "doc_id") ->
     files = files.select("shard", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
     rows = spark.read.parquet(path).select("shard", F.col(id_column).alias("id"), "ids").mapInArrow(
         sums, "shard int, id long, n_tokens long, ids_crc32 long")
-    by_column = "spark.sql.parquet.enableNestedColumnVectorizedReader"
-    before_now = spark.conf.get(by_column)
-    spark.conf.set(by_column, "false")  # else a task holds the lists of thousands of texts at once
+    together = "spark.sql.parquet.columnarReaderBatchSize"
+    before_now = spark.conf.get(together)
+    spark.conf.set(together, "64")  # else a task holds the lists of thousands of texts at once
     try:
         rows = stored(rows)
     finally:
-        spark.conf.set(by_column, before_now)
+        spark.conf.set(together, before_now)
     inside = Window.partitionBy("shard").orderBy(F.col("id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("inside", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
     return rows.join(files, "shard").select(

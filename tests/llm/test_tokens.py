@@ -34,6 +34,18 @@ def test_ids_of_words_are_those_of_the_whole_text():
     assert words.encode(texts) == whole
 
 
+def test_new_words_are_put_together_from_pieces(monkeypatch):
+    """Each piece goes to the model once, however its words are written, and gives the tokenizer's own ids."""
+    rng, words, sent = random.Random(12), WordIds(WORD_MODEL), []
+    pool = [*map(chr, range(33, 127)), *map(chr, range(0xA1, 0x100)), "'s", "'LL", "</w>", "<|endoftext|>", "<|ENDOFTEXT|>", "the", "Straße", "\x01", "\x7f"]
+    texts = ["".join(rng.choice([*pool, " "]) for _ in range(rng.randrange(40))) for _ in range(3000)]
+    assert words.encode(texts) == words.ids(texts)
+    words, encode = WordIds(WORD_MODEL), WordIds.piece_ids
+    monkeypatch.setattr(WordIds, "piece_ids", lambda self, pieces: sent.extend(pieces) or encode(self, pieces))
+    assert words.encode(["Überall überall, (ÜBERALL)", "überall's"]) == words.ids(["Überall überall, (ÜBERALL)", "überall's"])
+    assert sorted(sent) == sorted(["überall", ",", "(", ")", "'s"])
+
+
 def test_forgotten_words_get_the_same_ids(monkeypatch, coder):
     monkeypatch.setattr(token_store, "REMEMBERED_WORDS", 50)
     monkeypatch.setattr(pieces, "REMEMBERED_CHUNKS", 50)
