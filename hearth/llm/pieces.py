@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+import string
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +19,7 @@ from hearth.llm.common import read_table, slices, text_or_empty, unused, with_fi
 #: The mark that stands for a space in pieces.
 SPACE = "▁"
 #: After so many new chunks a worker forgets those it has not met since the last time; bounds its memory to twice as many.
-REMEMBERED_CHUNKS = 120_000
+REMEMBERED_CHUNKS = 150_000
 #: So many answers on neighbouring pieces are remembered.
 REMEMBERED_NEIGHBOURS = 250_000
 NEVER = float("inf")
@@ -36,7 +39,8 @@ class PieceCoder:
     covers is written as its UTF-8 bytes, and so is a literal space mark, which
     makes decoding exact for every text. No piece of a usable model continues past
     a space mark that follows another character, so texts are cut there into
-    chunks, each distinct chunk being segmented once per worker.
+    chunks, each distinct chunk being segmented once per worker. Texts are
+    also cut before punctuation, with the characters that a piece may have before it.
     """
 
     def __init__(self, model_file: str, by_merges: bool | None = None):
@@ -66,14 +70,20 @@ class PieceCoder:
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in listed):
             raise ValueError("the model has pieces that reach across a space")
         breaks = "" if any("\n" in p for p in listed) else "\n"
-        self.chunks = re.compile(f"{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+|\n")
+        marks = set(string.punctuation)
+        while joined := {x for p in listed for x, y in zip(p, p[1:]) if y in marks and x not in marks and x != SPACE}:
+            marks |= joined
+        marks = re.escape("".join(sorted(marks)))
+        self.chunks = re.compile(f" *(?:[{marks}]*[^ {breaks}{marks}]+|[{marks}]+)| +|\n")
+        self.literal = np.array([self.byte_ids[b] for b in SPACE.encode()], "<i4").tobytes()
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
         self.turn, self.id_to_piece = listed, model.id_to_piece
         by_merges = by_merges if by_merges is not None else all(turn == int(turn) for turn in listed.values())
         self.segment = self.segment_by_merges if by_merges else self.segment_by_scores
         self.edges: dict[int, tuple | None] = {}
-        self.neighbours: dict[int, bool] = {}
+        self.neighbours: dict[int, dict[int, bool]] = defaultdict(dict)  # by piece, whether another may follow it
+        self.answers = 0
 
     def edges_of(self, i: int) -> tuple | None:
         """How the outer symbols of a piece grow while its characters are merged, None if they end in other pieces.
@@ -105,25 +115,30 @@ class PieceCoder:
                 if x_ends == y_ends == NEVER:
                     break
                 a, b = (a + 1, b) if x_ends <= y_ends else (a, b + 1)
-        if len(self.neighbours) >= REMEMBERED_NEIGHBOURS:
+        if self.answers >= REMEMBERED_NEIGHBOURS:
             self.neighbours.clear()
-        self.neighbours[before * len(self.as_bytes) + i] = found
+            self.answers = 0
+        self.neighbours[before][i] = found
+        self.answers += 1
         return found
 
     def segment_by_merges(self, chunk: str) -> list[int]:
         """Piece ids of one chunk of a BPE model. Of the pieces ending at a position, one may follow the last piece before it."""
-        piece, length = [-1] * (len(chunk) + 1), [1] * (len(chunk) + 1)
-        answer, pieces = self.neighbours.get, len(self.as_bytes)
+        end, neighbours, settled = len(chunk), self.neighbours, -1
+        piece, length, follows = [-1] * (end + 1), [1] * (end + 1), [neighbours[-1]] * (end + 1)
         for last, (size, _, i) in self.automaton.iter(chunk):
-            last += 1
-            if piece[last] < 0:
-                before = piece[last - size]
-                fits = answer(before * pieces + i)
-                if fits or fits is None and self.may_follow(before, i):
-                    piece[last], length[last] = i, size
-        ids, end = [], len(chunk)
+            if last != settled:
+                start = last + 1 - size
+                fits = follows[start].get(i)
+                if fits or fits is None and self.may_follow(piece[start], i):
+                    settled = last
+                    piece[last + 1], length[last + 1], follows[last + 1] = i, size, neighbours[i]
+        ids = []
         while end:
-            ids.extend([piece[end]] if piece[end] >= 0 else [self.byte_ids[b] for b in reversed(chunk[end - 1].encode())])
+            if piece[end] >= 0:
+                ids.append(piece[end])
+            else:
+                ids.extend([self.byte_ids[b] for b in reversed(chunk[end - 1].encode())])
             end -= length[end]
         return ids[::-1]
 
@@ -159,16 +174,18 @@ class PieceCoder:
             return b""
         if len(self.known) >= REMEMBERED_CHUNKS:
             self.known, self.before = {}, self.known
-        known, before, out = self.known, self.before, []
-        literal = b"".join(np.array([self.byte_ids[b]], "<i4").tobytes() for b in SPACE.encode())
+        out = []
         for k, part in enumerate((" " + text).split(SPACE)):
             if k:
-                out.append(literal)
-            for chunk in self.chunks.findall(part.replace(" ", SPACE)):
-                ids = known.get(chunk)
-                if ids is None:
-                    ids = known[chunk] = before.get(chunk) or np.array(self.segment(chunk), "<i4").tobytes()
-                out.append(ids)
+                out.append(self.literal)
+            chunks = self.chunks.findall(part)
+            ids = list(map(self.known.get, chunks))
+            if None in ids:
+                for at, chunk in enumerate(chunks):
+                    if ids[at] is None:
+                        ids[at] = self.known.get(chunk) or self.before.get(chunk) or array("i", self.segment(chunk.replace(" ", SPACE))).tobytes()
+                        self.known[chunk] = ids[at]
+            out.extend(ids)
         return b"".join(out)
 
     def decode(self, ids) -> str:

@@ -111,6 +111,21 @@ def test_pieces_are_those_of_the_model(spark, data_dir, coder):
         assert np.frombuffer(coder.encode(text), "<i4").tolist() == model.encode(text), text
 
 
+def test_punctuation_after_words_leaves_their_pieces_alone(monkeypatch, coder):
+    """A word is segmented once, whatever marks follow it, and whole texts keep the model's own pieces."""
+    from sentencepiece import SentencePieceProcessor
+
+    model, fresh, cut = SentencePieceProcessor(model_file=PIECE_MODEL), PieceCoder(PIECE_MODEL), []
+    rng = random.Random(13)
+    pool = [*map(chr, range(32, 127)), *"²½é–…“”", "word", "().", "x²."]
+    for text in ("".join(rng.choices(pool, k=30)) for _ in range(2000)):
+        assert np.frombuffer(coder.encode(text), "<i4").tolist() == model.encode(text), text
+    segment = fresh.segment
+    monkeypatch.setattr(fresh, "segment", lambda chunk: cut.append(chunk) or segment(chunk))
+    fresh.encode("unmatched unmatched, unmatched### unmatched!")
+    assert sorted(cut) == sorted(["▁unmatched", ",", "###", "!"])
+
+
 def test_pieces_of_a_unigram_model_have_the_best_score():
     from sentencepiece import SentencePieceProcessor
 
